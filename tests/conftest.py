@@ -2,10 +2,14 @@ import datetime as dt
 import decimal
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = [
     "user_behavior",
     "ad_click_log",
@@ -63,6 +67,8 @@ def odd() -> str:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
