@@ -57,9 +57,9 @@ def interval_join(
     The right side is keyed by ``floor(rts / bucket)``; each left row probes
     the buckets its interval touches, so a hot key joins bucket by bucket.
     """
-    rb = right.withColumn("_b", F.floor(F.col(rts) / F.lit(bucket)))
+    rb = right.withColumnRenamed(key, "_rkey").withColumn("_rb", F.floor(F.col(rts) / F.lit(bucket)))
     lb = left.withColumn(
-        "_b",
+        "_lb",
         F.explode(
             F.sequence(
                 F.floor((F.col(lts) + F.lit(lower)) / F.lit(bucket)),
@@ -67,8 +67,12 @@ def interval_join(
             )
         ),
     )
-    cond = (lb[key] == rb[key]) & (lb["_b"] == rb["_b"]) & rb[rts].between(lb[lts] + F.lit(lower), lb[lts] + F.lit(upper))
-    return lb.join(rb, cond, "inner").drop(lb["_b"]).drop(rb["_b"])
+    cond = (
+        (F.col(key) == F.col("_rkey"))
+        & (F.col("_lb") == F.col("_rb"))
+        & F.col(rts).between(F.col(lts) + F.lit(lower), F.col(lts) + F.lit(upper))
+    )
+    return lb.join(rb, cond, "inner").drop("_lb", "_rb", "_rkey")
 
 
 def session_ids(df: DataFrame, key: str, ts: str, gap: int) -> DataFrame:
