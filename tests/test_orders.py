@@ -23,7 +23,13 @@ def brute_force_matches(base):
     """Replay the reconciliation rules one arrival at a time."""
     orders = duck_rows(base, "SELECT tx_id, received_at, 0, order_id, event_type, ts_s FROM order_log WHERE tx_id <> ''")
     receipts = duck_rows(base, "SELECT tx_id, received_at, 1, pay_channel, ts_s FROM receipt_log")
-    arrivals = sorted(orders + receipts, key=lambda r: (r[1], r[2]))
+    def nulls_first(v):
+        return (v is not None, v)
+
+    # same instant and side: ties go by event time, then the row's own fields (nulls first)
+    arrivals = sorted(
+        orders + receipts, key=lambda r: (r[1], r[2], r[-1], tuple(nulls_first(v) for v in r[3:]))
+    )
     waiting = {}
     out = []
     for a in arrivals:
