@@ -9,9 +9,9 @@ them, so the copy factor applies to partial aggregates, not to rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronoframe.operators.lateness import is_on_time
@@ -128,14 +128,15 @@ def cumulate(
     step_seconds: int,
     max_size_seconds: int,
     partials: dict[str, Column],
-    totals: dict[str, Column],
+    totals: dict[str, Callable[[WindowSpec], Column]],
 ) -> DataFrame:
     """Cumulating windows: one start per ``max_size`` period, ends every ``step``.
 
     Each period's windows ``[D, D + j * step)`` run from the step of its
     first row to the end of the period; steps without new rows repeat the
     running total.  ``partials`` are per-step aggregates; ``totals`` combine
-    them over the running frame (for example ``F.sum`` of a partial sum).
+    them over the running frame: each is a function of the window spec,
+    for example ``lambda w: F.sum("p").over(w)``.
     Work per period is bounded by ``max_size / step`` rows.
     """
     steps_per_period = max_size_seconds // step_seconds
@@ -155,5 +156,5 @@ def cumulate(
         F.timestamp_seconds(
             F.col("period") * F.lit(max_size_seconds) + (F.col("step") + F.lit(1)) * F.lit(step_seconds)
         ).alias("window_end"),
-        *[c.over(running).alias(n) for n, c in totals.items()],
+        *[f(running).alias(n) for n, f in totals.items()],
     )
