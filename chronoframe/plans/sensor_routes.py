@@ -270,3 +270,29 @@ def custom_sink_hooks(spark: SparkSession, base: str, out: str | None = None) ->
     readings = _readings(spark, base)
     write_custom(readings, lambda: JsonLinesWriter(folder))
     return spark.read.schema(schema_of("sensor_readings")).json(folder)
+
+
+def sensor_lines_to_topic(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publish readings as comma-separated text messages keyed by their first field.
+
+    Each message carries a stable id (content plus occurrence number), so a
+    reader can drop repeats of an at-least-once delivery; the returned rows
+    are the messages read back with repeats dropped.
+    """
+    from chronoframe.sinks.files import delimited_line
+    from chronoframe.sinks.topics import drop_repeats, read_topic_folder, with_message_id, write_topic
+
+    value = delimited_line([F.col("sensor_id"), F.col("ts_ms"), F.col("vc")])
+    messages = _readings(spark, base).select(value.alias("value"), "received_at").select(
+        F.substring_index("value", ",", 1).alias("key"), "value", "received_at"
+    )
+    messages = with_message_id(messages, ["key", "value", "received_at"]).drop("received_at")
+    path = out or work_dir(spark, "sensor-topic")
+    write_topic(messages, path)
+    return drop_repeats(read_topic_folder(spark, path)).select("key", "value")
+
+
+SENSOR_LINES_TO_TOPIC_SQL = """
+SELECT sensor_id AS key, sensor_id || ',' || CAST(ts_ms AS VARCHAR) || ',' || coalesce(CAST(vc AS VARCHAR), '') AS value
+FROM sensor_readings
+"""

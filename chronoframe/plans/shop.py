@@ -253,3 +253,39 @@ SELECT b.user_id, b.item_id, b.ts_s AS buy_ts_s,
           AND v.item_id = b.item_id AND v.ts_s BETWEEN b.ts_s - 3600 AND b.ts_s) AS last_view_ts_s
 FROM user_behavior b WHERE b.behavior = 'buy'
 """
+
+
+def hourly_behavior_text_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Archive the log as comma-separated text lines in one folder per arrival hour.
+
+    Numbers are written in plain decimal and a null field as an empty
+    string.  Part files roll at about 1 MiB; a streaming run with
+    :func:`chronoframe.streaming.archive.archive_stream` also rolls every
+    minute.  Returns the lines read back from the folders.
+    """
+    from chronoframe.session import work_dir
+    from chronoframe.sinks.files import delimited_line, read_bucketed_text, write_bucketed_text
+
+    log = _log(spark, base)
+    path = out or work_dir(spark, "behavior-archive")
+    write_bucketed_text(log, path, archive_bucket(), archive_line())
+    return read_bucketed_text(spark, path)
+
+
+def archive_bucket():
+    return F.date_format(F.col("received_at"), "yyyy-MM-dd HH")
+
+
+def archive_line():
+    from chronoframe.sinks.files import delimited_line
+
+    return delimited_line([F.col(c) for c in ("user_id", "item_id", "category_id", "behavior", "ts_s")])
+
+
+HOURLY_BEHAVIOR_TEXT_FILES_SQL = """
+SELECT strftime(received_at, '%Y-%m-%d %H') AS bucket,
+       concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(CAST(item_id AS VARCHAR), ''),
+                 coalesce(CAST(category_id AS VARCHAR), ''), coalesce(behavior, ''), coalesce(CAST(ts_s AS VARCHAR), ''))
+       AS line
+FROM user_behavior
+"""

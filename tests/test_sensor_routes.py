@@ -86,3 +86,8 @@ def test_shared_intermediate(spark, sf001):
     out = r.shared_intermediate_two_consumers(spark, sf001)
     kinds = {x.consumer for x in out.select("consumer").distinct().collect()}
     assert kinds == {"busiest_hours", "peak_levels"}
+
+
+def test_lines_to_topic(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert assert_same_bag(r.sensor_lines_to_topic(spark, base), base, r.SENSOR_LINES_TO_TOPIC_SQL) > 0

@@ -32,3 +32,14 @@ def test_approx_visitors_within_bound(spark, sf001):
     for hour, want in exact.items():
         bound = 2 if want < 40 else 0.05 * want
         assert abs(approx[hour] - want) <= bound
+
+
+def test_hourly_text_files(spark, sf001, odd, tmp_path):
+    import os
+
+    for i, base in enumerate((sf001, odd)):
+        out = str(tmp_path / f"a{i}")
+        assert assert_same_bag(shop.hourly_behavior_text_files(spark, base, out=out), base,
+                               shop.HOURLY_BEHAVIOR_TEXT_FILES_SQL) > 0
+        folders = [d for d in os.listdir(out) if d.startswith("bucket=")]
+        assert folders and all(len(d) == len("bucket=2025-03-03 10") for d in folders)
