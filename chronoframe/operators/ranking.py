@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank_name: str = "rank") -> DataFrame:
@@ -19,3 +20,110 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n).withColumn(
         rank_name, F.col(rank_name).cast("int")
     )
+
+
+def interval_top_n(
+    intervals: DataFrame,
+    group: Sequence[str],
+    n: int,
+    block: int,
+    count_name: str = "cnt",
+    rank_name: str = "rank",
+    shards: int = 1,
+) -> DataFrame:
+    """Top ``n`` groups per window end, from weighted intervals of window ends.
+
+    ``intervals`` has the ``group`` columns, ``m_from`` (inclusive),
+    ``m_to`` (exclusive) and ``w``: the group gains ``w`` in every window
+    whose end index lies in ``[m_from, m_to)``.  A hopping-window count is
+    such a sum: a pane's partial count covers the ``size / slide`` windows
+    containing the pane.
+
+    Copying every pane partial into each of its windows grows the data by
+    ``size / slide``.  Instead the window-end axis is cut into blocks of
+    ``block`` ends; each interval is clipped to the (at most two, when
+    ``block`` is at least the interval length) blocks it touches, and one
+    task per block sweeps the interval starts and ends in order, keeping the
+    groups' current counts in a heap.  Work is linear in intervals plus
+    windows.  The sweep emits runs of windows with an unchanged ranking,
+    which Spark expands.  Groups can also be spread over ``shards`` by hash
+    (see :func:`shards_for`): each
+    (block, shard) task ranks its own groups, and a final ``row_number``
+    over the at most ``shards * n`` candidates per window picks the overall
+    top ``n`` (every group lives in one shard, so this is exact).  Ranks
+    order by count descending, then by the group columns ascending with
+    nulls first.  Returns ``m``, ``rank``, the group columns and
+    ``count_name``.
+    """
+    group = list(group)
+    b = F.col("_block")
+    first = F.floor(F.col("m_from") / F.lit(block))
+    last = F.floor((F.col("m_to") - F.lit(1)) / F.lit(block))
+    clipped = (
+        intervals.withColumn("_block", F.explode(F.sequence(first, last)))
+        .withColumn("m_from", F.greatest(F.col("m_from"), b * F.lit(block)))
+        .withColumn("m_to", F.least(F.col("m_to"), (b + F.lit(1)) * F.lit(block)))
+        .withColumn("_shard", F.pmod(F.xxhash64(*group), F.lit(shards)) if group else F.lit(0))
+        .select("_block", "_shard", *group, "m_from", "m_to", F.col("w").cast("long").alias("w"))
+    )
+    fields = [intervals.schema[g] for g in group]
+    schema = StructType(
+        [StructField("m_from", LongType()), StructField("m_to", LongType()), StructField(rank_name, IntegerType())]
+        + [StructField(f.name, f.dataType) for f in fields]
+        + [StructField(count_name, LongType())]
+    )
+    names = list(group)
+
+    def sweep(pdf):
+        import heapq
+
+        import pandas as pd
+
+        keys = list(zip(*[pdf[c] for c in names])) if names else [()] * len(pdf)
+        events: dict[int, list] = {}
+        for key, lo, hi, w in zip(keys, pdf["m_from"].tolist(), pdf["m_to"].tolist(), pdf["w"].tolist()):
+            events.setdefault(lo, []).append((key, w))
+            events.setdefault(hi, []).append((key, -w))
+
+        def order(key):
+            return tuple((0, 0) if v is None or (isinstance(v, float) and v != v) else (1, v) for v in key)
+
+        counts: dict = {}
+        heap: list = []
+        out = []
+        points = sorted(events)
+        for i, m in enumerate(points):
+            for key, delta in events[m]:
+                c = counts.get(key, 0) + delta
+                if c:
+                    counts[key] = c
+                    heapq.heappush(heap, (-c, order(key), key))
+                else:
+                    counts.pop(key, None)
+            if not counts or i + 1 == len(points):
+                continue
+            best = []
+            while heap and len(best) < n:
+                negc, ordk, key = heapq.heappop(heap)
+                if counts.get(key) == -negc and (not best or best[-1][2] != key):
+                    best.append((negc, ordk, key))
+            for item in best:
+                heapq.heappush(heap, item)
+            for r, (negc, _, key) in enumerate(best, start=1):
+                out.append((m, points[i + 1], r, *key, -negc))
+        return pd.DataFrame(out, columns=["m_from", "m_to", rank_name, *names, count_name])
+
+    runs = clipped.groupBy("_block", "_shard").applyInPandas(sweep, schema)
+    local = runs.select(
+        F.explode(F.sequence(F.col("m_from"), F.col("m_to") - F.lit(1))).alias("m"), rank_name, *group, count_name
+    )
+    if shards == 1:
+        return local
+    order = [F.col(count_name).desc()] + [F.col(g).asc_nulls_first() for g in group]
+    return top_n(local.drop(rank_name), ["m"], order, n, rank_name)
+
+
+def shards_for(spark, blocks: int, cap: int = 64) -> int:
+    """Group shards for :func:`interval_top_n`: enough (block, shard) tasks to keep every core busy."""
+    parallelism = spark.sparkContext.defaultParallelism
+    return max(1, min(cap, -(-2 * parallelism // max(1, blocks))))

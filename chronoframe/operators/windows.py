@@ -158,3 +158,76 @@ def cumulate(
         ).alias("window_end"),
         *[f(running).alias(n) for n, f in totals.items()],
     )
+
+
+def window_intervals(
+    facts: DataFrame,
+    keys: Sequence[str],
+    ts: Column,
+    size: int,
+    slide: int,
+    closing: DataFrame | None = None,
+    arrival: Column | None = None,
+) -> DataFrame:
+    """Hopping-window counts as weighted intervals of window-end indices.
+
+    Rows are counted per key and ``slide``-wide pane; a pane ``p`` count
+    covers the windows whose end index runs from ``p + 1`` to ``p + size /
+    slide``, returned as ``[m_from, m_to)`` with weight ``w``.  With
+    ``closing`` (see :func:`sliding_counts`) a row late for its first
+    windows contributes only from its first on-time window on; those rare
+    rows are checked window by window.  Feed the result to
+    :func:`~chronoframe.operators.ranking.interval_top_n`.
+    """
+    n = size // slide
+    if size % slide:
+        raise ValueError("size must be a multiple of slide")
+    keys = list(keys)
+    extra = [arrival.alias("_arr")] if arrival is not None else []
+    staged = facts.select(*keys, F.floor(ts / F.lit(slide)).alias("p"), *extra)
+
+    def full(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys, "p").agg(F.count(F.lit(1)).alias("w")).select(
+            *keys, (F.col("p") + F.lit(1)).alias("m_from"), (F.col("p") + F.lit(n + 1)).alias("m_to"), "w"
+        )
+
+    if closing is None:
+        return full(staged)
+
+    first = closing.select(F.col("k").alias("_k1"), F.col("closes_at").alias("_c1"))
+    tagged = staged.join(first, F.col("p") + F.lit(1) == F.col("_k1"), "left").withColumn(
+        "_ok", is_on_time(F.col("_arr"), F.col("_c1"))
+    )
+    partly = (
+        tagged.where(~F.col("_ok"))
+        .withColumn("_row", F.monotonically_increasing_id())
+        .select("_row", *keys, "p", "_arr", F.explode(F.sequence(F.col("p") + F.lit(1), F.col("p") + F.lit(n))).alias("m"))
+        .join(closing, F.col("m") == F.col("k"), "left")
+        .where(is_on_time(F.col("_arr"), F.col("closes_at")))
+        .groupBy("_row", *keys, "p")
+        .agg(F.min("m").alias("m_from"))
+        .select(*keys, "m_from", (F.col("p") + F.lit(n + 1)).alias("m_to"), F.lit(1).cast("long").alias("w"))
+    )
+    return full(tagged.where("_ok")).unionByName(partly)
+
+
+def window_end_ranges(facts: DataFrame, ts: Column, slide: int, per_row: int) -> DataFrame:
+    """Distinct end indices ``k`` of the hopping windows that rows fall in.
+
+    A row in pane ``p`` lies in windows ``p + 1 .. p + per_row``.  Panes are
+    merged into islands (gaps of at most ``per_row``) on the small table of
+    distinct panes, and each island is expanded once, so no pane is copied
+    ``per_row`` times just to be deduplicated.
+    """
+    panes = facts.select(F.floor(ts / F.lit(slide)).alias("p")).distinct()
+    ordered = Window.orderBy("p")
+    islands = (
+        panes.withColumn("_prev", F.lag("p").over(ordered))
+        .withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("p") - F.col("_prev") > per_row), 1).otherwise(0))
+        .withColumn("_island", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("_island")
+        .agg(F.min("p").alias("lo"), F.max("p").alias("hi"))
+    )
+    return islands.select(
+        F.explode(F.sequence(F.col("lo") + F.lit(1), F.col("hi") + F.lit(per_row))).alias("k")
+    )

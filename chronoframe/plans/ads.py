@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.operators.lateness import closing_times, pane_first_arrival
-from chronoframe.operators.ranking import top_n
-from chronoframe.operators.windows import sliding_counts, window_bounds
+from chronoframe.operators.ranking import interval_top_n, shards_for, top_n
+from chronoframe.operators.lateness import window_span
+from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure
 from chronoframe.sources.tables import read_table
 
@@ -50,20 +51,20 @@ def top_ads_by_province(
     A click counts in a window unless the watermark (largest click time seen
     minus ``delay``) passed the window end plus the allowed ``lateness``
     before the click arrived.  Each window is ranked once with every
-    admitted click.  Clicks are counted per 10-second pane before they are
-    copied into the 360 windows of each pane.
+    admitted click.  Clicks are counted per 10-second pane; each pane count
+    covers an interval of 360 window ends, and a sweep over the intervals
+    ranks every window without copying counts into each of them.
     """
     clicks = _clicks(spark, base)
     panes = pane_first_arrival(clicks, F.col("ts_s"), F.col("received_at"), slide, delay + lateness)
-    closing = closing_times(panes, _window_ends(clicks, slide, size // slide))
-    counts = sliding_counts(
-        clicks, ["province", "ad_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"), "clicks"
+    closing = closing_times(panes, window_end_ranges(clicks, F.col("ts_s"), slide, size // slide))
+    intervals = window_intervals(
+        clicks, ["province", "ad_id"], F.col("ts_s"), size, slide, closing, F.col("received_at")
     )
-    ranked = top_n(
-        counts,
-        ["m"],
-        [F.col("clicks").desc(), F.col("province").asc_nulls_first(), F.col("ad_id").asc()],
-        n,
+    block = 4 * (size // slide)
+    ranked = interval_top_n(
+        intervals, ["province", "ad_id"], n, block=block, count_name="clicks",
+        shards=shards_for(spark, window_span(closing) // block + 1),
     )
     return ranked.select(*window_bounds(F.col("m"), size, slide), "rank", "province", "ad_id", "clicks")
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival
-from chronoframe.operators.ranking import top_n
-from chronoframe.operators.windows import sliding_counts, window_bounds
+from chronoframe.operators.ranking import interval_top_n, shards_for
+from chronoframe.operators.lateness import window_span
+from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure
 from chronoframe.sources.tables import read_table
 
@@ -40,17 +41,21 @@ def hot_items(spark: SparkSession, base: str, size: int = 3600, slide: int = 300
     The watermark follows every row of the log (any behaviour), lagging the
     largest event time seen by ``delay`` seconds; a view that arrives after
     the watermark passed the end of one of its windows is not counted there.
-    Views are counted per item and 5-minute pane, copied into the 12 windows
-    of each pane, and ranked by views (descending) then item id.
+    Views are counted per item and 5-minute pane; each pane count covers an
+    interval of 12 window ends, and a sweep over those intervals ranks the
+    items of every window by views (descending) then item id, without
+    copying counts into each window.
     """
     log = _log(spark, base)
     views = log.where(F.col("behavior") == PAGE_VIEW)
     panes = pane_first_arrival(log, F.col("ts_s"), F.col("received_at"), slide, delay)
-    closing = closing_times(panes, _window_ends_needed(views, "ts_s", slide, size // slide))
-    counts = sliding_counts(
-        views, ["item_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"), count_name="views"
+    closing = closing_times(panes, window_end_ranges(views, F.col("ts_s"), slide, size // slide))
+    intervals = window_intervals(views, ["item_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"))
+    block = max(4 * (size // slide), 256)
+    ranked = interval_top_n(
+        intervals, ["item_id"], n, block=block, count_name="views",
+        shards=shards_for(spark, window_span(closing) // block + 1),
     )
-    ranked = top_n(counts, ["m"], [F.col("views").desc(), F.col("item_id").asc()], n)
     return ranked.select(*window_bounds(F.col("m"), size, slide), "rank", "item_id", "views")
 
 
