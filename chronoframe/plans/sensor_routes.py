@@ -296,3 +296,21 @@ SENSOR_LINES_TO_TOPIC_SQL = """
 SELECT sensor_id AS key, sensor_id || ',' || CAST(ts_ms AS VARCHAR) || ',' || coalesce(CAST(vc AS VARCHAR), '') AS value
 FROM sensor_readings
 """
+
+
+def custom_replayable_source(spark: SparkSession, base: str) -> DataFrame:
+    """Read the readings through the user-defined ``replayable_feed`` source (one partition per row group)."""
+    from chronoframe.sources.feed import register
+    from chronoframe.sources.tables import table_path
+
+    configure(spark)
+    register(spark)
+    return (
+        spark.read.format("replayable_feed")
+        .schema(schema_of("sensor_readings"))
+        .option("path", local_path(table_path(base, "sensor_readings")))
+        .load()
+    )
+
+
+CUSTOM_REPLAYABLE_SOURCE_SQL = "SELECT sensor_id, ts_ms, vc, received_at FROM sensor_readings"

@@ -91,3 +91,38 @@ def test_shared_intermediate(spark, sf001):
 def test_lines_to_topic(spark, sf001, odd):
     for base in (sf001, odd):
         assert assert_same_bag(r.sensor_lines_to_topic(spark, base), base, r.SENSOR_LINES_TO_TOPIC_SQL) > 0
+
+
+def test_replayable_source_batch(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert assert_same_bag(r.custom_replayable_source(spark, base), base, r.CUSTOM_REPLAYABLE_SOURCE_SQL) > 0
+
+
+def test_replayable_source_stream_restarts(spark, sf001, tmp_path):
+    import os
+    import shutil
+
+    from chronoframe.sources.feed import register
+    from chronoframe.sources.tables import schema_of, table_path
+
+    register(spark)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    # a copy of the readings arrives as two files, the second after the first run
+    src = table_path(sf001, "sensor_readings")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def run_once():
+        q = (spark.readStream.format("replayable_feed").schema(schema_of("sensor_readings"))
+             .option("path", str(feed)).load()
+             .writeStream.format("parquet").option("path", out).option("checkpointLocation", cp)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    shutil.copy(src, feed / "a.parquet")
+    run_once()
+    shutil.copy(src, feed / "b.parquet")
+    run_once()
+    got = Counter(spark_rows(spark.read.parquet(out)))
+    one = Counter(duck_rows(sf001, "SELECT sensor_id, ts_ms, vc, received_at FROM sensor_readings"))
+    assert got == one + one
