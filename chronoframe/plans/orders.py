@@ -273,3 +273,43 @@ def order_receipt_match(spark: SparkSession, base: str) -> DataFrame:
         receipt_row.pay_channel.alias("pay_channel"),
         receipt_row.receipt_ts_s.alias("receipt_ts_s"),
     )
+
+
+def order_payment_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour of order creation: orders, paid orders, and mean and longest seconds from create to first pay.
+
+    An order's creation is its earliest create event and its payment the
+    earliest pay event at or after it; orders never paid count as created
+    but not paid.  Both are per-order aggregates, joined on the order id.
+    """
+    log = _log(spark, base)
+    created = log.where(F.col("event_type") == "create").groupBy("order_id").agg(F.min("ts_s").alias("created"))
+    paid = log.where(F.col("event_type") == "pay").select("order_id", F.col("ts_s").alias("pay_ts"))
+    first_pay = (
+        created.join(paid, "order_id", "left")
+        .where(F.col("pay_ts").isNull() | (F.col("pay_ts") >= F.col("created")))
+        .groupBy("order_id", "created")
+        .agg(F.min("pay_ts").alias("paid"))
+    )
+    orders = created.join(first_pay.select("order_id", "paid"), "order_id", "left")
+    latency = F.col("paid") - F.col("created")
+    return orders.groupBy(F.floor(F.col("created") / F.lit(3600)).alias("h")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("paid").alias("paid_orders"),
+        F.avg(latency.cast("double")).alias("avg_pay_seconds"),
+        F.max(latency).alias("max_pay_seconds"),
+    ).select(
+        F.timestamp_seconds(F.col("h") * F.lit(3600)).alias("hour_start"),
+        "orders", "paid_orders", "avg_pay_seconds", "max_pay_seconds",
+    )
+
+
+ORDER_PAYMENT_LATENCY_SQL = """
+WITH c AS (SELECT order_id, min(ts_s) AS created FROM order_log WHERE event_type = 'create' GROUP BY order_id),
+p AS (SELECT c.order_id, min(o.ts_s) AS paid FROM c JOIN order_log o
+      ON o.order_id = c.order_id AND o.event_type = 'pay' AND o.ts_s >= c.created GROUP BY c.order_id),
+j AS (SELECT c.order_id, c.created, p.paid FROM c LEFT JOIN p USING (order_id))
+SELECT to_timestamp((created // 3600) * 3600) AS hour_start, count(*) AS orders, count(paid) AS paid_orders,
+       avg(CAST(paid - created AS DOUBLE)) AS avg_pay_seconds, max(paid - created) AS max_pay_seconds
+FROM j GROUP BY created // 3600
+"""

@@ -294,3 +294,41 @@ SELECT strftime(received_at, '%Y-%m-%d %H') AS bucket,
        AS line
 FROM user_behavior
 """
+
+
+def user_session_stats(spark: SparkSession, base: str, gap_seconds: int = 1800) -> DataFrame:
+    """Shop sessions per user: activity closed by ``gap_seconds`` without an action, on event time.
+
+    One row per (user, session) with its bounds, number of actions, page
+    views, cart adds and purchases.  Sessions are found with the two-level
+    "previous row" scan, so a crawler producing a large share of the log is
+    spread over its time buckets instead of landing in one task.
+    """
+    from chronoframe.operators.running import keyed_previous, keyed_running, number_bucket
+
+    log = _log(spark, base)
+    order = [F.col("ts_s"), F.col("received_at")]
+    bucket = number_bucket(F.col("ts_s"), 3600)
+    prev = keyed_previous(log, ["user_id"], order, bucket, F.col("ts_s"), "_prev_ts")
+    starts = (F.col("_prev_ts").isNull() | (F.col("ts_s") - F.col("_prev_ts") > gap_seconds)).cast("int")
+    numbered = keyed_running(prev.withColumn("_start", starts), ["user_id"], order, bucket, {"session_no": ("sum", F.col("_start"))})
+    b = F.col("behavior")
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.timestamp_seconds(F.min("ts_s")).alias("session_start"),
+        F.timestamp_seconds(F.max("ts_s") + F.lit(gap_seconds)).alias("session_end"),
+        F.count(F.lit(1)).alias("actions"),
+        F.count(F.when(b == PAGE_VIEW, 1)).alias("views"),
+        F.count(F.when(b == "cart", 1)).alias("carts"),
+        F.count(F.when(b == "buy", 1)).alias("buys"),
+    )
+
+
+USER_SESSION_STATS_SQL = """
+WITH e AS (SELECT *, lag(ts_s) OVER (PARTITION BY user_id ORDER BY ts_s, received_at) AS pv FROM user_behavior),
+s AS (SELECT *, sum(CASE WHEN pv IS NULL OR ts_s - pv > 1800 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_id ORDER BY ts_s, received_at ROWS UNBOUNDED PRECEDING) AS session_no FROM e)
+SELECT user_id, session_no, to_timestamp(min(ts_s)) AS session_start, to_timestamp(max(ts_s) + 1800) AS session_end,
+       count(*) AS actions, count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts, count(*) FILTER (WHERE behavior = 'buy') AS buys
+FROM s GROUP BY user_id, session_no
+"""

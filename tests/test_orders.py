@@ -73,3 +73,8 @@ def test_receipt_match_small_cases(spark):
         ("a", 2, "pay", 2, "wallet", 3), ("a", 3, "pay", 5, "qr_pay", 4),
         ("b", 7, "pay", 1, "bank_card", 2), ("b", 8, "pay", 3, "wallet", 4),
     ]
+
+
+def test_payment_latency(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert assert_same_bag(o.order_payment_latency(spark, base), base, o.ORDER_PAYMENT_LATENCY_SQL) > 0

@@ -43,3 +43,8 @@ def test_hourly_text_files(spark, sf001, odd, tmp_path):
                                shop.HOURLY_BEHAVIOR_TEXT_FILES_SQL) > 0
         folders = [d for d in os.listdir(out) if d.startswith("bucket=")]
         assert folders and all(len(d) == len("bucket=2025-03-03 10") for d in folders)
+
+
+def test_user_sessions(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert assert_same_bag(shop.user_session_stats(spark, base), base, shop.USER_SESSION_STATS_SQL) > 0
