@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.operators.lateness import closing_times, pane_first_arrival
-from chronoframe.operators.ranking import interval_top_n, shards_for, top_n
+from chronoframe.operators.ranking import interval_top_n, shards_for
 from chronoframe.operators.lateness import window_span
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure
@@ -28,15 +28,6 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ad_click_log")
 
 
-def _window_ends(clicks: DataFrame, slide: int, per_row: int) -> DataFrame:
-    return (
-        clicks.select(F.floor(F.col("ts_s") / F.lit(slide)).alias("p"))
-        .distinct()
-        .select(F.explode(F.sequence(F.col("p") + F.lit(1), F.col("p") + F.lit(per_row))).alias("k"))
-        .distinct()
-    )
-
-
 def top_ads_by_province(
     spark: SparkSession,
     base: str,
@@ -122,12 +113,12 @@ def ad_click_blacklist(spark: SparkSession, base: str, limit: int = 100) -> Data
     rows per key before the shuffle, even for a user who clicks one ad all day.
     Alerts are the rows with kind ``'alert'`` (see :func:`blacklist_alerts`).
     """
-    from chronoframe.operators.ranking import top_n as _top
+    from chronoframe.operators.ranking import top_n
 
     clicks = _clicks(spark, base)
     day = F.date_from_unix_date(F.floor((F.col("ts_s") + F.lit(LOCAL_OFFSET_SECONDS)) / F.lit(86400)).cast("int"))
     keyed = clicks.select("user_id", "ad_id", day.alias("local_day"), "received_at", "ts_s", "province", "city")
-    numbered = _top(
+    numbered = top_n(
         keyed,
         ["user_id", "ad_id", "local_day"],
         [F.col("received_at"), F.col("ts_s"), F.col("province"), F.col("city")],

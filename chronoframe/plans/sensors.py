@@ -20,7 +20,6 @@ from chronoframe.operators.running import (
     keyed_previous,
     keyed_running,
     keyed_sequence_number,
-    number_bucket,
 )
 from chronoframe.operators.windows import window_bounds
 from chronoframe.session import configure

@@ -25,16 +25,6 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "user_behavior")
 
 
-def _window_ends_needed(facts: DataFrame, ts: str, slide: int, per_row: int) -> DataFrame:
-    """Distinct end indices of the windows that the rows of ``facts`` fall in."""
-    return (
-        facts.select(F.floor(F.col(ts) / F.lit(slide)).alias("p"))
-        .distinct()
-        .select(F.explode(F.sequence(F.col("p") + F.lit(1), F.col("p") + F.lit(per_row))).alias("k"))
-        .distinct()
-    )
-
-
 def hot_items(spark: SparkSession, base: str, size: int = 3600, slide: int = 300, delay: int = 5, n: int = 3) -> DataFrame:
     """Top ``n`` most-viewed items per sliding event-time window.
 

@@ -2,7 +2,6 @@ from collections import Counter
 
 import pytest
 from conftest import assert_same_bag, duck_rows, spark_rows
-from pyspark.sql import functions as F
 
 from chronoframe.plans import sensor_routes as r
 from chronoframe.plans import sensors
@@ -99,7 +98,6 @@ def test_replayable_source_batch(spark, sf001, odd):
 
 
 def test_replayable_source_stream_restarts(spark, sf001, tmp_path):
-    import os
     import shutil
 
     from chronoframe.sources.feed import register

@@ -55,3 +55,48 @@ def test_generated_table_is_deterministic(spark):
     assert Counter(spark_rows(a)) == Counter(spark_rows(b))
     vals = [r.v for r in a.collect()]
     assert min(vals) >= 1 and max(vals) <= 100
+
+
+def _feed_in_arrival_order(spark, base, table, tmp_path, parts=4):
+    from chronoframe.sources.tables import read_table
+
+    df = read_table(spark, base, table)
+    folder = str(tmp_path / table)
+    ordered = df.withColumn("_u", F.unix_micros("received_at"))
+    cuts = ordered.approxQuantile("_u", [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None] + cuts + [None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_u") > lo)
+        if hi is not None:
+            cond = cond & (F.col("_u") <= hi)
+        ordered.where(cond).drop("_u").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_jump_alerts_stream_agrees_with_batch(spark, sf001, tmp_path):
+    from chronoframe.plans import sensors
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.alerts import jump_alerts_stream
+
+    folder = _feed_in_arrival_order(spark, sf001, "sensor_readings", tmp_path)
+    q = (jump_alerts_stream(stream_table(spark, folder, "sensor_readings", 1)).writeStream.format("memory")
+         .queryName("jump_stream").outputMode("append").start())
+    q.processAllAvailable()
+    q.stop()
+    assert Counter(spark_rows(spark.table("jump_stream"))) == Counter(spark_rows(sensors.sensor_jump_alerts(spark, sf001)))
+
+
+def test_blacklist_stream_agrees_with_batch(spark, sf001, tmp_path):
+    from chronoframe.plans import ads
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.alerts import blacklist_stream
+
+    folder = _feed_in_arrival_order(spark, sf001, "ad_click_log", tmp_path)
+    q = (blacklist_stream(stream_table(spark, folder, "ad_click_log", 1), limit=5).writeStream.format("memory")
+         .queryName("blacklist_stream").outputMode("append").start())
+    q.processAllAvailable()
+    q.stop()
+    want = Counter(spark_rows(ads.ad_click_blacklist(spark, sf001, limit=5)))
+    assert Counter(spark_rows(spark.table("blacklist_stream"))) == want
