@@ -64,4 +64,9 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
     bits and as ``IntWritable`` otherwise (Python integers cross into the JVM
     as the narrowest type); values are written as ``Text``.
     """
-    df.select(key, value).rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    pairs = df.select(key, value)
+    if pairs.isEmpty():
+        # the writer infers key and value types from the first record; an empty result is an empty folder
+        df.sparkSession.createDataFrame([], "value STRING").write.text(path)
+        return
+    pairs.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
