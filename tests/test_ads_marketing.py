@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, odd, job, sql):
+def test_matches_expected_sql(spark, sf001, odd, job, sql):
     for base in (sf001, odd):
         assert assert_same_bag(job(spark, base), base, sql) >= 0
 

@@ -32,6 +32,32 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, odd, job, sql):
+def test_matches_expected_sql(spark, sf001, odd, job, sql):
     for base in (sf001, odd):
         assert assert_same_bag(job(spark, base), base, sql) > 0
+
+
+def test_changelog_applies_to_totals(spark, sf001):
+    from collections import Counter
+
+    from conftest import duck_rows, spark_rows
+
+    applied = s.apply_changelog(s.sensor_sum_changelog(spark, sf001), "sensor_id", "reading_no", "vc_sum")
+    want = duck_rows(sf001, "SELECT sensor_id, sum(vc) FROM sensor_readings WHERE vc IS NOT NULL GROUP BY sensor_id")
+    assert Counter(spark_rows(applied)) == Counter(want)
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    from collections import Counter
+
+    from conftest import spark_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = Counter(spark_rows(s.sensor_ttl_last_value(spark, sf001)))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = Counter(spark_rows(s.sensor_ttl_last_value(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b and a

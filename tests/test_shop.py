@@ -17,7 +17,7 @@ from chronoframe.plans import shop
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, sf001, odd, job, sql):
+def test_matches_expected_sql(spark, sf001, odd, job, sql):
     for base in (sf001, odd):
         n = assert_same_bag(job(spark, base), base, sql)
         assert n > 0

@@ -19,7 +19,7 @@ BROWSE_JOBS = {t.decode_browse_events, t.browse_product_enrichment}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, odd, job, sql):
+def test_matches_expected_sql(spark, sf001, odd, job, sql):
     assert assert_same_bag(job(spark, sf001), sf001, sql) > 0
     if job in BROWSE_JOBS:
         # the odd copy holds browse messages without a value: the decode must fail the job
