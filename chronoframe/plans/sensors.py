@@ -364,7 +364,9 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     at that reading, so it survives to the next reading exactly when the
     arrival gap is below the TTL.  A gap of at least the TTL therefore starts
     a new segment, and the reported value is the last level above the bar
-    earlier in the same segment.
+    earlier in the same segment: the last store before the reading, if it
+    lies at or after the latest break.  Both are running maxima of
+    positions, computed in one scan.
     """
     readings = _readings(spark, base)
     with_prev = keyed_previous(
@@ -373,15 +375,15 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     gap = F.col("_prev_at").isNull() | (
         F.col("received_at") >= F.col("_prev_at") + F.make_dt_interval(secs=F.lit(ttl_seconds))
     )
-    segmented = _running(with_prev.withColumn("_brk", gap.cast("int")), {"_seg": ("sum", F.col("_brk"))})
-    stored = F.when(
-        F.col("vc") > store_above,
-        F.struct(
-            F.col("received_at").alias("r"), F.col("ts_ms").alias("t"), F.col("vc").alias("o"), F.col("vc").alias("v")
-        ),
-    )
-    out = _running(segmented, {"_last": ("max", stored)}, key=("sensor_id", "_seg"), exclusive=True)
-    return out.select("sensor_id", "ts_ms", "received_at", "vc", F.col("_last.v").alias("remembered"))
+    # position of a reading in the per-sensor order, and "current row" tags for breaks and stores
+    position = F.struct(F.col("received_at").alias("r"), F.col("ts_ms").alias("t"), F.col("vc").alias("o"))
+    staged = with_prev.withColumn("_pos", position).withColumn("_brk", F.when(gap, F.col("_pos")))
+    stored = F.when(F.col("vc") > store_above, F.struct(F.col("_pos").alias("p"), F.col("vc").alias("v")))
+    # the last store strictly before each reading, in one scan; the break at the reading itself is added below
+    out = _running(staged, {"_last": ("max", stored), "_prev_brk": ("max", F.col("_brk"))}, exclusive=True)
+    last_break = F.greatest(F.col("_prev_brk"), F.col("_brk"))
+    remembered = F.when(F.col("_last.p") >= last_break, F.col("_last.v"))
+    return out.select("sensor_id", "ts_ms", "received_at", "vc", remembered.alias("remembered"))
 
 
 SENSOR_TTL_LAST_VALUE_SQL = f"""

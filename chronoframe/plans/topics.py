@@ -21,7 +21,6 @@ from chronoframe.sources.topics import (
     decode_browse,
     decode_products,
     has_string,
-    is_json_object,
     split_first,
     string_field,
     topic,
@@ -157,7 +156,7 @@ def click_log_transcode(spark: SparkSession, base: str, out: str | None = None)
 
     clicks = topic(_messages(spark, base), "clicks").withColumn("_doc", F.try_parse_json("value"))
     d = F.col("_doc")
-    ok = is_json_object(d) & has_string(d, "user") & has_string(d, "url") & has_string(d, "cTime")
+    ok = has_string(d, "user") & has_string(d, "url") & has_string(d, "cTime")
     tagged = clicks.withColumn("_ok", ok)
     lines = tagged.where("_ok").select(
         "partition",
