@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 
 def write_custom(df: DataFrame, writer_factory: Callable[[], object], epoch_id: int = 0) -> None:
     """Write a batch frame through a foreach-style writer, one writer per task."""
+    from chronoframe.session import ship_package
+
+    ship_package(df.sparkSession)
 
     def run(rows):
         from pyspark import TaskContext

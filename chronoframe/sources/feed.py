@@ -99,4 +99,7 @@ class ReplayableFeed(DataSource):
 
 
 def register(spark) -> None:
+    from chronoframe.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(ReplayableFeed)

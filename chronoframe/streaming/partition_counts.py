@@ -35,6 +35,9 @@ def partition_counts(messages: DataFrame) -> DataFrame:
 
 def run_partition_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> None:
     """Count all messages not yet seen by the checkpoint into the Parquet folder ``out_dir``."""
+    from chronoframe.session import ship_package
+
+    ship_package(spark)
     query = (
         partition_counts(stream_table(spark, source_dir, "topic_messages", 1))
         .writeStream.outputMode("append")
