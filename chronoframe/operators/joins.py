@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoframe.operators.running import arrival_bucket, keyed_running
+from chronoframe.operators.running import arrival_bucket, keyed_previous, keyed_running
 
 
 def tumbling_join(left: DataFrame, right: DataFrame, key: str, lts: str, rts: str, size: int) -> DataFrame:
@@ -75,22 +75,23 @@ def interval_join(
     return lb.join(rb, cond, "inner").drop("_lb", "_rb", "_rkey")
 
 
-def session_ids(df: DataFrame, key: str, ts: str, gap: int) -> DataFrame:
+def session_ids(df: DataFrame, key: str, ts: str, gap: int, bucket_width: int = 3600) -> DataFrame:
     """Assign per-key sessions over integer times: a gap of more than ``gap`` starts a new one.
 
-    Adds ``session_start`` (first time) and ``session_end`` (last time + gap).
-    Sessions are per key, and a key's rows are one order's events, so the
-    per-key window stays small.
+    Adds ``session_no``, ``session_start`` (first time) and ``session_end``
+    (last time + gap).  The previous time and the running session number
+    come from the two-level scan bucketed by ``bucket_width`` of time, so a
+    key with a large share of the rows is not ordered in one task.
     """
-    w = Window.partitionBy(key).orderBy(ts)
-    staged = df.withColumn("_prev", F.lag(ts).over(w)).withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap), 1).otherwise(0)
+    order = [F.col(ts)]
+    bucket = F.floor(F.col(ts) / F.lit(bucket_width))
+    prev = keyed_previous(df, [key], order, bucket, F.col(ts), "_prev_time")
+    starts = (F.col("_prev_time").isNull() | (F.col(ts) - F.col("_prev_time") > gap)).cast("int")
+    numbered = keyed_running(prev.withColumn("_new", starts), [key], order, bucket, {"session_no": ("sum", F.col("_new"))})
+    bounds = numbered.groupBy(key, "session_no").agg(
+        F.min(ts).alias("session_start"), (F.max(ts) + F.lit(gap)).alias("session_end")
     )
-    staged = staged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    bounds = Window.partitionBy(key, "_sid")
-    return staged.withColumn("session_start", F.min(ts).over(bounds)).withColumn(
-        "session_end", F.max(ts).over(bounds) + F.lit(gap)
-    ).drop("_prev", "_new")
+    return numbered.drop("_prev_time", "_new").join(bounds, [key, "session_no"])
 
 
 def asof_join(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoframe.operators.windows import cumulate, hop, sessionize, tumble
+from chronoframe.operators.joins import session_ids
+from chronoframe.operators.windows import cumulate, hop, tumble
 from chronoframe.session import configure
 from chronoframe.sources.tables import read_table
 
@@ -48,9 +49,21 @@ FROM w GROUP BY s
 """
 
 
-def bid_sessions_per_lot(spark: SparkSession, base: str) -> DataFrame:
-    """Bidding sessions per lot, closed by 3 minutes without a bid, with bounds and totals."""
-    return sessionize(_bids(spark, base), "bid_time", "3 minutes", ["item"], _totals())
+def bid_sessions_per_lot(spark: SparkSession, base: str, gap_seconds: int = 180) -> DataFrame:
+    """Bidding sessions per lot, closed by 3 minutes without a bid, with bounds and totals.
+
+    Sessions come from the two-level previous-bid scan (bucketed by hour),
+    so a lot with a burst holding a large share of all bids is not ordered
+    in one task; :func:`~chronoframe.operators.windows.sessionize` is the
+    same grouping with Spark's ``session_window``.
+    """
+    bids = _bids(spark, base).withColumn("_t", F.unix_micros("bid_time"))
+    sessions = session_ids(bids, "item", "_t", gap_seconds * 1_000_000, bucket_width=3600 * 1_000_000)
+    return sessions.groupBy("item", "session_no").agg(
+        F.timestamp_micros(F.min("_t")).alias("session_start"),
+        F.timestamp_micros(F.max("_t") + F.lit(gap_seconds * 1_000_000)).alias("session_end"),
+        *[c.alias(n) for n, c in _totals().items()],
+    ).drop("session_no")
 
 
 BID_SESSIONS_PER_LOT_SQL = """
