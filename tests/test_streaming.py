@@ -100,3 +100,65 @@ def test_blacklist_stream_agrees_with_batch(spark, sf001, tmp_path):
     q.stop()
     want = Counter(spark_rows(ads.ad_click_blacklist(spark, sf001, limit=5)))
     assert Counter(spark_rows(spark.table("blacklist_stream"))) == want
+
+
+def _in_time_order(spark, base, table, ts_expr, tmp_path, parts=4):
+    from chronoframe.sources.tables import read_table
+
+    df = read_table(spark, base, table).withColumn("_t", ts_expr)
+    cuts = df.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None] + cuts + [None]
+    folder = str(tmp_path / table)
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_t") > lo)
+        if hi is not None:
+            cond = cond & (F.col("_t") <= hi)
+        df.where(cond).drop("_t").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_window_and_session_streams_agree_with_batch(spark, sf001, tmp_path):
+    from chronoframe.plans import bids
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.windows import session_aggregate_stream, windowed_aggregate_stream
+
+    folder = _in_time_order(spark, sf001, "bids", F.unix_seconds("bid_time").cast("double"), tmp_path)
+    totals = {"total_price": F.sum("price").cast("decimal(20,2)"), "bids": F.count(F.lit(1))}
+    # the data's stragglers arrive within a day, so a one-day delay admits every bid
+    q1 = (windowed_aggregate_stream(stream_table(spark, folder, "bids", 1), "bid_time", "10 minutes", [], totals,
+                                    delay="1 day").writeStream.format("memory").queryName("tumble_s")
+          .outputMode("append").start())
+    q2 = (session_aggregate_stream(stream_table(spark, folder, "bids", 1), "bid_time", "3 minutes", ["item"], totals,
+                                   delay="1 day").writeStream.format("memory").queryName("session_s")
+          .outputMode("append").start())
+    for q in (q1, q2):
+        q.processAllAvailable()
+        q.stop()
+    last = spark.table("tumble_s").agg(F.max("window_end")).collect()[0][0]
+    got = Counter(spark_rows(spark.table("tumble_s")))
+    want = Counter(spark_rows(bids.bid_tumble_totals(spark, sf001).where(F.col("window_end") <= F.lit(last))))
+    assert got == want and got
+    last = spark.table("session_s").agg(F.max("session_end")).collect()[0][0]
+    got = Counter(spark_rows(spark.table("session_s")))
+    want = Counter(spark_rows(bids.bid_sessions_per_lot(spark, sf001).where(F.col("session_end") <= F.lit(last))))
+    assert got and got == want
+
+
+def test_interval_join_stream_agrees_with_batch(spark, sf001, tmp_path):
+    from chronoframe.plans import orders
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.windows import interval_join_stream
+
+    folder = _in_time_order(spark, sf001, "order_log", F.col("ts_s").cast("double"), tmp_path)
+    log = stream_table(spark, folder, "order_log", 1).withColumn("t", F.timestamp_seconds("ts_s"))
+    creates = log.where(F.col("event_type") == "create").select("order_id", F.col("t").alias("ct"))
+    pays = log.where(F.col("event_type") == "pay").select("order_id", F.col("t").alias("pt"))
+    joined = interval_join_stream(creates, pays, "order_id", "ct", "pt", -2, 2, delay="1 day").select(
+        F.col("l.order_id").alias("order_id"), F.unix_seconds("ct").alias("create_ts_s"), F.unix_seconds("pt").alias("pay_ts_s")
+    )
+    q = joined.writeStream.format("memory").queryName("ij_s").outputMode("append").start()
+    q.processAllAvailable()
+    q.stop()
+    assert Counter(spark_rows(spark.table("ij_s"))) == Counter(spark_rows(orders.order_pay_interval_join(spark, sf001)))
