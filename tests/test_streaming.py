@@ -162,3 +162,26 @@ def test_interval_join_stream_agrees_with_batch(spark, sf001, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert Counter(spark_rows(spark.table("ij_s"))) == Counter(spark_rows(orders.order_pay_interval_join(spark, sf001)))
+
+
+def test_partition_counts_continue_after_restart(spark, sf001, tmp_path):
+    from chronoframe.plans import topics
+    from chronoframe.sources.tables import read_table
+    from chronoframe.streaming.partition_counts import run_partition_counts
+
+    # offsets rise with broker time within a partition, so time-ordered files keep each partition in offset order
+    msgs = read_table(spark, sf001, "topic_messages").withColumn("_t", F.unix_micros("msg_ts").cast("double"))
+    cuts = msgs.approxQuantile("_t", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None] + cuts + [None]
+    feed, out, cp = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_t") > lo)
+        if hi is not None:
+            cond = cond & (F.col("_t") <= hi)
+        msgs.where(cond).drop("_t").coalesce(1).write.mode("append").parquet(feed)
+        if i in (1, 3):
+            run_partition_counts(spark, feed, out, cp)
+    got = Counter(spark_rows(spark.read.parquet(out)))
+    assert got == Counter(spark_rows(topics.partition_running_counts(spark, sf001))) and got
