@@ -84,3 +84,26 @@ def test_file_word_count_edge_files(spark, tmp_path):
     for f in "abcd":
         want.update(java_ws_split("\n".join(l for ff, _, l in sorted(rows) if ff == f)))
     assert got == dict(want)
+
+
+def test_split_words_table_function_matches_builtin(spark, odd):
+    from chronoframe.functions.text import register_split_words
+    from chronoframe.sources.tables import read_table
+
+    register_split_words(spark)
+    read_table(spark, odd, "text_lines").createOrReplaceTempView("odd_lines")
+    via_udtf = spark.sql(
+        "SELECT file, line_no, s.word, s.length FROM odd_lines LEFT JOIN LATERAL split_words(line) s ON true"
+    )
+    assert Counter(spark_rows(via_udtf)) == Counter(spark_rows(text.lateral_word_split(spark, odd)))
+
+
+def test_registered_weighted_average(spark, sf001):
+    from chronoframe.sources.tables import read_table
+
+    lineitems.register_weighted_average(spark)
+    read_table(spark, sf001, "lineitem").where("l_extendedprice IS NOT NULL AND l_quantity IS NOT NULL") \
+        .createOrReplaceTempView("li")
+    got = dict(spark_rows(spark.sql("SELECT l_returnflag, weighted_avg(l_extendedprice, l_quantity) FROM li GROUP BY 1")))
+    want = dict(spark_rows(lineitems.weighted_average_price(spark, sf001)))
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 * abs(want[k]) for k in want)
