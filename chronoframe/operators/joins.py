@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoframe.operators.running import arrival_bucket, keyed_previous, keyed_running
+from chronoframe.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 
 
 def tumbling_join(left: DataFrame, right: DataFrame, key: str, lts: str, rts: str, size: int) -> DataFrame:
@@ -94,6 +95,68 @@ def session_ids(df: DataFrame, key: str, ts: str, gap: int, bucket_width: int =
     return numbered.drop("_prev_time", "_new").join(bounds, [key, "session_no"])
 
 
+def asof_join_small_versions(
+    facts: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    fact_time: Column,
+    version_time: Column,
+    tiebreak: Sequence[Column],
+    take: dict[str, Column],
+    how: str = "left",
+    bucket_seconds: int = 86400,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame | None:
+    """As-of join for a small version table: facts are never shuffled.
+
+    Each version becomes a validity interval ``[version_time, next
+    version_time)`` of its key (equal times keep the largest tiebreak).
+    Closed intervals are cut into ``bucket_seconds`` buckets and broadcast;
+    the latest, open-ended version of each key is broadcast as a second
+    table.  A fact takes the version of its key whose interval holds its
+    time, found by an equi-join on ``(key, bucket)``.  Returns None when the
+    bucketed versions exceed ``max_rows``, so the caller can use
+    :func:`asof_join` instead.
+    """
+    key = list(key)
+    payload = F.struct(*[c.alias(n) for n, c in take.items()])
+    ranked = versions.select(
+        *[F.col(k) for k in key],
+        F.unix_micros(version_time).alias("_vt"),
+        F.struct(*[c.alias(f"_tb{i}") for i, c in enumerate(tiebreak)], payload.alias("p")).alias("_v"),
+    )
+    best = ranked.groupBy(*key, "_vt").agg(F.max("_v").alias("_v"))
+    following = Window.partitionBy(*key).orderBy("_vt")
+    intervals = best.withColumn("_to", F.lead("_vt").over(following))
+    unit = bucket_seconds * 1_000_000
+    closed = intervals.where(F.col("_to").isNotNull()).select(
+        *key, "_vt", "_to", F.col("_v.p").alias("_p"),
+        F.explode(F.sequence(F.floor(F.col("_vt") / F.lit(unit)), F.floor((F.col("_to") - F.lit(1)) / F.lit(unit)))).alias("_b"),
+    )
+    closed = materialize(closed)
+    if closed.count() > max_rows:
+        return None
+    latest = bounded_broadcast(
+        intervals.where(F.col("_to").isNull()).select(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(key)],
+                                                      F.col("_vt").alias("_lvt"), F.col("_v.p").alias("_lp")),
+        max_rows,
+    )
+    t = F.unix_micros(fact_time)
+    staged = facts.withColumn("_t", t).withColumn("_fb", F.floor(F.col("_t") / F.lit(unit)))
+    ck = [staged[k] == F.col(f"_ck{i}") for i, k in enumerate(key)]
+    closed_b = F.broadcast(closed.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(key)], "_vt", "_to", "_p", "_b"))
+    cond_closed = [*ck, staged["_fb"] == closed_b["_b"], closed_b["_vt"] <= staged["_t"], staged["_t"] < closed_b["_to"]]
+    with_closed = staged.join(closed_b, cond_closed, "left")
+    lk = [with_closed[k] == F.col(f"_lk{i}") for i, k in enumerate(key)]
+    cond_latest = [*lk, latest["_lvt"] <= with_closed["_t"]] if key else [latest["_lvt"] <= with_closed["_t"]]
+    joined = with_closed.join(latest, cond_latest, "left")
+    matched = F.coalesce(F.col("_p"), F.col("_lp"))
+    out = joined.withColumn("_match", matched)
+    if how == "inner":
+        out = out.where(F.col("_match").isNotNull())
+    return out.select(*facts.columns, *[F.col(f"_match.{n}").alias(n) for n in take])
+
+
 def asof_join(
     facts: DataFrame,
     versions: DataFrame,
@@ -104,6 +167,7 @@ def asof_join(
     take: dict[str, Column],
     how: str = "left",
     bucket_seconds: int = 3600,
+    small_versions: bool = False,
 ) -> DataFrame:
     """Give each fact the latest version of its key valid at the fact's time.
 
@@ -117,8 +181,13 @@ def asof_join(
     is the match.  The scan is the two-level prefix of
     :func:`~chronoframe.operators.running.keyed_running`, bucketed by hour
     of time, so neither a hot key nor a long history meets in one task and
-    no fact-version pairs are ever formed.
+    no fact-version pairs are ever formed.  With ``small_versions`` the
+    broadcast plan of :func:`asof_join_small_versions` is tried first.
     """
+    if small_versions:
+        quick = asof_join_small_versions(facts, versions, key, fact_time, version_time, tiebreak, take, how)
+        if quick is not None:
+            return quick
     key = list(key)
     vstruct = F.struct(
         version_time.alias("_vt"),

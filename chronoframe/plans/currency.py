@@ -3,6 +3,8 @@
 Rates form a versioned table keyed by currency; the version at or before
 the order time with the latest ``update_time`` applies, and a correction
 line (larger ``line_no``) wins over an earlier line with the same time.
+The rate table is small and shared by all orders, so its validity
+intervals are broadcast (after a size check) and orders are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ def _with_rates(spark: SparkSession, base: str, how: str) -> DataFrame:
     rates = read_table(spark, base, "rate_history")
     return asof_join(
         orders, rates, ["currency"], F.col("order_time"), F.col("update_time"), [F.col("line_no")],
-        {"rate": F.col("rate")}, how=how,
+        {"rate": F.col("rate")}, how=how, small_versions=True,
     )
 
 

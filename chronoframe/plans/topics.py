@@ -326,9 +326,10 @@ def threshold_rules(messages: DataFrame) -> DataFrame:
 def sensor_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alert on readings above the alarm level in force at their event time (0 before any rule).
 
-    Rules reach every task through the as-of scan, which interleaves rules
-    and readings by time; the rule in force is part of the data, so a replay
-    gives the same alerts.
+    Rules reach every task as a broadcast table of validity intervals (after
+    a size check; beyond it the as-of scan interleaves rules and readings by
+    time).  The rule in force is part of the data, so a replay gives the
+    same alerts.
     """
     readings = read_table(spark, base, "sensor_readings")
     rules = threshold_rules(_messages(spark, base))
@@ -340,6 +341,7 @@ def sensor_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
         F.col("effective_at"),
         [F.col("level")],
         {"threshold": F.col("level")},
+        small_versions=True,
     )
     return (
         matched.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(0)))
