@@ -80,7 +80,8 @@ def prior_max(
     df: DataFrame,
     arrival: str,
     values: dict[str, Column],
-    bucket_seconds: int = 60,
+    bucket_seconds: int | None = None,
+    rows_per_bucket: int = 500_000,
 ) -> DataFrame:
     """Add, per row, the maximum of each value over rows that arrived strictly earlier.
 
@@ -88,9 +89,18 @@ def prior_max(
     to expressions (use ``F.when`` to restrict a maximum to a subset of rows).
     Rows with equal arrival do not see each other.  Outputs are null when no
     earlier row qualifies.
+
+    Without ``bucket_seconds`` the arrival buckets are sized from the data:
+    one aggregate gives the arrival span and the row count, and the width is
+    chosen for about ``rows_per_bucket`` rows per bucket (at least a second).
     """
     micros = F.unix_micros(F.col(arrival))
-    bucket_us = bucket_seconds * 1_000_000
+    if bucket_seconds is None:
+        stats = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+        span = 0 if stats.lo is None else stats.hi - stats.lo + 1
+        bucket_us = max(1_000_000, span * rows_per_bucket // max(1, stats.n))
+    else:
+        bucket_us = bucket_seconds * 1_000_000
     staged = df.withColumn("_arr_us", micros).withColumn("_bucket", F.floor(F.col("_arr_us") / F.lit(bucket_us)))
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr)

@@ -123,7 +123,14 @@ def interval_top_n(
     return top_n(local.drop(rank_name), ["m"], order, n, rank_name)
 
 
-def shards_for(spark, blocks: int, cap: int = 64) -> int:
-    """Group shards for :func:`interval_top_n`: enough (block, shard) tasks to keep every core busy."""
-    parallelism = spark.sparkContext.defaultParallelism
-    return max(1, min(cap, -(-2 * parallelism // max(1, blocks))))
+def shards_for(spark, blocks: int, rows: int | None = None, rows_per_task: int = 500_000, cap: int = 4096) -> int:
+    """Group shards for :func:`interval_top_n`.
+
+    Enough (block, shard) tasks to keep every core busy, and, when the
+    interval count ``rows`` is known, few enough intervals per task
+    (``rows_per_task``) for the in-task sweep to stay small.
+    """
+    blocks = max(1, blocks)
+    by_cores = -(-2 * spark.sparkContext.defaultParallelism // blocks)
+    by_rows = -(-rows // (blocks * rows_per_task)) if rows else 1
+    return max(1, min(cap, max(by_cores, by_rows)))

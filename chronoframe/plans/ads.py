@@ -16,7 +16,7 @@ from chronoframe.operators.lateness import closing_times, pane_first_arrival
 from chronoframe.operators.ranking import interval_top_n, shards_for
 from chronoframe.operators.lateness import window_span
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
-from chronoframe.session import configure
+from chronoframe.session import configure, materialize
 from chronoframe.sources.tables import read_table
 
 # local calendar day of the ad network, as an offset from UTC in seconds
@@ -49,13 +49,13 @@ def top_ads_by_province(
     clicks = _clicks(spark, base)
     panes = pane_first_arrival(clicks, F.col("ts_s"), F.col("received_at"), slide, delay + lateness)
     closing = closing_times(panes, window_end_ranges(clicks, F.col("ts_s"), slide, size // slide))
-    intervals = window_intervals(
-        clicks, ["province", "ad_id"], F.col("ts_s"), size, slide, closing, F.col("received_at")
+    intervals = materialize(
+        window_intervals(clicks, ["province", "ad_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"))
     )
     block = 4 * (size // slide)
     ranked = interval_top_n(
         intervals, ["province", "ad_id"], n, block=block, count_name="clicks",
-        shards=shards_for(spark, window_span(closing) // block + 1),
+        shards=shards_for(spark, window_span(closing) // block + 1, intervals.count()),
     )
     return ranked.select(*window_bounds(F.col("m"), size, slide), "rank", "province", "ad_id", "clicks")
 

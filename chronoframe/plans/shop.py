@@ -14,7 +14,7 @@ from chronoframe.operators.lateness import closing_times, is_on_time, pane_first
 from chronoframe.operators.ranking import interval_top_n, shards_for
 from chronoframe.operators.lateness import window_span
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
-from chronoframe.session import configure
+from chronoframe.session import configure, materialize
 from chronoframe.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -40,11 +40,13 @@ def hot_items(spark: SparkSession, base: str, size: int = 3600, slide: int = 300
     views = log.where(F.col("behavior") == PAGE_VIEW)
     panes = pane_first_arrival(log, F.col("ts_s"), F.col("received_at"), slide, delay)
     closing = closing_times(panes, window_end_ranges(views, F.col("ts_s"), slide, size // slide))
-    intervals = window_intervals(views, ["item_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"))
+    intervals = materialize(
+        window_intervals(views, ["item_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"))
+    )
     block = max(4 * (size // slide), 256)
     ranked = interval_top_n(
         intervals, ["item_id"], n, block=block, count_name="views",
-        shards=shards_for(spark, window_span(closing) // block + 1),
+        shards=shards_for(spark, window_span(closing) // block + 1, intervals.count()),
     )
     return ranked.select(*window_bounds(F.col("m"), size, slide), "rank", "item_id", "views")
 

@@ -61,3 +61,18 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and a
+
+
+def test_prior_max_bucket_width_does_not_matter(spark, sf001):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from conftest import spark_rows
+    from chronoframe.operators.lateness import prior_max
+    from chronoframe.sources.tables import read_table
+
+    readings = read_table(spark, sf001, "sensor_readings")
+    fine = prior_max(readings, "received_at", {"m": F.col("ts_ms")}, bucket_seconds=60)
+    adaptive = prior_max(readings, "received_at", {"m": F.col("ts_ms")})
+    assert Counter(spark_rows(fine)) == Counter(spark_rows(adaptive))
