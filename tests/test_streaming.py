@@ -185,3 +185,54 @@ def test_partition_counts_continue_after_restart(spark, sf001, tmp_path):
             run_partition_counts(spark, feed, out, cp)
     got = Counter(spark_rows(spark.read.parquet(out)))
     assert got == Counter(spark_rows(topics.partition_running_counts(spark, sf001))) and got
+
+
+def _word_feed(spark, folder, parts=4):
+    # made-up text lines for the test
+    rows = [("notes/a.txt", i, "alpha beta alpha" if i % 2 else "beta  gamma ") for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    for k in range(parts):
+        df.where(F.col("line_no") % parts == k).coalesce(1).write.mode("append").parquet(folder)
+    return Counter(w for _, _, line in rows for w in (line.rstrip(" ").split(" ") if line.strip() else []))
+
+
+def _derby():
+    import uuid
+
+    return f"jdbc:derby:memory:upsert_{uuid.uuid4().hex[:8]};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_upsert_survives_failures(spark, tmp_path, monkeypatch):
+    import pytest
+
+    import chronoframe.sinks.jdbc as jdbc
+    from chronoframe.sources.jdbc import read_jdbc
+    from chronoframe.streaming.word_count import run_word_count_upsert
+
+    feed, cp = str(tmp_path / "feed"), str(tmp_path / "cp")
+    want = _word_feed(spark, feed)
+    url, props = _derby()
+    upserter = jdbc.CountUpserter(url, "wc", properties=props)
+    upserter.create_tables(spark)
+
+    real = jdbc.execute_statements
+    state = {"merges": 0}
+
+    def failing(spark_, url_, statements, properties=None):
+        if statements and statements[0][0].startswith("MERGE"):
+            state["merges"] += 1
+            if state["merges"] == 2:
+                raise RuntimeError("injected failure inside the merge transaction")
+            if state["merges"] == 3:
+                real(spark_, url_, statements, properties)
+                raise RuntimeError("injected failure after the commit")
+        return real(spark_, url_, statements, properties)
+
+    monkeypatch.setattr(jdbc, "execute_statements", failing)
+    for _ in range(2):
+        with pytest.raises(Exception):
+            run_word_count_upsert(spark, feed, cp, upserter)
+    run_word_count_upsert(spark, feed, cp, upserter)
+    got = dict(spark_rows(read_jdbc(spark, url, "wc", properties=props)))
+    assert got == dict(want)
+    assert state["merges"] >= 4
