@@ -319,7 +319,8 @@ FROM g ANTI JOIN late USING (partition, "offset") GROUP BY word, e
 def threshold_rules(messages: DataFrame) -> DataFrame:
     """Alarm levels from topic ``thresholds``: integer text, effective from the message time."""
     return topic(messages, "thresholds").select(
-        F.col("msg_ts").alias("effective_at"), F.trim(F.col("value")).try_cast("int").alias("level")
+        F.col("msg_ts").alias("effective_at"),
+        F.regexp_replace(F.col("value"), r"^\s+|\s+$", "").try_cast("int").alias("level"),
     ).where(F.col("level").isNotNull())
 
 
@@ -351,8 +352,9 @@ def sensor_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 SENSOR_THRESHOLD_ALERTS_SQL = """
-WITH r AS (SELECT msg_ts AS eff, try_cast(trim(value) AS INTEGER) AS level FROM topic_messages
-           WHERE topic = 'thresholds' AND try_cast(trim(value) AS INTEGER) IS NOT NULL),
+WITH r AS (SELECT msg_ts AS eff, try_cast(regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS level
+           FROM topic_messages WHERE topic = 'thresholds'
+             AND try_cast(regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS INTEGER) IS NOT NULL),
 s AS (SELECT s.*, (SELECT level FROM r WHERE r.eff <= make_timestamp(s.ts_ms * 1000)
                    ORDER BY r.eff DESC, r.level DESC LIMIT 1) AS lv FROM sensor_readings s)
 SELECT sensor_id, ts_ms, vc, coalesce(lv, 0) AS threshold FROM s WHERE vc > coalesce(lv, 0)
