@@ -236,3 +236,22 @@ def test_upsert_survives_failures(spark, tmp_path, monkeypatch):
     got = dict(spark_rows(read_jdbc(spark, url, "wc", properties=props)))
     assert got == dict(want)
     assert state["merges"] >= 4
+
+
+def test_readings_stream_to_db(spark, sf001, tmp_path):
+    from chronoframe.sinks.jdbc import run_ddl
+    from chronoframe.sources.jdbc import read_jdbc
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.db_sink import append_stream_to_db
+
+    folder = _feed_in_arrival_order(spark, sf001, "sensor_readings", tmp_path)
+    url, props = _derby()
+    run_ddl(spark, url, ['CREATE TABLE readings ("id" VARCHAR(256), "ts" BIGINT, "vc" INT)'], props)
+    rows = stream_table(spark, folder, "sensor_readings", 1).select(
+        F.col("sensor_id").alias("id"), F.col("ts_ms").alias("ts"), "vc"
+    )
+    q = append_stream_to_db(rows, url, "readings", str(tmp_path / "cp"), props, interval=None)
+    q.awaitTermination()
+    got = Counter(spark_rows(read_jdbc(spark, url, "readings", properties=props)))
+    want = Counter((r[0], r[1], r[2]) for r in spark_rows(spark.read.parquet(folder).select("sensor_id", "ts_ms", "vc")))
+    assert got == want and got
