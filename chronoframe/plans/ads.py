@@ -178,3 +178,19 @@ def province_click_view(spark: SparkSession, base: str, province: str = "Northma
 PROVINCE_CLICK_VIEW_SQL = (
     "SELECT user_id AS uid, ad_id AS ad, city, ts_s AS ts FROM ad_click_log WHERE province = 'Northmarch'"
 )
+
+
+def ad_daily_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Per ad and local day (UTC+08:00): clicks and distinct clicking users."""
+    clicks = _clicks(spark, base)
+    day = F.date_from_unix_date(F.floor((F.col("ts_s") + F.lit(LOCAL_OFFSET_SECONDS)) / F.lit(86400)).cast("int"))
+    return clicks.groupBy("ad_id", day.alias("local_day")).agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users")
+    )
+
+
+AD_DAILY_REACH_SQL = """
+SELECT ad_id, CAST(to_timestamp(ts_s + 28800) AT TIME ZONE 'UTC' AS DATE) AS local_day,
+       count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM ad_click_log GROUP BY ALL
+"""

@@ -96,3 +96,38 @@ SELECT 'province' AS kind, user_id, province AS label FROM ad_click_log WHERE pr
 UNION ALL SELECT 'city', user_id, city FROM ad_click_log WHERE city IS NOT NULL AND city <> ''
 UNION ALL SELECT 'channel', user_id, channel FROM app_events WHERE channel IS NOT NULL
 """
+
+
+def app_channel_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per marketing channel: distinct users who downloaded, installed, updated and uninstalled, and the install rate.
+
+    A null channel is its own group; ``install_rate`` is installers over
+    downloaders as a double (null without downloaders).
+    """
+    events = _events(spark, base)
+
+    def users(kind: str):
+        return F.count_distinct(F.when(F.col("behavior") == kind, F.col("user_id")))
+
+    return events.groupBy("channel").agg(
+        users("download").alias("downloaders"),
+        users("install").alias("installers"),
+        users("update").alias("updaters"),
+        users("uninstall").alias("uninstallers"),
+    ).withColumn(
+        "install_rate",
+        F.when(F.col("downloaders") > 0, F.col("installers").cast("double") / F.col("downloaders").cast("double")),
+    )
+
+
+APP_CHANNEL_FUNNEL_SQL = """
+SELECT channel,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'download') AS downloaders,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'install') AS installers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'update') AS updaters,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'uninstall') AS uninstallers,
+       CASE WHEN count(DISTINCT user_id) FILTER (WHERE behavior = 'download') > 0
+            THEN CAST(count(DISTINCT user_id) FILTER (WHERE behavior = 'install') AS DOUBLE)
+                 / count(DISTINCT user_id) FILTER (WHERE behavior = 'download') END AS install_rate
+FROM app_events GROUP BY channel
+"""

@@ -677,3 +677,26 @@ SELECT sensor_id, vc, CAST(rk AS INTEGER) AS rank FROM (
   SELECT sensor_id, vc, row_number() OVER (PARTITION BY sensor_id ORDER BY vc DESC) AS rk
   FROM sensor_readings WHERE vc IS NOT NULL) WHERE rk <= 2
 """
+
+
+def sensor_daily_summary(spark: SparkSession, base: str, fault: int = -1) -> DataFrame:
+    """Per sensor and UTC day: readings, fault codes, missing levels and the range and mean of valid levels."""
+    readings = _readings(spark, base)
+    valid = F.when(F.col("vc").isNotNull() & (F.col("vc") != fault), F.col("vc"))
+    return readings.groupBy("sensor_id", F.to_date(F.timestamp_millis("ts_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("vc") == fault, 1)).alias("faults"),
+        F.count(F.when(F.col("vc").isNull(), 1)).alias("missing"),
+        F.min(valid).alias("min_vc"),
+        F.max(valid).alias("max_vc"),
+        F.avg(valid.cast("double")).alias("avg_vc"),
+    )
+
+
+SENSOR_DAILY_SUMMARY_SQL = """
+SELECT sensor_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE vc = -1) AS faults, count(*) FILTER (WHERE vc IS NULL) AS missing,
+       min(vc) FILTER (WHERE vc <> -1) AS min_vc, max(vc) FILTER (WHERE vc <> -1) AS max_vc,
+       avg(CAST(vc AS DOUBLE)) FILTER (WHERE vc <> -1) AS avg_vc
+FROM sensor_readings GROUP BY ALL
+"""
