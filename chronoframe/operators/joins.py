@@ -76,11 +76,13 @@ def interval_join(
     return lb.join(rb, cond, "inner").drop("_lb", "_rb", "_rkey")
 
 
-def session_ids(df: DataFrame, key: str, ts: str, gap: int, bucket_width: int = 3600) -> DataFrame:
+def session_ids(
+    df: DataFrame, key: str, ts: str, gap: int, bucket_width: int = 3600, with_bounds: bool = True
+) -> DataFrame:
     """Assign per-key sessions over integer times: a gap of more than ``gap`` starts a new one.
 
-    Adds ``session_no``, ``session_start`` (first time) and ``session_end``
-    (last time + gap).  The previous time and the running session number
+    Adds ``session_no`` and, with ``with_bounds``, ``session_start`` (first
+    time) and ``session_end`` (last time + gap).  The previous time and the running session number
     come from the two-level scan bucketed by ``bucket_width`` of time, so a
     key with a large share of the rows is not ordered in one task.
     """
@@ -89,6 +91,8 @@ def session_ids(df: DataFrame, key: str, ts: str, gap: int, bucket_width: int =
     prev = keyed_previous(df, [key], order, bucket, F.col(ts), "_prev_time")
     starts = (F.col("_prev_time").isNull() | (F.col(ts) - F.col("_prev_time") > gap)).cast("int")
     numbered = keyed_running(prev.withColumn("_new", starts), [key], order, bucket, {"session_no": ("sum", F.col("_new"))})
+    if not with_bounds:
+        return numbered.drop("_prev_time", "_new")
     bounds = numbered.groupBy(key, "session_no").agg(
         F.min(ts).alias("session_start"), (F.max(ts) + F.lit(gap)).alias("session_end")
     )

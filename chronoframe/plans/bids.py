@@ -58,7 +58,9 @@ def bid_sessions_per_lot(spark: SparkSession, base: str, gap_seconds: int = 180)
     same grouping with Spark's ``session_window``.
     """
     bids = _bids(spark, base).withColumn("_t", F.unix_micros("bid_time"))
-    sessions = session_ids(bids, "item", "_t", gap_seconds * 1_000_000, bucket_width=3600 * 1_000_000)
+    sessions = session_ids(
+        bids, "item", "_t", gap_seconds * 1_000_000, bucket_width=3600 * 1_000_000, with_bounds=False
+    )
     return sessions.groupBy("item", "session_no").agg(
         F.timestamp_micros(F.min("_t")).alias("session_start"),
         F.timestamp_micros(F.max("_t") + F.lit(gap_seconds * 1_000_000)).alias("session_end"),

@@ -194,16 +194,28 @@ def apply_changelog(changes: DataFrame, key: str, seq: str, value: str) -> DataF
     return adds.groupBy(key).agg(F.max_by(value, F.col(seq)).alias(value))
 
 
-def sensor_running_top3(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+def sensor_running_top3(
+    spark: SparkSession, base: str, k: int = 3, shards: int = 16, rows_per_group: int = 200_000
+) -> DataFrame:
     """After every reading, the sensor's ``k`` highest levels so far, duplicates kept.
 
-    Top-``k`` lists merge associatively, so the two-level prefix applies:
-    per ``(sensor, minute)`` the ``k`` highest levels are kept (a window group
-    limit, so no group is collected whole), the carry of earlier minutes is
-    folded per sensor over that small summary, and a final in-task pass over
-    each ``(sensor, minute)`` group, in reading order, keeps a ``k``-item buffer.
+    Top-``k`` lists merge associatively, so the two-level prefix applies.
+    Readings are cut into arrival buckets sized from the data (about
+    ``rows_per_group`` rows per task group).  Per ``(sensor, bucket)`` the
+    ``k`` highest levels are kept (a window group limit, so no group is
+    collected whole); the carry of earlier buckets is folded per sensor over
+    that small summary; and one in-task pass per ``(sensor shard, bucket)``
+    group walks each sensor's readings in order from its carry with a
+    ``k``-item buffer.
     """
-    levels = _levels(spark, base).withColumn("_bkt", _bucket())
+    levels = _levels(spark, base)
+    micros = F.unix_micros("received_at")
+    stats = levels.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+    span = 0 if stats.lo is None else stats.hi - stats.lo + 1
+    width = max(60_000_000, span * rows_per_group * shards // max(1, stats.n))
+    levels = levels.withColumn("_bkt", F.floor(micros / F.lit(width))).withColumn(
+        "_shard", F.pmod(F.xxhash64("sensor_id"), F.lit(shards))
+    )
     best = top_n(levels, ["sensor_id", "_bkt"], [F.col("vc").desc()], k, rank_name="_r")
     summary = best.groupBy("sensor_id", "_bkt").agg(F.collect_list("vc").alias("top"))
 
@@ -240,11 +252,14 @@ def sensor_running_top3(spark: SparkSession, base: str, k: int = 3) -> DataFrame
     def scan(pdf):
         import pandas as pd
 
-        pdf = pdf.sort_values(["received_at", "ts_ms", "vc"], kind="mergesort")
-        first = pdf["carry"].iloc[0]
-        held = [] if first is None else [int(v) for v in first]
+        pdf = pdf.sort_values(["sensor_id", "received_at", "ts_ms", "vc"], kind="mergesort")
         tops = []
-        for v in pdf["vc"]:
+        current = None
+        held: list[int] = []
+        for sensor, v, start in zip(pdf["sensor_id"], pdf["vc"], pdf["carry"]):
+            if sensor != current:
+                current = sensor
+                held = [] if start is None else [int(x) for x in start]
             held = sorted(held + [int(v)], reverse=True)[:k]
             tops.append(list(held))
         return pd.DataFrame(
@@ -252,7 +267,7 @@ def sensor_running_top3(spark: SparkSession, base: str, k: int = 3) -> DataFrame
         )
 
     joined = levels.join(carry, ["sensor_id", "_bkt"], "left")
-    return joined.groupBy("sensor_id", "_bkt").applyInPandas(scan, out_schema)
+    return joined.groupBy("_shard", "_bkt").applyInPandas(scan, out_schema)
 
 
 # ---------------------------------------------------------------- count windows

@@ -57,7 +57,8 @@ def test_level_warnings_and_main(spark, sf001):
     assert len(rows) == want and all(str(x.vc) in x.message for x in rows)
 
 
-def test_running_top3_brute_force(spark, odd):
+@pytest.mark.parametrize("rows_per_group", [200_000, 40])
+def test_running_top3_brute_force(spark, odd, rows_per_group):
     rows = duck_rows(odd, "SELECT sensor_id, ts_ms, received_at, vc FROM sensor_readings WHERE vc IS NOT NULL "
                           "ORDER BY sensor_id, received_at, ts_ms, vc")
     held, want = {}, Counter()
@@ -65,7 +66,7 @@ def test_running_top3_brute_force(spark, odd):
         h = sorted(held.get(sid, []) + [vc], reverse=True)[:3]
         held[sid] = h
         want[(sid, ts, rec, tuple(h))] += 1
-    assert Counter(spark_rows(sensors.sensor_running_top3(spark, odd))) == want
+    assert Counter(spark_rows(sensors.sensor_running_top3(spark, odd, rows_per_group=rows_per_group))) == want
 
 
 def test_custom_sink_round_trip(spark, sf001, tmp_path):

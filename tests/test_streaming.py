@@ -233,7 +233,7 @@ def test_upsert_survives_failures(spark, tmp_path, monkeypatch):
         with pytest.raises(Exception):
             run_word_count_upsert(spark, feed, cp, upserter)
     run_word_count_upsert(spark, feed, cp, upserter)
-    got = dict(spark_rows(read_jdbc(spark, url, "wc", properties=props)))
+    got = dict(spark_rows(read_jdbc(spark, url, "wc", properties=props).select("word", "count")))
     assert got == dict(want)
     assert state["merges"] >= 4
 
