@@ -124,3 +124,35 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+class session_setting:
+    """Set a session configuration value for the duration of a ``with`` block, then restore it."""
+
+    def __init__(self, spark: SparkSession, key: str, value: str):
+        self.spark = spark
+        self.key = key
+        self.value = value
+        self.previous = None
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get(self.key, None)
+        self.spark.conf.set(self.key, self.value)
+        return self
+
+    def __exit__(self, *exc):
+        if self.previous is None:
+            self.spark.conf.unset(self.key)
+        else:
+            self.spark.conf.set(self.key, self.previous)
+        return False
+
+
+def state_partitions(spark: SparkSession) -> str:
+    """Shuffle partitions for a new stateful streaming query: one per core of the cluster.
+
+    A stateful query keeps this number for the life of its checkpoint, and
+    each partition is a state store committed every micro-batch, so it
+    follows the cluster's parallelism rather than a batch-oriented default.
+    """
+    return str(max(1, spark.sparkContext.defaultParallelism))

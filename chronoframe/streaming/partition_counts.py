@@ -35,16 +35,17 @@ def partition_counts(messages: DataFrame) -> DataFrame:
 
 def run_partition_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> None:
     """Count all messages not yet seen by the checkpoint into the Parquet folder ``out_dir``."""
-    from chronoframe.session import ship_package
+    from chronoframe.session import session_setting, ship_package, state_partitions
 
     ship_package(spark)
-    query = (
-        partition_counts(stream_table(spark, source_dir, "topic_messages", 1))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions(spark)):
+        query = (
+            partition_counts(stream_table(spark, source_dir, "topic_messages", 1))
+            .writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", out_dir)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
