@@ -50,10 +50,18 @@ def write_bucketed_text(
 
 
 def read_bucketed_text(spark, path: str) -> DataFrame:
-    """Read folders written by :func:`write_bucketed_text` back as ``(bucket, line)``."""
-    return spark.read.schema("value STRING, bucket STRING").text(path).select(
-        "bucket", F.col("value").alias("line")
-    )
+    """Read folders written by :func:`write_bucketed_text` back as ``(bucket, line)``.
+
+    Bucket values are kept as text (no type inference on folder names); an
+    archive without any folder reads as no rows.
+    """
+    from chronoframe.session import session_setting
+
+    with session_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        lines = spark.read.text(path)
+    if "bucket" not in lines.columns:
+        lines = lines.withColumn("bucket", F.lit(None).cast("string"))
+    return lines.select(F.col("bucket").cast("string").alias("bucket"), F.col("value").alias("line"))
 
 
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:

@@ -40,6 +40,9 @@ class FeedUnits(InputPartition):
 def _read(units: list[tuple[str, int]], schema):
     import pyarrow.parquet as pq
 
+    if not units:
+        return
+
     names = [f.name for f in schema.fields]
     for path, group in units:
         table = pq.ParquetFile(path).read_row_group(group, columns=names)
@@ -55,7 +58,7 @@ class _BatchReader(DataSourceReader):
         return [FeedUnits([u]) for u in _units(self.path)]
 
     def read(self, partition):
-        yield from _read(partition.units, self.schema)
+        yield from _read(partition.units if partition is not None else [], self.schema)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -75,7 +78,7 @@ class _StreamReader(DataSourceStreamReader):
         return [FeedUnits([u]) for u in units]
 
     def read(self, partition):
-        yield from _read(partition.units, self.schema)
+        yield from _read(partition.units if partition is not None else [], self.schema)
 
     def commit(self, end):
         return None
