@@ -255,3 +255,21 @@ def test_readings_stream_to_db(spark, sf001, tmp_path):
     got = Counter(spark_rows(read_jdbc(spark, url, "readings", properties=props)))
     want = Counter((r[0], r[1], r[2]) for r in spark_rows(spark.read.parquet(folder).select("sensor_id", "ts_ms", "vc")))
     assert got == want and got
+
+
+def test_count_window_streams_agree_with_batch(spark, sf001, tmp_path):
+    from chronoframe.plans import sensors
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.count_windows import count_slide_stream, count_tumble_stream
+
+    folder = _feed_in_arrival_order(spark, sf001, "sensor_readings", tmp_path)
+    for name, build, batch in [
+        ("tumble_n", count_tumble_stream, sensors.sensor_count_tumble),
+        ("slide_n", count_slide_stream, sensors.sensor_count_slide),
+    ]:
+        q = (build(stream_table(spark, folder, "sensor_readings", 1)).writeStream.format("memory")
+             .queryName(name).outputMode("append").start())
+        q.processAllAvailable()
+        q.stop()
+        got = Counter(spark_rows(spark.table(name)))
+        assert got == Counter(spark_rows(batch(spark, sf001))) and got
