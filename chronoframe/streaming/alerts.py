@@ -85,3 +85,47 @@ def blacklist_stream(
     return keyed.groupBy("user_id", "ad_id", "local_day").applyInPandasWithState(
         step, BLACKLIST_SCHEMA, "clicks long", "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+TTL_SCHEMA = "sensor_id string, ts_ms bigint, received_at timestamp, vc int, remembered int"
+
+
+def ttl_last_value_stream(readings: DataFrame, ttl_seconds: int = 5, store_above: int = 10) -> DataFrame:
+    """Report each sensor's remembered level, then remember this one if above ``store_above``.
+
+    The state is ``(value, last access)`` on the arrival clock; a read or a
+    write renews it, and it expires ``ttl_seconds`` after the last access
+    (Spark's own state TTL renews on writes only, so expiry is checked here).
+    """
+    ttl_us = ttl_seconds * 1_000_000
+
+    def step(key, batches: Iterator, state) -> Iterator:
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(
+            ["received_at", "ts_ms", "vc"], kind="mergesort", na_position="first"
+        )
+        value, last = state.get if state.exists else (None, None)
+        reported = []
+        for received, vc in zip(rows["received_at"], rows["vc"]):
+            now = int(pd.Timestamp(received).value // 1000)
+            if value is not None and now < last + ttl_us:
+                reported.append(value)
+                last = now
+            else:
+                reported.append(None)
+                value, last = None, None
+            if pd.notna(vc) and int(vc) > store_above:
+                value, last = int(vc), now
+        if value is None:
+            state.remove()
+        else:
+            state.update((value, last))
+        out = rows[["sensor_id", "ts_ms", "received_at", "vc"]].copy()
+        out["remembered"] = pd.array(reported, dtype="Int32")
+        out["vc"] = out["vc"].astype("Int32")
+        yield out
+
+    return readings.groupBy("sensor_id").applyInPandasWithState(
+        step, TTL_SCHEMA, "value int, last_access long", "append", GroupStateTimeout.NoTimeout
+    )

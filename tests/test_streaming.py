@@ -273,3 +273,17 @@ def test_count_window_streams_agree_with_batch(spark, sf001, tmp_path):
         q.stop()
         got = Counter(spark_rows(spark.table(name)))
         assert got == Counter(spark_rows(batch(spark, sf001))) and got
+
+
+def test_ttl_stream_agrees_with_batch(spark, sf001, tmp_path):
+    from chronoframe.plans import sensors
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.alerts import ttl_last_value_stream
+
+    folder = _feed_in_arrival_order(spark, sf001, "sensor_readings", tmp_path)
+    q = (ttl_last_value_stream(stream_table(spark, folder, "sensor_readings", 1)).writeStream.format("memory")
+         .queryName("ttl_s").outputMode("append").start())
+    q.processAllAvailable()
+    q.stop()
+    got = Counter(spark_rows(spark.table("ttl_s")))
+    assert got == Counter(spark_rows(sensors.sensor_ttl_last_value(spark, sf001))) and got
