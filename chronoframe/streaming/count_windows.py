@@ -74,3 +74,36 @@ def count_slide_stream(readings: DataFrame, n: int = 5, slide: int = 2) -> DataF
     return readings.groupBy("sensor_id").applyInPandasWithState(
         step, SLIDE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+
+
+CHANGELOG_SCHEMA = "sensor_id string, reading_no bigint, op string, vc_sum bigint"
+
+
+def sum_changelog_stream(readings: DataFrame) -> DataFrame:
+    """Per-sensor running level sum as changelog rows: ``+I`` first, then ``-U`` old and ``+U`` new.
+
+    The state is the reading count and the sum so far; applying the rows in
+    order leaves each sensor's total.
+    """
+
+    def step(key, batches: Iterator, state) -> Iterator:
+        import pandas as pd
+
+        rows = _ordered(batches)
+        seen, total = state.get if state.exists else (0, 0)
+        out = []
+        for vc in rows["vc"].astype("int64"):
+            seen += 1
+            if seen == 1:
+                out.append((key[0], seen, "+I", int(vc)))
+            else:
+                out.append((key[0], seen, "-U", total))
+                out.append((key[0], seen, "+U", total + int(vc)))
+            total += int(vc)
+        state.update((seen, total))
+        if out:
+            yield pd.DataFrame(out, columns=["sensor_id", "reading_no", "op", "vc_sum"])
+
+    return readings.groupBy("sensor_id").applyInPandasWithState(
+        step, CHANGELOG_SCHEMA, "seen long, total long", "append", GroupStateTimeout.NoTimeout
+    )

@@ -260,12 +260,13 @@ def test_readings_stream_to_db(spark, sf001, tmp_path):
 def test_count_window_streams_agree_with_batch(spark, sf001, tmp_path):
     from chronoframe.plans import sensors
     from chronoframe.sources.tables import stream_table
-    from chronoframe.streaming.count_windows import count_slide_stream, count_tumble_stream
+    from chronoframe.streaming.count_windows import count_slide_stream, count_tumble_stream, sum_changelog_stream
 
     folder = _feed_in_arrival_order(spark, sf001, "sensor_readings", tmp_path)
     for name, build, batch in [
         ("tumble_n", count_tumble_stream, sensors.sensor_count_tumble),
         ("slide_n", count_slide_stream, sensors.sensor_count_slide),
+        ("changelog_n", sum_changelog_stream, sensors.sensor_sum_changelog),
     ]:
         q = (build(stream_table(spark, folder, "sensor_readings", 1)).writeStream.format("memory")
              .queryName(name).outputMode("append").start())
