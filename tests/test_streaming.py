@@ -288,3 +288,25 @@ def test_ttl_stream_agrees_with_batch(spark, sf001, tmp_path):
     q.stop()
     got = Counter(spark_rows(spark.table("ttl_s")))
     assert got == Counter(spark_rows(sensors.sensor_ttl_last_value(spark, sf001))) and got
+
+
+def test_two_streams_feed_one_table(spark, sf001, tmp_path):
+    import uuid
+
+    from chronoframe.plans import catalog
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.tables import insert_stream
+
+    db = catalog.ensure_database(spark)
+    table = f"{db}.stream_actions_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (user_id BIGINT, item_id BIGINT, behavior STRING, ts_s BIGINT) USING parquet")
+    folder = str(tmp_path / "log")
+    spark.read.parquet(f"{sf001}/user_behavior.parquet").write.parquet(folder)
+    log = stream_table(spark, folder, "user_behavior")
+    cols = ["user_id", "item_id", "behavior", "ts_s"]
+    for kind in ("pv", "buy"):
+        q = insert_stream(log.where(F.col("behavior") == kind).select(*cols), table, str(tmp_path / f"cp_{kind}"))
+        q.awaitTermination()
+    got = Counter(spark_rows(spark.table(table)))
+    want = Counter(spark_rows(catalog.behavior_insert_into(spark, sf001)))
+    assert got == want and got
