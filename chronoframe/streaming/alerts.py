@@ -129,3 +129,46 @@ def ttl_last_value_stream(readings: DataFrame, ttl_seconds: int = 5, store_above
     return readings.groupBy("sensor_id").applyInPandasWithState(
         step, TTL_SCHEMA, "value int, last_access long", "append", GroupStateTimeout.NoTimeout
     )
+
+
+TIMER_SCHEMA = "sensor_id string, fire_at timestamp"
+
+
+def keyed_timers_stream(readings: DataFrame, after_ms: int = 5000, delay: str = "0 seconds") -> DataFrame:
+    """Register a timer ``after_ms`` after each reading; fire each distinct (sensor, time) once.
+
+    Pending fire times are the state of a sensor (a set, so registering a
+    time twice has no effect); the state's event-time timeout is the
+    earliest pending time, and when the watermark passes it every due timer
+    fires and the timeout moves to the next one.
+    """
+    timed = readings.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+
+    def step(key, batches: Iterator, state) -> Iterator:
+        import datetime as dt
+
+        import pandas as pd
+
+        pending = set(state.get[0]) if state.exists else set()
+        if not state.hasTimedOut:
+            for rows in batches:
+                pending.update(int(t) + after_ms for t in rows["ts_ms"])
+        watermark = state.getCurrentWatermarkMs()
+        due = sorted(t for t in pending if t <= watermark)
+        rest = sorted(t for t in pending if t > watermark)
+        if rest:
+            state.update((rest,))
+            state.setTimeoutTimestamp(rest[0])
+        elif state.exists:
+            state.remove()
+        if due:
+            yield pd.DataFrame(
+                {
+                    "sensor_id": [key[0]] * len(due),
+                    "fire_at": [dt.datetime.fromtimestamp(t / 1000, dt.timezone.utc).replace(tzinfo=None) for t in due],
+                }
+            )
+
+    return timed.groupBy("sensor_id").applyInPandasWithState(
+        step, TIMER_SCHEMA, "pending array<long>", "append", GroupStateTimeout.EventTimeTimeout
+    )

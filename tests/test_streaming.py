@@ -310,3 +310,24 @@ def test_two_streams_feed_one_table(spark, sf001, tmp_path):
     got = Counter(spark_rows(spark.table(table)))
     want = Counter(spark_rows(catalog.behavior_insert_into(spark, sf001)))
     assert got == want and got
+
+
+def test_keyed_timers_stream_agrees_with_batch(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from chronoframe.plans import sensors
+    from chronoframe.sources.tables import schema_of, stream_table
+    from chronoframe.streaming.alerts import keyed_timers_stream
+
+    folder = _in_time_order(spark, sf001, "sensor_readings", F.col("ts_ms").cast("double"), tmp_path)
+    # a made-up far-future reading of another sensor moves the watermark past every real timer
+    far = spark.createDataFrame(
+        [("sentinel", 4102444800000, 1, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))], schema_of("sensor_readings")
+    )
+    far.write.mode("append").parquet(folder)
+    q = (keyed_timers_stream(stream_table(spark, folder, "sensor_readings", 1), delay="1 day")
+         .writeStream.format("memory").queryName("timers_s").outputMode("append").start())
+    q.processAllAvailable()
+    q.stop()
+    got = Counter(spark_rows(spark.table("timers_s").where("sensor_id <> 'sentinel'")))
+    assert got == Counter(spark_rows(sensors.sensor_keyed_timers(spark, sf001))) and got
