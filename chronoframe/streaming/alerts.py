@@ -172,3 +172,37 @@ def keyed_timers_stream(readings: DataFrame, after_ms: int = 5000, delay: str =
     return timed.groupBy("sensor_id").applyInPandasWithState(
         step, TIMER_SCHEMA, "pending array<long>", "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+MATCH_SCHEMA = "start_ts_ms bigint, length int, times array<bigint>"
+
+
+def repeat_match_stream(readings: DataFrame, sensor: str, lo: int = 2, hi: int = 3) -> DataFrame:
+    """Runs of ``lo`` to ``hi`` successive readings of ``sensor`` (others skipped); matches overlap.
+
+    The state keeps the last ``hi - 1`` qualifying times, so each new
+    reading completes one run of every length ending at it.  The stream must
+    deliver the sensor's readings in (event time, arrival) order.
+    """
+
+    def step(key, batches: Iterator, state) -> Iterator:
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_ms", "received_at"], kind="mergesort")
+        held = list(state.get[0]) if state.exists else []
+        out = []
+        for t in rows["ts_ms"].astype("int64"):
+            held = (held + [int(t)])[-hi:]
+            for length in range(lo, hi + 1):
+                if len(held) >= length:
+                    run = held[-length:]
+                    out.append((run[0], length, run))
+        state.update((held[-(hi - 1):],))
+        if out:
+            yield pd.DataFrame(out, columns=["start_ts_ms", "length", "times"])
+
+    return (
+        readings.where(F.col("sensor_id") == sensor)
+        .groupBy("sensor_id")
+        .applyInPandasWithState(step, MATCH_SCHEMA, "held array<long>", "append", GroupStateTimeout.NoTimeout)
+    )

@@ -66,3 +66,26 @@ def interval_join_stream(
         F.col(f"l.{lts}") + F.make_dt_interval(secs=F.lit(upper_seconds)),
     )
     return lw.join(rw, cond, "inner")
+
+
+def cumulate_stream(
+    df: DataFrame, ts: str, step_seconds: int, max_size: str, max_size_seconds: int, aggs: dict[str, Column],
+    delay: str = "0 seconds",
+) -> DataFrame:
+    """Cumulating windows on a stream: each row counts in every later step end of its period.
+
+    Rows are copied to the step ends after their own step (up to
+    ``max_size / step`` copies) and grouped by the watermarked period window
+    and the end, so a period's rows are emitted once the watermark passes
+    the end of the period.
+    """
+    steps = max_size_seconds // step_seconds
+    secs = F.unix_seconds(F.col(ts))
+    first_end = F.floor(F.pmod(secs, F.lit(max_size_seconds)) / F.lit(step_seconds)) + F.lit(1)
+    exploded = df.withWatermark(ts, delay).withColumn("_k", F.explode(F.sequence(first_end, F.lit(steps))))
+    grouped = exploded.groupBy(F.window(ts, max_size).alias("w"), "_k").agg(*[c.alias(n) for n, c in aggs.items()])
+    return grouped.select(
+        F.col("w.start").alias("window_start"),
+        (F.col("w.start") + F.make_dt_interval(secs=F.col("_k") * F.lit(step_seconds))).alias("window_end"),
+        *aggs,
+    )

@@ -331,3 +331,29 @@ def test_keyed_timers_stream_agrees_with_batch(spark, sf001, tmp_path):
     q.stop()
     got = Counter(spark_rows(spark.table("timers_s").where("sensor_id <> 'sentinel'")))
     assert got == Counter(spark_rows(sensors.sensor_keyed_timers(spark, sf001))) and got
+
+
+def test_repeat_and_cumulate_streams_agree_with_batch(spark, sf001, tmp_path):
+    from chronoframe.plans import bids, sensor_routes
+    from chronoframe.sources.tables import stream_table
+    from chronoframe.streaming.alerts import repeat_match_stream
+    from chronoframe.streaming.windows import cumulate_stream
+
+    folder = _in_time_order(spark, sf001, "sensor_readings", F.col("ts_ms").cast("double"), tmp_path)
+    q = (repeat_match_stream(stream_table(spark, folder, "sensor_readings", 1), sensor_routes.HOT_SENSOR)
+         .writeStream.format("memory").queryName("repeat_s").outputMode("append").start())
+    q.processAllAvailable()
+    q.stop()
+    got = Counter(spark_rows(spark.table("repeat_s")))
+    assert got == Counter(spark_rows(sensor_routes.sensor_repeat_match(spark, sf001))) and got
+
+    bid_folder = _in_time_order(spark, sf001, "bids", F.unix_seconds("bid_time").cast("double"), tmp_path)
+    totals = {"total_price": F.sum("price").cast("decimal(20,2)"), "bids": F.count(F.lit(1))}
+    q = (cumulate_stream(stream_table(spark, bid_folder, "bids", 1), "bid_time", 120, "1 day", 86400, totals, delay="1 day")
+         .writeStream.format("memory").queryName("cumulate_s").outputMode("append").start())
+    q.processAllAvailable()
+    q.stop()
+    last = spark.table("cumulate_s").agg(F.max("window_start")).collect()[0][0]
+    got = Counter(spark_rows(spark.table("cumulate_s")))
+    want = Counter(spark_rows(bids.bid_cumulative_totals(spark, sf001).where(F.col("window_start") <= F.lit(last))))
+    assert got == want and got
