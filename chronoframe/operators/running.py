@@ -114,3 +114,23 @@ def keyed_previous(
     marker = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], value.alias("v"))
     out = keyed_running(df, key, order, bucket, {"_prev": ("max", marker)}, exclusive=True)
     return out.withColumn(name, F.col("_prev.v")).drop("_prev")
+
+
+def adaptive_time_bucket(
+    df: DataFrame, key: Sequence[str], ts: str, rows_per_bucket: int = 200_000, min_seconds: int = 1
+) -> Column:
+    """An arrival-time bucket sized so the busiest key has about ``rows_per_bucket`` rows per bucket.
+
+    One aggregate finds the busiest key's row count and the time span; the
+    width spreads that key's rows evenly over the span (at least
+    ``min_seconds``).  Small inputs get one bucket per key; large ones get
+    finer buckets, so a key holding a large share of the rows is split.
+    """
+    micros = F.unix_micros(F.col(ts))
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")
+    ) if key else df.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
+    stats = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()[0]
+    span = 0 if stats.lo is None else stats.hi - stats.lo + 1
+    width = max(min_seconds * 1_000_000, span * rows_per_bucket // max(1, stats.n or 0))
+    return F.floor(micros / F.lit(width))

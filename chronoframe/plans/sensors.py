@@ -3,8 +3,9 @@
 Event time is ``ts_ms`` (epoch milliseconds); ``received_at`` is the arrival
 time.  Per-sensor "so far" results follow the reading order
 ``(received_at, ts_ms, vc)``; they are computed with the two-level prefix of
-:mod:`chronoframe.operators.running`, bucketed by arrival minute, so a sensor
-sending a large share of all readings is still spread over many tasks.
+:mod:`chronoframe.operators.running`, bucketed by arrival time with a width
+sized from the busiest sensor, so a sensor sending a large share of all
+readings is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival, tag_lateness
 from chronoframe.operators.ranking import top_n
 from chronoframe.operators.running import (
-    arrival_bucket,
+    adaptive_time_bucket,
     keyed_previous,
     keyed_running,
     keyed_sequence_number,
@@ -43,12 +44,9 @@ def reading_order() -> list[Column]:
     return [F.col("received_at"), F.col("ts_ms"), F.col("vc")]
 
 
-def _bucket() -> Column:
-    return arrival_bucket(F.col("received_at"), 60)
-
-
 def _running(df: DataFrame, aggs: dict[str, tuple[str, Column]], key=("sensor_id",), exclusive=False) -> DataFrame:
-    return keyed_running(df, list(key), reading_order(), _bucket(), aggs, exclusive=exclusive)
+    bucket = adaptive_time_bucket(df, list(key), "received_at")
+    return keyed_running(df, list(key), reading_order(), bucket, aggs, exclusive=exclusive)
 
 
 SQL_ORDER = "ORDER BY received_at, ts_ms, vc NULLS FIRST"
@@ -275,7 +273,9 @@ def sensor_running_top3(
 
 def sensor_count_tumble(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """One result per ``n`` consecutive readings of a sensor; an incomplete tail never fires."""
-    numbered = keyed_sequence_number(_levels(spark, base), ["sensor_id"], reading_order(), _bucket(), "m")
+    levels = _levels(spark, base)
+    bucket = adaptive_time_bucket(levels, ["sensor_id"], "received_at")
+    numbered = keyed_sequence_number(levels, ["sensor_id"], reading_order(), bucket, "m")
     return (
         numbered.groupBy("sensor_id", (F.floor((F.col("m") - 1) / F.lit(n)) + 1).cast("bigint").alias("window_no"))
         .agg(
@@ -357,7 +357,8 @@ def sensor_jump_alerts(spark: SparkSession, base: str, threshold: int = 10) -> D
     A sensor's first reading is compared with 0.
     """
     levels = _levels(spark, base)
-    prev = keyed_previous(levels, ["sensor_id"], reading_order(), _bucket(), F.col("vc"), "previous_vc")
+    bucket = adaptive_time_bucket(levels, ["sensor_id"], "received_at")
+    prev = keyed_previous(levels, ["sensor_id"], reading_order(), bucket, F.col("vc"), "previous_vc")
     prev = prev.withColumn("previous_vc", F.coalesce(F.col("previous_vc"), F.lit(0)))
     return prev.where(F.abs(F.col("vc") - F.col("previous_vc")) > threshold).select(
         "sensor_id", "ts_ms", "vc", "previous_vc"
@@ -385,7 +386,8 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     """
     readings = _readings(spark, base)
     with_prev = keyed_previous(
-        readings, ["sensor_id"], reading_order(), _bucket(), F.col("received_at"), "_prev_at"
+        readings, ["sensor_id"], reading_order(), adaptive_time_bucket(readings, ["sensor_id"], "received_at"),
+        F.col("received_at"), "_prev_at",
     )
     gap = F.col("_prev_at").isNull() | (
         F.col("received_at") >= F.col("_prev_at") + F.make_dt_interval(secs=F.lit(ttl_seconds))

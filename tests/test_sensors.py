@@ -76,3 +76,21 @@ def test_prior_max_bucket_width_does_not_matter(spark, sf001):
     fine = prior_max(readings, "received_at", {"m": F.col("ts_ms")}, bucket_seconds=60)
     adaptive = prior_max(readings, "received_at", {"m": F.col("ts_ms")})
     assert Counter(spark_rows(fine)) == Counter(spark_rows(adaptive))
+
+
+def test_running_values_do_not_depend_on_bucket_width(spark, sf001):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from conftest import spark_rows
+    from chronoframe.operators.running import adaptive_time_bucket, arrival_bucket, keyed_running
+    from chronoframe.sources.tables import read_table
+
+    levels = read_table(spark, sf001, "sensor_readings").where("vc IS NOT NULL")
+    aggs = {"s": ("sum", F.col("vc").cast("bigint")), "first": ("min", F.struct("received_at", "ts_ms"))}
+    fine = keyed_running(levels, ["sensor_id"], s.reading_order(), arrival_bucket(F.col("received_at"), 60), aggs)
+    adaptive = keyed_running(
+        levels, ["sensor_id"], s.reading_order(), adaptive_time_bucket(levels, ["sensor_id"], "received_at"), aggs
+    )
+    assert Counter(spark_rows(fine)) == Counter(spark_rows(adaptive))
