@@ -44,8 +44,11 @@ def reading_order() -> list[Column]:
     return [F.col("received_at"), F.col("ts_ms"), F.col("vc")]
 
 
-def _running(df: DataFrame, aggs: dict[str, tuple[str, Column]], key=("sensor_id",), exclusive=False) -> DataFrame:
-    bucket = adaptive_time_bucket(df, list(key), "received_at")
+def _running(
+    df: DataFrame, aggs: dict[str, tuple[str, Column]], key=("sensor_id",), exclusive=False, bucket: Column | None = None
+) -> DataFrame:
+    if bucket is None:
+        bucket = adaptive_time_bucket(df, list(key), "received_at")
     return keyed_running(df, list(key), reading_order(), bucket, aggs, exclusive=exclusive)
 
 
@@ -385,10 +388,8 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     positions, computed in one scan.
     """
     readings = _readings(spark, base)
-    with_prev = keyed_previous(
-        readings, ["sensor_id"], reading_order(), adaptive_time_bucket(readings, ["sensor_id"], "received_at"),
-        F.col("received_at"), "_prev_at",
-    )
+    bucket = adaptive_time_bucket(readings, ["sensor_id"], "received_at")
+    with_prev = keyed_previous(readings, ["sensor_id"], reading_order(), bucket, F.col("received_at"), "_prev_at")
     gap = F.col("_prev_at").isNull() | (
         F.col("received_at") >= F.col("_prev_at") + F.make_dt_interval(secs=F.lit(ttl_seconds))
     )
@@ -397,7 +398,9 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     staged = with_prev.withColumn("_pos", position).withColumn("_brk", F.when(gap, F.col("_pos")))
     stored = F.when(F.col("vc") > store_above, F.struct(F.col("_pos").alias("p"), F.col("vc").alias("v")))
     # the last store strictly before each reading, in one scan; the break at the reading itself is added below
-    out = _running(staged, {"_last": ("max", stored), "_prev_brk": ("max", F.col("_brk"))}, exclusive=True)
+    out = _running(
+        staged, {"_last": ("max", stored), "_prev_brk": ("max", F.col("_brk"))}, exclusive=True, bucket=bucket
+    )
     last_break = F.greatest(F.col("_prev_brk"), F.col("_brk"))
     remembered = F.when(F.col("_last.p") >= last_break, F.col("_last.v"))
     return out.select("sensor_id", "ts_ms", "received_at", "vc", remembered.alias("remembered"))
