@@ -8,10 +8,11 @@ buckets at its start and at its middle.  A bucket's name is a hash of its
 string, so all tasks name buckets alike without a global sort.
 
 Comparing a bucket name for every byte would take many times the corpus.  So
-every ``length``-byte string is filed under the smallest bucket name of the
-short strings inside it.  Neighbouring strings share that anchor and travel as
-one run.  Equal passages have equal runs, except at their edges; only runs
-whose anchor occurs in different surroundings are compared string by string.
+neighbouring strings travel together, as a piece that is filed under a bucket
+name of something that all its strings hold.  A piece without company there is
+unique.  Pieces that agree as a whole are settled at once.  What is left, at
+the edges of repeated passages, is cut into smaller pieces, down to single
+strings.
 """
 
 from __future__ import annotations
@@ -30,16 +31,17 @@ from chronoframe.session import ship_package
 LETTERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, np.uint64)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
-SETTLED, ALONE, SPEAKER = 0, 1, 2
+#: Most strings in a piece after the first round.
+WIDTHS = (16, 1)
 
 
-def bucket_names(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the buckets of all strings of ``anchor`` and of ``length`` bytes, by start."""
+def bucket_names(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
+    """Names of the buckets of all strings of ``length`` bytes, half and a quarter of it, by start."""
     steps = [length]
     while steps[-1] > 1:
         steps.append(steps[-1] // 2 if steps[-1] % 2 == 0 else steps[-1] - 1)
     letters = LETTERS[data]
-    names, size, short = letters, 1, letters
+    names, size, found = letters, 1, {}
     for longer in reversed(steps[:-1]):
         later = names if longer == 2 * size else letters
         count = len(data) - longer + 1
@@ -48,115 +50,125 @@ def bucket_names(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray
         names *= ODD
         names ^= names >> np.uint64(29)
         size = longer
-        if size == anchor:
-            short = names
-    return short, names
+        found[size] = names
+    return {n: found[n] for n in (length // 4, length // 2, length)}
 
 
-def anchored_runs(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring strings with one anchor: anchor bucket, surroundings, first start, number; and all names."""
-    if len(data) < length:
-        none = np.array([], np.uint64)
-        return none, none, none.astype(np.int64), none.astype(np.int64), none
-    short, names = bucket_names(data, length, anchor)
-    # Smallest name first, then the leftmost place; texts are shorter than 4 GB.
+def anchors(names: dict[int, np.ndarray], length: int) -> np.ndarray:
+    """For every string of ``length`` bytes, the place of the smallest short bucket name inside it, the first if equal."""
+    short, count = names[length // 4], len(names[length])
+    # Texts are shorter than 4 GB, so a place fits beside half a name.
     least = (short >> np.uint64(32) << np.uint64(32)) | np.arange(len(short), dtype=np.uint64)
-    width, size = length - anchor + 1, 1
+    width, size = length - length // 4 + 1, 1
     while 2 * size <= width:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    least = np.minimum(least[: len(names)], least[width - size : width - size + len(names)])
-    place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    number = np.diff(np.append(first, len(names)))
-    around = (names[first] * ODD ^ names[first + number - 1]) * ODD + number.astype(np.uint64)
-    return short[place[first]], around, first, number, names
-
+    least = np.minimum(least[:count], least[width - size : width - size + count])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values).view(np.int64), pa.int64())
 
+def cut_pieces(data: np.ndarray, length: int, width: int | None, wanted: np.ndarray | None) -> list[np.ndarray]:
+    """Pieces of a text's strings: bucket, surroundings, first start and number of strings.
 
-def _runs(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """A row for every run of every text: ``anchor``, ``around``, ``key``, ``first`` and ``number``."""
+    Without ``width``, a piece is a run of strings with one anchor, filed under
+    the anchor's bucket.  With it, only strings that start at ``wanted`` count.
+    They are cut where their distance to the anchor passes a multiple of
+    ``width``, and filed under the bytes that all strings between two such
+    cuts have in common.
+    """
+    if len(data) < length:
+        return [np.array([], np.uint64), np.array([], np.uint64), np.array([], np.int64), np.array([], np.int64)]
+    names = bucket_names(data, length)
+    place = anchors(names, length)
+    starts = np.arange(len(place)) if wanted is None else wanted
+    place = place[starts]
+    part = (place - starts) // width if width else np.zeros(len(starts), np.int64)
+    new = (np.diff(place) != 0) | (np.diff(part) != 0) | (np.diff(starts) != 1)
+    first = np.flatnonzero(np.concatenate([[True], new]))
+    number = np.diff(np.append(first, len(starts)))
+    place, part, first = place[first], part[first], starts[first]
+    whole = names[length]
+    around = (whole[first] * ODD ^ whole[first + number - 1]) * ODD + number.astype(np.uint64)
+    if not width:
+        return [names[length // 4][place], around, first, number]
+    half, near = names[length // 2], part * width
+    far = np.minimum(near + width - 1, length - length // 4)
+    common = (half[place - near] * ODD ^ half[place - far + length // 2]) * ODD + part.astype(np.uint64)
+    return [common, around, first, number]
+
+
+def _pieces(texts: DataFrame, length: int, width: int | None = None) -> DataFrame:
+    """``bucket``, ``around``, ``key``, ``first`` and ``number`` of all pieces, or of those in ``runs`` cut to ``width``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = [anchored_runs(np.frombuffer(t.as_buffer(), np.uint8), length, anchor)[:4] for t in part.column(1)]
-                keys = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
+                found = []
+                for i, text in enumerate(part.column("_bytes")):
+                    wanted = None
+                    if width:
+                        runs = part.column("runs")[i].values
+                        first, number = runs.field("first").to_numpy(), runs.field("number").to_numpy()
+                        wanted = np.unique(np.repeat(first - np.cumsum(number) + number, number) + np.arange(number.sum()))
+                    found.append(cut_pieces(np.frombuffer(text.as_buffer(), np.uint8), length, width, wanted))
+                keys = np.repeat(part.column("_key").to_numpy(), [len(f[0]) for f in found])
                 columns = [np.concatenate([f[k] for f in found]) for k in range(4)]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(_long, columns[:2]), _long(keys), *[pa.array(c, pa.int32()) for c in columns[2:]]],
-                    ["anchor", "around", "key", "first", "number"],
+                    [*[pa.array(c.view(np.int64)) for c in columns[:2]], pa.array(keys), *[pa.array(c, pa.int32()) for c in columns[2:]]],
+                    ["bucket", "around", "key", "first", "number"],
                 )
 
-    return texts.select("key", "bytes").mapInArrow(run, "anchor long, around long, key long, first int, number int")
+    return texts.mapInArrow(run, "bucket long, around long, key long, first int, number int")
 
 
-def _strings(runs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """A row for every string of the listed runs: ``anchor``, ``name``, ``key``, ``first`` and ``alone``."""
+def _judged(pieces: DataFrame) -> DataFrame:
+    """Pieces with company in their bucket: ``settled`` if an equal one exists, ``open`` if others must see its parts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text, wanted in zip(*[batch.column(c) for c in ("key", "bytes", "runs")], strict=True):
-                buckets, _, first, number, names = anchored_runs(np.frombuffer(text.as_buffer(), np.uint8), length, anchor)
-                state = {r["first"]: r["state"] for r in wanted.as_py() if r["state"] != SETTLED}
-                chosen = np.isin(first, list(state))
-                counts = number[chosen]
-                starts = np.repeat(first[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                alone = np.repeat(np.array([state[int(f)] == ALONE for f in first[chosen]], bool), counts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        _long(np.repeat(buckets[chosen], counts)),
-                        _long(names[starts]),
-                        pa.array(np.full(len(starts), key.as_py()), pa.int64()),
-                        pa.array(starts, pa.int32()),
-                        pa.array(alone, pa.bool_()),
-                    ],
-                    ["anchor", "name", "key", "first", "alone"],
-                )
+    Of equal pieces, one speaks for all.
+    """
+    company = pieces.groupBy("bucket").count().where("count > 1")
+    shared = stored(pieces.join(company, "bucket"), "shared-pieces")
+    equal = shared.groupBy("bucket", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("speaker"))
+    unlike = (F.col("n") < F.col("count")) & (F.struct("key", "first") == F.col("speaker"))
+    judged = shared.join(equal, ["bucket", "around"]).select("key", "first", "number", (F.col("n") > 1).alias("settled"), unlike.alias("open"))
+    return stored(judged.where("settled or open"), "judged-pieces")
 
-    return runs.mapInArrow(run, "anchor long, name long, key long, first int, alone boolean")
 
+def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+    """``_key`` and ``runs`` (first start, number) of all strings that also start elsewhere."""
+
+    def by_text(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("first", "number")).alias("runs"))
+
+    judged = _judged(_pieces(texts, length))
+    settled = judged.where("settled")
+    for width in WIDTHS:
+        pieces = _pieces(texts.join(by_text(judged.where("open")), "_key"), length, width)
+        if width > 1:
+            judged = _judged(pieces)
+            settled = settled.unionByName(judged.where("settled"))
+    again = pieces.groupBy("bucket", "around").count().where("count > 1")
+    single = pieces.join(again, ["bucket", "around"])
+    return by_text(settled.select("key", "first", "number").unionByName(single.select("key", "first", "number")))
 
-def repeated_strings(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """``key`` and ``runs`` (first start, number) of all strings that also start elsewhere."""
-    runs = _runs(texts, length, anchor)
-    known = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-    shared = stored(
-        runs.join(known.where("n > 1"), "anchor").select(*runs.columns, (F.col("low") != F.col("high")).alias("mixed")), "runs"
-    )
-    # In mixed surroundings, runs that have an equal are settled; one of them speaks for all to the others.
-    mixed = shared.where("mixed")
-    equal = mixed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("speaker"))
-    speaks = F.struct("key", "first") == F.col("speaker")
-    state = F.when(F.col("n") == 1, ALONE).when(speaks, SPEAKER).otherwise(SETTLED)
-    judged = mixed.join(equal, ["anchor", "around"]).select("key", "first", "number", state.alias("state"))
-    judged = stored(judged, "mixed-runs")
-    open_runs = judged.where(F.col("state") != SETTLED).groupBy("key").agg(F.collect_set(F.struct("first", "number", "state")).alias("runs"))
-    strings = stored(_strings(texts.join(open_runs, "key").select("key", "bytes", "runs"), length, anchor), "strings")
-    again = strings.groupBy("anchor", "name").agg(F.count("*").alias("n")).where("n > 1")
-    single = strings.where("alone").join(again, ["anchor", "name"]).select("key", "first", F.lit(1).alias("number"))
-    settled = shared.where("not mixed").select("key", "first", "number")
-    settled = settled.unionByName(judged.where(F.col("state") != ALONE).select("key", "first", "number"))
-    return settled.unionByName(single).groupBy("key").agg(F.collect_set(F.struct("first", "number")).alias("runs"))
-
-
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, anchor: int = 50) -> DataFrame:
-    """Add ``kept`` (the remaining bytes) and ``removed`` (start and end of each removed stretch, in bytes).
 
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+    """Put ``kept`` (the remaining bytes) in place of the text, with the bounds of what went.
+
+    ``removed_from`` and ``removed_to`` list each removed stretch, in bytes.
     Every copy of a repeated passage goes, and so do passages that a document
     repeats itself.  Null counts as empty; texts under ``length`` bytes stay
     whole, and equal rows count as repeats of each other.  What is left may end
-    inside a character, so it is binary.
+    inside a character, so it is binary.  ``length`` is a multiple of 4.
     """
+    if length % 4:
+        raise ValueError("the length must be a multiple of 4")
     ship_package(docs.sparkSession)
-    key = F.xxhash64(*[F.col(c) for c in docs.columns])
-    texts = docs.withColumn("key", key).withColumn("bytes", F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    found = repeated_strings(texts.select("key", "bytes"), length, anchor)
-    joined = docs.withColumn("_key", key).join(found.withColumnRenamed("key", "_key"), "_key", "left")
+    whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    # The same columns go to every join with the texts, so that Spark can shuffle them once for several.
+    texts = docs.withColumns({"_key": F.xxhash64(*[F.col(c) for c in docs.columns]), "_bytes": whole}).drop(text)
+    joined = texts.join(repeated_strings(texts, length), "_key", "left")
 
     def cut(whole: pa.Array, runs: pa.Array) -> list[pa.Array]:
         kept, starts, ends = [], [], []
@@ -175,8 +187,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, ancho
         return [pa.array(kept, pa.binary()), list_array(starts, pa.int32()), list_array(ends, pa.int32())]
 
     new = {"kept": "binary", "removed_from": "array<int>", "removed_to": "array<int>"}
-    whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    return with_arrow_columns(joined, [whole, F.col("runs")], new, cut).drop("_key", "runs")
+    return with_arrow_columns(joined, [F.col("_bytes"), F.col("runs")], new, cut).drop("_key", "_bytes", "runs")
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
