@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 
 
 def with_arrow_columns(
-    df: DataFrame, given: list[Column], new: dict[str, str], compute: Callable[..., list[pa.Array]]
+    df: DataFrame, given: list[Column], new: dict[str, str], compute: Callable[..., list[pa.Array]], rows: int = 256
 ) -> DataFrame:
     """Add columns ``new`` (name to type) that ``compute`` makes from the Arrow arrays of ``given``.
 
-    Each batch runs once, however often the new columns are used later.  All
+    It gets ``rows`` rows at a time, which bounds what a task holds, and runs
+    once for them, however often the new columns are used later.  All
     other columns pass through; those with the names of new ones are replaced.
     """
     kept = [c for c in df.columns if c not in new]
@@ -25,8 +26,9 @@ def with_arrow_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = batch.columns
-            yield pa.RecordBatch.from_arrays([*columns[: len(kept)], *compute(*columns[len(kept) :])], names)
+            for at in range(0, len(batch), rows):
+                columns = batch.slice(at, rows).columns
+                yield pa.RecordBatch.from_arrays([*columns[: len(kept)], *compute(*columns[len(kept) :])], names)
 
     return source.mapInArrow(run, schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoframe.llm.arrow import lists, with_arrow_columns
-from chronoframe.llm.expressions import ascii_lower, words_between
+from chronoframe.llm.expressions import words_between
 from chronoframe.session import ship_package
 
 NOT_TERM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -26,7 +26,7 @@ BINS = 1 << 20
 
 def terms(text: Column) -> Column:
     """Hashes of the distinct lower-case words of a text."""
-    return F.array_distinct(F.transform(words_between(ascii_lower(F.coalesce(text, F.lit(""))), NOT_TERM), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(words_between(F.lower(text), NOT_TERM), lambda w: F.xxhash64(w)))
 
 
 def banded_lexicon(docs: DataFrame, text: str = "text", common: float = 0.2, rare: float = 0.0002, bins: int = BINS) -> bytes:
@@ -65,8 +65,7 @@ def with_lexicon_fingerprint(docs: DataFrame, lexicon: bytes, text: str = "text"
         for values in lists(found):
             banded = values[inside[values % len(inside)]]
             mine = np.sort(banded if len(banded) else values).view(np.uint64)
-            mixed = (mine ^ (mine >> np.uint64(29)))[None, :] * salt[:, None]
-            chosen = (mixed ^ (mixed >> np.uint64(32))) * salt[:, None] <= limit[:, None]
+            chosen = mine[None, :] * salt[:, None] <= limit[:, None]
             digits = [xxhash.xxh32_intdigest(mine[c].tobytes(), seed=k) or 1 if c.any() else 0 for k, c in enumerate(chosen)]
             out.append("".join(f"{d:08x}" for d in digits))
         return [pa.array(out, pa.string())]

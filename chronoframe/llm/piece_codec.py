@@ -96,6 +96,8 @@ class PieceCodec:
             if len(kept):
                 end = int(source[kept[-1] + 1]) if kept[-1] + 1 < len(raw) else end
                 keep[kept[-1] + 1 :] = False
+            else:
+                end = 0
             raw, source = raw[keep], source[keep]
         source = np.repeat(source, np.where(raw == 32, len(SPACE.encode()), 1))
         marked = raw.tobytes().replace(b" ", SPACE.encode())
