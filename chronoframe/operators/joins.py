@@ -90,7 +90,7 @@ def session_ids(
     bucket = F.floor(F.col(ts) / F.lit(bucket_width))
     prev = keyed_previous(df, [key], order, bucket, F.col(ts), "_prev_time")
     starts = (F.col("_prev_time").isNull() | (F.col(ts) - F.col("_prev_time") > gap)).cast("int")
-    numbered = keyed_running(prev.withColumn("_new", starts), [key], order, bucket, {"session_no": ("sum", F.col("_new"))})
+    numbered = keyed_running(prev.withColumn("_new", starts), [key], order, bucket, {"session_no": ("sum", F.col("_new"))}, peers=True)
     if not with_bounds:
         return numbered.drop("_prev_time", "_new")
     bounds = numbered.groupBy(key, "session_no").agg(

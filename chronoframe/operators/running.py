@@ -46,6 +46,7 @@ def keyed_running(
     bucket: Column,
     aggs: dict[str, tuple[str, Column]],
     exclusive: bool = False,
+    peers: bool = False,
 ) -> DataFrame:
     """Add running aggregates per ``key`` in ``order``.
 
@@ -53,6 +54,8 @@ def keyed_running(
     ``sum``, ``count``, ``max``, ``min``.  ``bucket`` must not decrease along
     ``order`` within a key.  With ``exclusive`` the current row is left out
     (aggregates over strictly earlier rows; null, or 0 for counts, when none).
+    With ``peers`` rows that are equal in ``order`` share one result, which
+    then doesn't depend on how they happen to be sorted.
     """
     key = list(key)
     staged = df.withColumn("_bkt", bucket)
@@ -70,7 +73,8 @@ def keyed_running(
     )
 
     upper = -1 if exclusive else Window.currentRow
-    within = Window.partitionBy(*key, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    within = Window.partitionBy(*key, "_bkt").orderBy(*order)
+    within = (within.rangeBetween if peers else within.rowsBetween)(Window.unboundedPreceding, upper)
     joined = staged.join(carry, [*key, "_bkt"], "left") if key else staged.join(carry, ["_bkt"], "left")
     out = joined
     for name, (kind, _) in aggs.items():

@@ -34,12 +34,11 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 def sensor_level_routing(spark: SparkSession, base: str, out: str | None = None, level: int = 10) -> DataFrame:
     """Route readings above ``level`` to ``main`` and the rest (null levels too) to ``aside``.
 
-    Each route is written as its own folder under ``out`` when given; the
-    returned rows carry their route.
+    Each route is written as its own folder under ``out``, by default a new
+    one in the work folder; the returned rows carry their route.
     """
     routed = route(_readings(spark, base), [("main", F.col("vc") > level)], "aside")
-    if out:
-        write_routes(routed, out)
+    write_routes(routed, out or work_dir(spark, "level-routes"))
     return routed
 
 

@@ -19,9 +19,10 @@ def delimited_line(cols: list[Column], sep: str = ",") -> Column:
     return F.concat_ws(sep, *[text_field(c) for c in cols])
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
-    """Write a final (append-only) result as a headerless delimited text table."""
-    df.write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write a final (append-only) result as a headerless delimited text table, its values exactly as they are."""
+    line = delimited_line([F.col(c) for c in df.columns], sep)
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_bucketed_text(
