@@ -54,7 +54,7 @@ def mix_sources(
     power: float = 0.9,
     block: int = 8,
     slots: int = 1000,
-    piece: int = 20_000,
+    piece: int = 2_000,
     in_order: bool = False,
 ) -> DataFrame:
     """Add ``mix_position`` (order in the mixture), ``mix_slot`` and ``mix_pass`` to every row.

@@ -93,12 +93,12 @@ def bin_ratios(
         .agg(F.count("*").alias("raw"), F.count("_trusted").alias("trusted"))
         .collect()
     )
-    raw, good = [1] * bins, [1] * bins
+    # The raw counts are scaled to the size of the trusted side before smoothing, so a bin with its fair share scores 0 in any corpus.
+    scale = sum(r["trusted"] for r in counted) / max(1, sum(r["raw"] for r in counted))
+    ratios = [0.0] * bins
     for r in counted:
-        raw[r["bin"]] += r["raw"]
-        good[r["bin"]] += r["trusted"]
-    scale = math.log(sum(raw) / sum(good))
-    return [round(math.log(g / r) + scale, 5) for g, r in zip(good, raw, strict=True)]
+        ratios[r["bin"]] = round(math.log((r["trusted"] + 1) / (r["raw"] * scale + 1)), 5)
+    return ratios
 
 
 def judge_quality(
