@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronoframe.operators.running import arrival_bucket, with_time_buckets
 from chronoframe.session import bounded_broadcast
 
 
@@ -90,18 +91,14 @@ def prior_max(
     Rows with equal arrival do not see each other.  Outputs are null when no
     earlier row qualifies.
 
-    Without ``bucket_seconds`` the arrival buckets are sized from the data:
-    one aggregate gives the arrival span and the row count, and the width is
-    chosen for about ``rows_per_bucket`` rows per bucket (at least a second).
+    Without ``bucket_seconds`` the arrival buckets hold about
+    ``rows_per_bucket`` rows each, however unevenly the rows arrive.
     """
-    micros = F.unix_micros(F.col(arrival))
     if bucket_seconds is None:
-        stats = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-        span = 0 if stats.lo is None else stats.hi - stats.lo + 1
-        bucket_us = max(1_000_000, span * rows_per_bucket // max(1, stats.n))
+        staged = with_time_buckets(df, [], arrival, rows_per_bucket, "_bucket", grain_seconds=1)
     else:
-        bucket_us = bucket_seconds * 1_000_000
-    staged = df.withColumn("_arr_us", micros).withColumn("_bucket", F.floor(F.col("_arr_us") / F.lit(bucket_us)))
+        staged = df.withColumn("_bucket", arrival_bucket(F.col(arrival), bucket_seconds))
+    staged = staged.withColumn("_arr_us", F.unix_micros(F.col(arrival)))
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr)
 

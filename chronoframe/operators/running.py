@@ -120,21 +120,29 @@ def keyed_previous(
     return out.withColumn(name, F.col("_prev.v")).drop("_prev")
 
 
-def adaptive_time_bucket(
-    df: DataFrame, key: Sequence[str], ts: str, rows_per_bucket: int = 200_000, min_seconds: int = 1
-) -> Column:
-    """An arrival-time bucket sized so the busiest key has about ``rows_per_bucket`` rows per bucket.
-
-    One aggregate finds the busiest key's row count and the time span; the
-    width spreads that key's rows evenly over the span (at least
-    ``min_seconds``).  Small inputs get one bucket per key; large ones get
-    finer buckets, so a key holding a large share of the rows is split.
+def with_time_buckets(
+    df: DataFrame,
+    key: Sequence[str],
+    ts: str,
+    rows_per_bucket: int = 200_000,
+    name: str = "time_bucket",
+    grain_seconds: int = 10,
+) -> DataFrame:
+    """Add ``name``, a time bucket that holds about ``rows_per_bucket`` rows of its key.
+
+    Rows are counted per key and ``grain_seconds`` of time, and a key starts a
+    new bucket each time its running total passes another ``rows_per_bucket``.
+    Bursts, gaps and stray times therefore don't change the size of a bucket:
+    it holds at most ``rows_per_bucket`` rows and one grain more.  Rows without
+    a key or time get a null bucket.
     """
-    micros = F.unix_micros(F.col(ts))
-    per_key = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")
-    ) if key else df.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi"))
-    stats = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()[0]
-    span = 0 if stats.lo is None else stats.hi - stats.lo + 1
-    width = max(min_seconds * 1_000_000, span * rows_per_bucket // max(1, stats.n or 0))
-    return F.floor(micros / F.lit(width))
+    key = list(key)
+    staged = df.withColumn("_grain", arrival_bucket(F.col(ts), grain_seconds))
+    earlier = Window.partitionBy(*key).orderBy("_grain").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    cuts = (
+        staged.groupBy(*key, "_grain")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(*key, "_grain", F.floor(before / F.lit(rows_per_bucket)).alias(name))
+    )
+    return staged.join(cuts, [*key, "_grain"], "left").drop("_grain")

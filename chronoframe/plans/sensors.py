@@ -3,9 +3,9 @@
 Event time is ``ts_ms`` (epoch milliseconds); ``received_at`` is the arrival
 time.  Per-sensor "so far" results follow the reading order
 ``(received_at, ts_ms, vc)``; they are computed with the two-level prefix of
-:mod:`chronoframe.operators.running`, bucketed by arrival time with a width
-sized from the busiest sensor, so a sensor sending a large share of all
-readings is still spread over many tasks.
+:mod:`chronoframe.operators.running`, in buckets of arrival time that hold
+about equally many readings, so a sensor sending a large share of all readings
+is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival, tag_lateness
 from chronoframe.operators.ranking import top_n
 from chronoframe.operators.running import (
-    adaptive_time_bucket,
     keyed_previous,
     keyed_running,
     keyed_sequence_number,
+    with_time_buckets,
 )
 from chronoframe.operators.windows import window_bounds
 from chronoframe.session import configure
@@ -45,11 +45,11 @@ def reading_order() -> list[Column]:
 
 
 def _running(
-    df: DataFrame, aggs: dict[str, tuple[str, Column]], key=("sensor_id",), exclusive=False, bucket: Column | None = None
+    df: DataFrame, aggs: dict[str, tuple[str, Column]], key=("sensor_id",), exclusive=False
 ) -> DataFrame:
-    if bucket is None:
-        bucket = adaptive_time_bucket(df, list(key), "received_at")
-    return keyed_running(df, list(key), reading_order(), bucket, aggs, exclusive=exclusive)
+    if "time_bucket" not in df.columns:
+        df = with_time_buckets(df, key, "received_at")
+    return keyed_running(df, key, reading_order(), F.col("time_bucket"), aggs, exclusive=exclusive)
 
 
 SQL_ORDER = "ORDER BY received_at, ts_ms, vc NULLS FIRST"
@@ -209,14 +209,8 @@ def sensor_running_top3(
     group walks each sensor's readings in order from its carry with a
     ``k``-item buffer.
     """
-    levels = _levels(spark, base)
-    micros = F.unix_micros("received_at")
-    stats = levels.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-    span = 0 if stats.lo is None else stats.hi - stats.lo + 1
-    width = max(60_000_000, span * rows_per_group * shards // max(1, stats.n))
-    levels = levels.withColumn("_bkt", F.floor(micros / F.lit(width))).withColumn(
-        "_shard", F.pmod(F.xxhash64("sensor_id"), F.lit(shards))
-    )
+    levels = _levels(spark, base).withColumn("_shard", F.pmod(F.xxhash64("sensor_id"), F.lit(shards)))
+    levels = with_time_buckets(levels, ["_shard"], "received_at", rows_per_group, "_bkt")
     best = top_n(levels, ["sensor_id", "_bkt"], [F.col("vc").desc()], k, rank_name="_r")
     summary = best.groupBy("sensor_id", "_bkt").agg(F.collect_list("vc").alias("top"))
 
@@ -276,9 +270,8 @@ def sensor_running_top3(
 
 def sensor_count_tumble(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """One result per ``n`` consecutive readings of a sensor; an incomplete tail never fires."""
-    levels = _levels(spark, base)
-    bucket = adaptive_time_bucket(levels, ["sensor_id"], "received_at")
-    numbered = keyed_sequence_number(levels, ["sensor_id"], reading_order(), bucket, "m")
+    levels = with_time_buckets(_levels(spark, base), ["sensor_id"], "received_at")
+    numbered = keyed_sequence_number(levels, ["sensor_id"], reading_order(), F.col("time_bucket"), "m")
     return (
         numbered.groupBy("sensor_id", (F.floor((F.col("m") - 1) / F.lit(n)) + 1).cast("bigint").alias("window_no"))
         .agg(
@@ -359,9 +352,10 @@ def sensor_jump_alerts(spark: SparkSession, base: str, threshold: int = 10) -> D
 
     A sensor's first reading is compared with 0.
     """
-    levels = _levels(spark, base)
-    bucket = adaptive_time_bucket(levels, ["sensor_id"], "received_at")
-    prev = keyed_previous(levels, ["sensor_id"], reading_order(), bucket, F.col("vc"), "previous_vc")
+    levels = with_time_buckets(_levels(spark, base), ["sensor_id"], "received_at")
+    prev = keyed_previous(
+        levels, ["sensor_id"], reading_order(), F.col("time_bucket"), F.col("vc"), "previous_vc"
+    )
     prev = prev.withColumn("previous_vc", F.coalesce(F.col("previous_vc"), F.lit(0)))
     return prev.where(F.abs(F.col("vc") - F.col("previous_vc")) > threshold).select(
         "sensor_id", "ts_ms", "vc", "previous_vc"
@@ -387,9 +381,10 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     lies at or after the latest break.  Both are running maxima of
     positions, computed in one scan.
     """
-    readings = _readings(spark, base)
-    bucket = adaptive_time_bucket(readings, ["sensor_id"], "received_at")
-    with_prev = keyed_previous(readings, ["sensor_id"], reading_order(), bucket, F.col("received_at"), "_prev_at")
+    readings = with_time_buckets(_readings(spark, base), ["sensor_id"], "received_at")
+    with_prev = keyed_previous(
+        readings, ["sensor_id"], reading_order(), F.col("time_bucket"), F.col("received_at"), "_prev_at"
+    )
     gap = F.col("_prev_at").isNull() | (
         F.col("received_at") >= F.col("_prev_at") + F.make_dt_interval(secs=F.lit(ttl_seconds))
     )
@@ -398,9 +393,7 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     staged = with_prev.withColumn("_pos", position).withColumn("_brk", F.when(gap, F.col("_pos")))
     stored = F.when(F.col("vc") > store_above, F.struct(F.col("_pos").alias("p"), F.col("vc").alias("v")))
     # the last store strictly before each reading, in one scan; the break at the reading itself is added below
-    out = _running(
-        staged, {"_last": ("max", stored), "_prev_brk": ("max", F.col("_brk"))}, exclusive=True, bucket=bucket
-    )
+    out = _running(staged, {"_last": ("max", stored), "_prev_brk": ("max", F.col("_brk"))}, exclusive=True)
     last_break = F.greatest(F.col("_prev_brk"), F.col("_brk"))
     remembered = F.when(F.col("_last.p") >= last_break, F.col("_last.v"))
     return out.select("sensor_id", "ts_ms", "received_at", "vc", remembered.alias("remembered"))

@@ -84,13 +84,30 @@ def test_running_values_do_not_depend_on_bucket_width(spark, sf001):
     from pyspark.sql import functions as F
 
     from conftest import spark_rows
-    from chronoframe.operators.running import adaptive_time_bucket, arrival_bucket, keyed_running
+    from chronoframe.operators.running import arrival_bucket, keyed_running, with_time_buckets
     from chronoframe.sources.tables import read_table
 
     levels = read_table(spark, sf001, "sensor_readings").where("vc IS NOT NULL")
     aggs = {"s": ("sum", F.col("vc").cast("bigint")), "first": ("min", F.struct("received_at", "ts_ms"))}
     fine = keyed_running(levels, ["sensor_id"], s.reading_order(), arrival_bucket(F.col("received_at"), 60), aggs)
-    adaptive = keyed_running(
-        levels, ["sensor_id"], s.reading_order(), adaptive_time_bucket(levels, ["sensor_id"], "received_at"), aggs
+    bucketed = with_time_buckets(levels, ["sensor_id"], "received_at", rows_per_bucket=50)
+    even = keyed_running(bucketed, ["sensor_id"], s.reading_order(), F.col("time_bucket"), aggs)
+    assert Counter(spark_rows(fine.select("sensor_id", "ts_ms", "s", "first"))) == Counter(
+        spark_rows(even.select("sensor_id", "ts_ms", "s", "first"))
     )
-    assert Counter(spark_rows(fine)) == Counter(spark_rows(adaptive))
+
+
+def test_bursts_and_stray_times_do_not_change_bucket_sizes(spark):
+    from pyspark.sql import functions as F
+
+    from chronoframe.operators.running import with_time_buckets
+
+    # Made up for the test: one reading from 1970, a steady stream, and a burst of 40 readings a second.
+    seconds = [0, *range(1_700_000_000, 1_700_020_000, 20), *[1_700_030_000 + i // 40 for i in range(4000)]]
+    rows = spark.createDataFrame([("a", t) for t in seconds] + [("b", 5), (None, 7)], "k string, t long")
+    times = rows.withColumn("at", F.timestamp_seconds("t"))
+    buckets = with_time_buckets(times, ["k"], "at", rows_per_bucket=500).where("k = 'a'").groupBy("time_bucket")
+    found = buckets.agg(F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("time_bucket").collect()
+    assert sum(r["n"] for r in found) == len(seconds)
+    assert len(found) >= 6 and max(r["n"] for r in found) <= 1000
+    assert all(a["hi"] < b["lo"] for a, b in zip(found, found[1:]))
