@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
+
+from pyspark.serializers import NoOpSerializer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoframe.session import ship_package
+
 # Part files roll at about this many bytes; rows are counted, so the byte
 # size is converted with an estimate of the average line length.
 ROLL_BYTES = 1 << 20
@@ -65,17 +70,30 @@ def read_bucketed_text(spark, path: str) -> DataFrame:
     return lines.select(F.col("bucket").cast("string").alias("bucket"), F.col("value").alias("line"))
 
 
+def _pickled_pair(key: int, value: str) -> bytes:
+    """A pickled pair whose number becomes a 64-bit one in the JVM, however small it is."""
+    number, text = pickle.encode_long(key), value.encode()
+    return b"".join([
+        pickle.PROTO, b"\x02",
+        pickle.LONG1, bytes([len(number)]), number,
+        pickle.BINUNICODE, len(text).to_bytes(4, "little"), text,
+        pickle.TUPLE2, pickle.STOP,
+    ])
+
+
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write ``(key, value)`` pairs as a Hadoop SequenceFile.
+    """Write ``(key, value)`` pairs as a Hadoop SequenceFile of ``LongWritable`` and ``Text``.
 
     DataFrames have no SequenceFile writer, so this is the one place that
-    uses the RDD API.  Keys are written as ``LongWritable`` when they need 64
-    bits and as ``IntWritable`` otherwise (Python integers cross into the JVM
-    as the narrowest type); values are written as ``Text``.
+    uses the RDD API.  Keys must not be null; null values are written as
+    empty text.  A table without rows gives sequence files without pairs.
     """
-    pairs = df.select(key, value)
-    if pairs.isEmpty():
-        # the writer infers key and value types from the first record; an empty result is an empty folder
-        df.sparkSession.createDataFrame([], "value STRING").write.text(path)
-        return
-    pairs.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    ship_package(df.sparkSession)
+    pairs = df.select(F.col(key).cast("long"), F.coalesce(F.col(value), F.lit("")))
+    # PySpark's own writer would turn numbers below 2^31 into IntWritable keys.
+    pickled = pairs.rdd.map(lambda r: _pickled_pair(r[0], r[1]))._reserialize(NoOpSerializer())
+    hadoop = "org.apache.hadoop"
+    df.sparkSession.sparkContext._jvm.PythonRDD.saveAsHadoopFile(
+        pickled._jrdd, False, path, f"{hadoop}.mapred.SequenceFileOutputFormat",
+        f"{hadoop}.io.LongWritable", f"{hadoop}.io.Text", None, None, {}, None,
+    )

@@ -2,11 +2,12 @@
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from chronoframe.operators.joins import session_ids
 from chronoframe.plans.sensor_routes import sensor_level_routing
-from chronoframe.sinks.files import write_delimited
+from chronoframe.sinks.files import write_delimited, write_sequence_file
 from chronoframe.sources.topics import decode_products
 
 
@@ -34,3 +35,15 @@ def test_each_route_is_written(spark, sf0001, tmp_path):
     routed = sensor_level_routing(spark, sf0001, str(tmp_path / "routes"))
     assert len(glob.glob(str(tmp_path / "routes" / "*"))) >= 2
     assert routed.count() > 0
+
+
+@pytest.mark.parametrize("rows", [[(1, "a"), (2**40, "é"), (0, None), (-3, "")], []])
+def test_sequence_file_keys_are_long(spark, tmp_path, rows):
+    path = str(tmp_path / "pairs")
+    write_sequence_file(spark.createDataFrame(rows, "k long, v string").coalesce(1), "k", "v", path)
+    for part in glob.glob(f"{path}/part-*"):
+        with open(part, "rb") as f:
+            assert b"org.apache.hadoop.io.LongWritable" in f.read(60)
+    found = spark.sparkContext.sequenceFile(path).collect() if rows else []
+    assert sorted(found) == sorted((k, v or "") for k, v in rows)
+    assert glob.glob(f"{path}/part-*")
