@@ -313,3 +313,31 @@ SELECT to_timestamp((created // 3600) * 3600) AS hour_start, count(*) AS orders,
        avg(CAST(paid - created AS DOUBLE)) AS avg_pay_seconds, max(paid - created) AS max_pay_seconds
 FROM j GROUP BY created // 3600
 """
+
+
+def order_payment_timeouts(spark: SparkSession, base: str, limit_seconds: int = 900) -> DataFrame:
+    """Orders not paid within ``limit_seconds`` of their creation, with their first later payment if one came.
+
+    An order is created at its earliest create event.  The join and the
+    grouping share one shuffle by order id.
+    """
+    log = _log(spark, base)
+    created = _creates(log).groupBy("order_id").agg(F.min("create_ts_s").alias("created"))
+    after = F.col("pay_ts_s") - F.col("created")
+    paid = created.join(_pays(log), "order_id", "left").groupBy("order_id", "created").agg(
+        F.count(F.when(after.between(0, limit_seconds), 1)).alias("in_time"),
+        F.min(F.when(after > limit_seconds, F.col("pay_ts_s"))).alias("late"),
+    )
+    return paid.where("in_time = 0 and created is not null").select(
+        "order_id", F.timestamp_seconds("created").alias("created_at"), F.timestamp_seconds("late").alias("paid_at")
+    )
+
+
+ORDER_PAYMENT_TIMEOUTS_SQL = """
+WITH c AS (SELECT order_id, min(ts_s) AS created FROM order_log WHERE event_type = 'create' AND ts_s IS NOT NULL GROUP BY order_id)
+SELECT order_id, to_timestamp(created) AS created_at,
+       (SELECT to_timestamp(min(ts_s)) FROM order_log p
+        WHERE p.order_id = c.order_id AND event_type = 'pay' AND ts_s > created + 900) AS paid_at
+FROM c WHERE NOT EXISTS (SELECT 1 FROM order_log p WHERE p.order_id = c.order_id AND event_type = 'pay'
+                         AND ts_s BETWEEN created AND created + 900)
+"""

@@ -7,7 +7,7 @@ defines the stream order used for watermarks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival
@@ -324,3 +324,35 @@ SELECT user_id, session_no, to_timestamp(min(ts_s)) AS session_start, to_timesta
        count(*) FILTER (WHERE behavior = 'cart') AS carts, count(*) FILTER (WHERE behavior = 'buy') AS buys
 FROM s GROUP BY user_id, session_no
 """
+
+
+def buyer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the users who first bought on a day, how many buy again on each later day.
+
+    Each user shrinks to the set of days with a purchase before the shuffle,
+    so a user with very many purchases is no larger than any other.  Purchases
+    without a user or a time belong to no cohort.
+    """
+    buys = _log(spark, base).where((F.col("behavior") == "buy") & F.col("user_id").isNotNull())
+    day = F.to_date(F.timestamp_seconds("ts_s"))
+    users = buys.groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    active = (
+        users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_no"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    cohort = F.first("active_users").over(Window.partitionBy("cohort_day").orderBy("day_no"))
+    return active.withColumn("cohort_users", cohort).select(
+        "cohort_day", "day_no", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
+BUYER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(to_timestamp(ts_s) AT TIME ZONE 'UTC' AS DATE) AS day FROM user_behavior
+           WHERE behavior = 'buy' AND user_id IS NOT NULL AND ts_s IS NOT NULL),
+c AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+n AS (SELECT cohort_day, count(*) AS cohort_users FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INT) AS day_no, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS retention
+FROM d JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY cohort_day, day, cohort_users
+"""

@@ -1,12 +1,14 @@
 import pytest
 from conftest import assert_same_bag
 
-from chronoframe.plans import ads, marketing, sensors
+from chronoframe.plans import ads, marketing, orders, sensors, shop
 
 CASES = [
     (sensors.sensor_daily_summary, sensors.SENSOR_DAILY_SUMMARY_SQL),
     (marketing.app_channel_funnel, marketing.APP_CHANNEL_FUNNEL_SQL),
     (ads.ad_daily_reach, ads.AD_DAILY_REACH_SQL),
+    (shop.buyer_retention, shop.BUYER_RETENTION_SQL),
+    (orders.order_payment_timeouts, orders.ORDER_PAYMENT_TIMEOUTS_SQL),
 ]
 
 
