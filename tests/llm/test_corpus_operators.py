@@ -15,7 +15,7 @@ from chronoframe.llm.chat_format import conversation_digests, format_windows, re
 from chronoframe.llm.components import connected_components
 from chronoframe.llm.lexicon_match import banded_lexicon, likeness, with_lexicon_fingerprint
 from chronoframe.llm.license_scan import scan_licenses
-from chronoframe.llm.mixing import mix_sources, schedule, whole_weights
+from chronoframe.llm.mixing import exact_shares, forced_waits, mix_sources, serve, still_waiting
 from chronoframe.llm.piece_codec import PieceCodec, decode_documents, encode_documents, read_model
 from chronoframe.llm.quality import judge_quality
 from chronoframe.llm.repeated_passages import remove_repeats
@@ -212,14 +212,33 @@ def test_chat_windows(spark):
 
 
 def test_schedule_stays_within_a_block():
-    for weights in ({"a": 1}, {"a": 5, "b": 1, None: 1}, {str(i): i + 1 for i in range(25)}):
-        shares = whole_weights(weights, 300)
-        slots = schedule(shares)
-        assert sum(shares.values()) == 300
-        assert sorted(x for s in slots.values() for x in s) == list(range(300))
-        for name, mine in slots.items():
-            served = np.cumsum(np.isin(np.arange(300), mine))
-            assert np.abs(served - np.arange(1, 301) * shares[name] / 300).max() < 1
+    for weights in ([1], [5, 1, 1], [1, 1, 1], range(1, 26), [10**0.9, 10_000_000**0.9], [RANDOM.random() ** 4 for _ in range(40)], [0.1] * 7 + [3e-5]):
+        shares = exact_shares(list(weights))
+        slots, stretch = 6000, 500
+        whole = list(serve(shares, 0, slots, set()))
+        waiting, parts = set(), []
+        for start in range(0, slots, stretch):
+            parts += serve(shares, start, start + stretch, waiting)
+            forced = forced_waits(shares, start, start + stretch)
+            waiting = still_waiting(shares, start, start + stretch, waiting, forced)
+        assert parts == whole
+        for n, weight in enumerate(weights):
+            served = np.cumsum([k == n for k, _, _ in whole])
+            assert np.abs(served - np.arange(1, slots + 1) * (weight / sum(weights))).max() < 1 + 1e-9
+
+
+def test_mixture_follows_very_unequal_weights(spark):
+    counts = {"large": 60_000, "small": 10, None: 3}
+    rows = spark.range(sum(counts.values())).withColumn("source", F.expr("case when id < 60000 then 'large' when id < 60010 then 'small' end"))
+    mixed = mix_sources(rows, stretch=1000).cache()
+    assert mixed.where("mix_pass = 0").count() == rows.count()
+    length = mixed.count()
+    assert mixed.agg(F.count_distinct("mix_position"), F.max("mix_position")).first() == (length, length - 1)
+    total = sum(n**0.9 for n in counts.values())
+    for r in mixed.groupBy("source").count().collect():
+        assert abs(r["count"] - length * counts[r["source"]] ** 0.9 / total) < 16
+    with pytest.raises(ValueError):
+        mix_sources(rows, {"large": 1, "small": 0, None: 1})
 
 
 def test_mixture_keeps_every_document(spark, docs):
