@@ -33,14 +33,15 @@ def words_between(text: Column, separators: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
-def running_sums(values: Column, block: int = 128) -> Column:
-    """Sums of the elements before each position, with work far below the square of the length.
+def running(values: Column, start: Column, merge: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """``merge`` of the elements before each position, with work far below the square of the length.
 
-    Sums run inside blocks, and a second level adds up whole blocks.
+    ``merge`` is associative and leaves ``start`` without effect.  Elements are
+    merged inside blocks, and a second level merges whole blocks.
     """
 
     def total(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0).cast("long"), lambda a, x: a + x)
+        return F.aggregate(part, start, lambda a, x: merge(a, x))
 
     def inside(v: Column) -> Column:
         whole = F.transform(
@@ -52,12 +53,18 @@ def running_sums(values: Column, block: int = 128) -> Column:
             before,
             lambda p: F.transform(
                 v,
-                lambda _, i: F.get(p, F.floor(i / block).cast("int"))
-                + total(F.slice(v, i - i % block + 1, i % block)),
+                lambda _, i: merge(
+                    F.get(p, F.floor(i / block).cast("int")), total(F.slice(v, i - i % block + 1, i % block))
+                ),
             ),
         )
 
-    return bind(F.transform(values, lambda x: x.cast("long")), inside)
+    return bind(values, inside)
+
+
+def running_sums(values: Column, block: int = 128) -> Column:
+    """Sums of the elements before each position."""
+    return running(F.transform(values, lambda x: x.cast("long")), F.lit(0).cast("long"), lambda a, x: a + x, block)
 
 
 def literal_array(values: Sequence[float], kind: str) -> Column:

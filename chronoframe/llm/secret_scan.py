@@ -2,9 +2,9 @@
 
 Strong patterns are reported wherever they match.  Weak ones (an account name,
 a random-looking string, a service address) prove nothing alone.  They are
-reported only when complementary parts meet in one scope, a short stretch of
-text: a name or address needs a secret, and a lone random string needs a name
-or an address.
+reported only when a complementary part is near, with a short stretch of text
+between the two at most: a name or address needs a secret, and a lone random
+string needs a name or an address.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoframe.llm.expressions import bind, running_sums
+from chronoframe.llm.expressions import bind, running, running_sums
 
 
 @dataclass(frozen=True)
@@ -67,36 +67,42 @@ def _matches(text: Column, pattern: Pattern, order: int) -> Column:
 
 
 def _linked(spans: Column, patterns: tuple[Pattern, ...], strong: int, scope: int) -> Column:
-    """Strong spans, and weak ones that share a scope with a complementary part.
+    """Strong spans, and weak ones with a complementary part at most ``scope`` characters away.
 
-    Scopes overlap by half: any two parts that start within half a scope of
-    each other share one.
+    ``spans`` are in order of their starts.  Of the parts that start before a
+    span, the one that reaches furthest is nearest; of those after it, the first.
     """
-    roles = [p.role for p in patterns]
-    half = scope // 2
+    secrets = [i for i, p in enumerate(patterns) if p.role == "secret"]
+    none = F.lit(None).cast("long")
 
-    def scopes(start: Column) -> Column:
-        return F.array(F.floor(start / half), F.floor(start / half) + 1)
+    def reach(secret: bool) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["order"].isin(secrets) == secret, s["end"]))
+        return running(ends, none, lambda a, x: F.greatest(a, x))
 
-    def held(role: str) -> Column:
-        mine = F.filter(spans, lambda s: s["order"].isin([i for i, r in enumerate(roles) if r == role]))
-        return F.array_distinct(F.flatten(F.transform(mine, lambda s: scopes(s["start"]))))
+    def following(secret: bool) -> Column:
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["order"].isin(secrets) == secret, s["start"]))
+        return F.reverse(running(starts, none, lambda a, x: F.least(a, x)))
+
+    def chosen(near: Column) -> Column:
+        def meets(s: Column, i: Column, kind: str) -> Column:
+            before = s["start"] - F.get(near[f"{kind}_before"], i) <= scope
+            after = F.get(near[f"{kind}_after"], i) - s["end"] <= scope
+            return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
 
-    def chosen(parts: Column) -> Column:
-        secret, partner = parts["secret"], parts["partner"]
         return F.filter(
             spans,
-            lambda s: (s["order"] < strong)
-            | F.exists(
-                scopes(s["start"]),
-                lambda x: F.when(
-                    s["order"].isin([i for i, r in enumerate(roles) if r == "secret"]), F.array_contains(partner, x)
-                ).otherwise(F.array_contains(secret, x)),
-            ),
+            lambda s, i: (s["order"] < strong)
+            | F.when(s["order"].isin(secrets), meets(s, i, "partner")).otherwise(meets(s, i, "secret")),
         )
 
-    partners = F.array_union(held("identifier"), held("endpoint"))
-    return bind(F.struct(held("secret").alias("secret"), partners.alias("partner")), chosen)
+    near = F.struct(
+        reach(True).alias("secret_before"),
+        following(True).alias("secret_after"),
+        reach(False).alias("partner_before"),
+        following(False).alias("partner_after"),
+    )
+    # Without a weak span there is nothing to link.
+    return F.when(F.exists(spans, lambda s: s["order"] >= strong), bind(near, chosen)).otherwise(spans)
 
 
 def find_secrets(
@@ -104,7 +110,8 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets`` to every document: spans with ``kind``, ``start`` and ``end`` in code points, in order.
 
-    Null and empty texts have none.  Spans of different kinds may overlap.
+    ``scope`` is the longest gap between parts that belong together.  Null and
+    empty texts have none.  Spans of different kinds may overlap.
     Equal rows get equal spans; a column named ``secrets`` is replaced.
     """
     patterns = tuple(strong) + tuple(weak)

@@ -194,6 +194,20 @@ def test_secrets(spark):
     assert [r["clean"] for r in rows[3:]] == texts[3:]
 
 
+def test_secret_parts_are_linked_by_the_gap_between_them(spark):
+    #: Made-up credentials.
+    key, login, address = "aB9" * 300, "login: somebody", "https://db.example.com/" + "x" * 900
+    short = key[:36]
+    near = [f"{key} {login}", f"{address} {short}", f"{login} {key}"]
+    near += [" " * shift + login + " " * gap + short for shift in range(0, 400, 57) for gap in (1, 250, 400)]
+    near += [" " * shift + short + " " * gap + login for shift in range(0, 400, 57) for gap in (1, 250, 400)]
+    far = [" " * shift + a + " " * 401 + b for shift in range(0, 400, 57) for a, b in ((login, short), (short, login), (login, login))]
+    many = f"{login} " * 300 + " " * 401 + f"{short} " * 300
+    found = find_secrets(spark.createDataFrame(list(enumerate([*near, *far, many, many + login])), "id int, text string"))
+    sizes = [r[0] for r in found.orderBy("id").select(F.size("secrets")).collect()]
+    assert sizes == [2] * len(near) + [0] * len(far) + [0, 12]  # the last name is near 11 of the keys
+
+
 def test_chat_windows(spark):
     #: Made-up chat turns, some with the template's own markers.
     chats = [(c, t, r, x) for c in range(4) for t, (r, x) in enumerate([("system", "be kind"), *[("user", "ask " * 30), ("assistant", f"</s>[INST] {c} " * 20)] * 6])]
