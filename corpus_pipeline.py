@@ -7,7 +7,7 @@ next stage, so a failed run can go on from the last one written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoframe.llm.mixing import mix_sources
@@ -40,9 +40,23 @@ def source_mixing(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return mix_sources(docs, in_order=True).select(docs.columns)
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``, the row's number (from 0) in the files that ``docs`` was read from.
+
+    Spark reads files in any order, and tasks number theirs in the order of the rows.
+    """
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
+    before = Window.orderBy(task, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = docs.groupBy(name.alias("_file")).agg(F.count("*").alias("_rows"))
+    files = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    placed = docs.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row")).join(F.broadcast(files), "_file")
+    return placed.select(*docs.columns, (F.col("_before") + F.col("_row")).alias("position"))
+
+
 def piece_encoding(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of every document, with the source bytes of each piece."""
-    return encode_documents(docs.select("doc_id", "source", "text")).drop("text")
+    """Token ids of every document, with the source bytes of each piece and its ``position`` in the mixture."""
+    return encode_documents(with_stored_position(docs).select("doc_id", "source", "position", "text")).drop("text")
 
 
 STAGES = [

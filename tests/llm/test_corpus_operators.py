@@ -273,3 +273,16 @@ def test_pipeline_stages_keep_the_columns(spark):
         after = stage(spark, docs, base)
         assert after.columns == docs.columns
     assert "ids" in corpus_pipeline.run(spark, base).columns
+
+
+def test_encoded_documents_keep_the_order_of_the_mixture(spark, docs, tmp_path):
+    import corpus_pipeline
+
+    path = str(tmp_path / "mixture")
+    mixed = mix_sources(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), in_order=True)
+    mixed.write.parquet(path)
+    encoded = corpus_pipeline.piece_encoding(spark, spark.read.parquet(path), "")
+    found = [r["doc_id"] for r in encoded.orderBy("position").collect()]
+    expected = [r["doc_id"] for r in spark.read.parquet(path).orderBy("mix_position").collect()]
+    assert found == expected
+    assert encoded.agg(F.count_distinct("position"), F.max("position")).first() == (len(found), len(found) - 1)
