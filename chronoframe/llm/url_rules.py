@@ -74,7 +74,7 @@ def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float =
     if baskets.isEmpty():
         return []
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
-    sure = rules.where(F.col("consequent")[0].startswith("=") & (F.size("antecedent") <= 3)).collect()
+    sure = rules.where(F.col("consequent")[0].startswith("=")).collect()
     kept: list[tuple[frozenset[str], str, float]] = []
     for r in sorted(sure, key=lambda r: (len(r["antecedent"]), -r["confidence"], sorted(r["antecedent"]))):
         tokens, verdict = frozenset(r["antecedent"]), r["consequent"][0][1:]

@@ -21,7 +21,7 @@ from chronoframe.llm.quality import judge_quality
 from chronoframe.llm.repeated_passages import remove_repeats
 from chronoframe.llm.secret_scan import find_secrets, redacted
 from chronoframe.llm.simhash import drop_near_duplicates, near_duplicates
-from chronoframe.llm.url_rules import filter_urls
+from chronoframe.llm.url_rules import filter_urls, mine_rules, mined_verdict
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdeéß漢", k=RANDOM.randint(2, 7))) for _ in range(400)]
@@ -171,6 +171,14 @@ def test_url_rules(spark):
     assert rows["http://example.org"]["rule"] is None
 
 
+def test_mined_rules_of_four_tokens(spark):
+    four = ["h:a", "h:b", "p:c", "p:d"]
+    rows = [(four, "block")] * 20 + [([t for t in four if t != left], "allow") for left in four] * 20
+    rules = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    urls = spark.createDataFrame([(four,), (four[:3],)], "tokens array<string>")
+    assert [r[0] for r in urls.select(mined_verdict(F.col("tokens"), rules)).collect()] == ["block", "allow"]
+
+
 def test_secrets(spark):
     #: Made-up credentials.
     texts = [
