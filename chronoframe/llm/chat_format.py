@@ -44,8 +44,9 @@ def format_windows(chats: DataFrame, budget: int = 2048, history: int = 2, chars
     ``chats`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A window's own
     turns take at most ``budget`` tokens, unless a single turn is longer; a
     token is taken as ``chars_per_token`` characters.  ``n_repeated`` turns at
-    its start come from earlier windows.  ``loss`` lists (start, length) of
-    assistant texts in code points of ``formatted``.
+    its start come from earlier windows: the system turn and the ``history``
+    turns before its own, which come on top of the budget.  ``loss`` lists
+    (start, length) of assistant texts in code points of ``formatted``.
 
     Null texts and roles count as empty.  Turns with equal numbers follow each
     other by role, then text, and repeated rows stay repeated turns.  Rows
@@ -68,20 +69,21 @@ def format_windows(chats: DataFrame, budget: int = 2048, history: int = 2, chars
     turns = turns.withColumn("span", F.floor(F.coalesce("before", F.lit(0)) / half)).withColumn("long", F.col("tokens") > half)
     cut = (F.col("span") != F.lag("span").over(order)) | F.col("long") | F.lag("long").over(order)
     turns = turns.withColumn("window", F.sum(F.when(cut & (F.col("number") > 1), 1).otherwise(0)).over(order).cast("long"))
-    in_window = Window.partitionBy("conv_id", "window").orderBy("number")
+    # A turn is repeated in the windows that start with one of the next turns.
+    by_number = Window.partitionBy("conv_id").orderBy("number")
+    opened = F.when(F.col("window") != F.lag("window").over(by_number), F.col("window"))
+    turns = turns.withColumn("opened", opened)
+    following = F.array_compact(F.array(*[F.lead("opened", i).over(by_number) for i in range(1, history + 1)]).cast("array<bigint>"))
     turns = turns.withColumns(
         {
-            "from_end": F.row_number().over(Window.partitionBy("conv_id", "window").orderBy(F.desc("number"))),
+            "following": following,
             "last": F.max("window").over(Window.partitionBy("conv_id")),
             "first_system": (F.col("role") == "system")
             & (F.count(F.when(F.col("role") == "system", 1)).over(order) == 1),
         }
-    ).drop("span", "long", "before", "tokens")
-    next_window = F.col("window") + 1
-    copies = F.when(
-        F.col("first_system") & (F.col("window") < F.col("last")), F.sequence(next_window, F.col("last"))
-    ).when((F.col("from_end") <= history) & (F.col("window") < F.col("last")), F.array(next_window))
-    placed = turns.withColumn("place", F.explode(F.concat(F.array("window"), F.coalesce(copies, F.array().cast("array<bigint>")))))
+    ).drop("span", "long", "before", "tokens", "opened")
+    everywhere = F.when(F.col("first_system") & (F.col("window") < F.col("last")), F.sequence(F.col("window") + 1, F.col("last")))
+    placed = turns.withColumn("place", F.explode(F.concat(F.array("window"), F.coalesce(everywhere, "following"))))
     piece = F.struct(
         "number",
         (F.col("place") != F.col("window")).alias("repeated"),

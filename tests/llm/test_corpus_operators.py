@@ -233,6 +233,19 @@ def test_chat_windows(spark):
         assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_windows_of_single_long_turns_repeat_the_turns_before(spark):
+    #: Made-up chat turns.
+    chats = [(1, 0, "system", "be kind"), *[(1, t, "user" if t % 2 else "assistant", f"{t} " * 300) for t in range(1, 8)]]
+    windows = format_windows(spark.createDataFrame(chats, "conv_id long, turn long, role string, text string"), budget=200)
+    for r in windows.select("window", "n_repeated", read_turns(F.col("formatted")).alias("turns")).collect():
+        own = r["window"]
+        expected = [chats[t] for t in sorted({0, *range(max(own - 2, 0), own + 1)})]
+        assert [tuple(t) for t in r["turns"]] == [(role, text) for _, _, role, text in expected]
+        assert r["n_repeated"] == len(expected) - 1
+    assert windows.count() == len(chats)
+    assert format_windows(spark.createDataFrame(chats, "conv_id long, turn long, role string, text string"), budget=200, history=0).agg(F.max("n_repeated")).first()[0] == 1
+
+
 def test_schedule_stays_within_a_block():
     for weights in ([1], [5, 1, 1], [1, 1, 1], range(1, 26), [10**0.9, 10_000_000**0.9], [RANDOM.random() ** 4 for _ in range(40)], [0.1] * 7 + [3e-5]):
         shares = exact_shares(list(weights))
