@@ -9,11 +9,15 @@ are compared by their full sets.
 A bucket of near copies may be large, so it never gives out all its pairs.
 Its members are compared with a few hubs, those that meet most others.  Only
 members that this leaves in different components are compared with further
-hubs, until every pair of a bucket is connected or was compared.
+hubs, until every pair of a bucket is connected or was compared.  Pairs whose
+signatures already differ too much are left out before their sets are fetched.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -61,6 +65,24 @@ def band_names(least: np.ndarray, most: np.ndarray) -> np.ndarray:
     return names
 
 
+def sketches(least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """One bit of every value, packed into a row of 64-bit numbers for each set."""
+    mixed = np.concatenate([least, most]) * _MIX
+    bits = (mixed >> np.uint64(63)).astype(np.uint8)
+    rows = np.packbits(bits, axis=0).T
+    return np.ascontiguousarray(np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8)))).view(np.int64)
+
+
+def most_unlike_bits(percent: int, risk: float = 1e-9) -> int:
+    """Bits in which the sketches of two sets that share ``percent`` of their elements differ at most, but for ``risk``."""
+    count, unlike = BANDS * ROWS, (100 - percent) / 200
+    bits, tail = count, unlike**count
+    while tail < risk:
+        bits -= 1
+        tail += comb(count, bits) * unlike**bits * (1 - unlike) ** (count - bits)
+    return bits
+
+
 def distinct_sets(hashes: pa.Array) -> list[np.ndarray]:
     """The distinct values of every list of 64-bit hashes, in order."""
     bounds = hashes.offsets.to_numpy()
@@ -73,34 +95,37 @@ def digests(sets: list[np.ndarray]) -> pa.Array:
 
 
 def signatures(hashes: pa.Array) -> list[pa.Array]:
-    """A digest of every list's distinct hashes, their number, and bucket names."""
+    """A digest of every list's distinct hashes, their number, a sketch, and bucket names."""
     sets = distinct_sets(hashes)
     sizes = np.array([len(s) for s in sets], np.int64)
     full = np.flatnonzero(sizes)
-    bands = [np.array([], np.int64)] * len(sets)
+    bands, sketch = [[np.array([], np.int64)] * len(sets) for _ in range(2)]
     if len(full):
-        names = band_names(*minmax_values(np.concatenate(sets), np.cumsum(sizes[full]) - sizes[full]))
-        for i, row in zip(full, names.view(np.int64), strict=True):
-            bands[i] = row
-    return [digests(sets), pa.array(sizes), list_array(bands, pa.int64())]
+        values = minmax_values(np.concatenate(sets), np.cumsum(sizes[full]) - sizes[full])
+        for i, names, bits in zip(full, band_names(*values).view(np.int64), sketches(*values), strict=True):
+            bands[i], sketch[i] = names, bits
+    return [digests(sets), pa.array(sizes), list_array(sketch, pa.int64()), list_array(bands, pa.int64())]
 
 
 def _members(groups: DataFrame) -> DataFrame:
     """Every bucket's members, if it has several, with ``score``: how much company they have in all their buckets."""
-    filed = groups.select("node", "size", F.explode("bands").alias("bucket"))
+    filed = groups.select("node", "size", "sketch", F.explode("bands").alias("bucket"))
     company = filed.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
     met = filed.join(company, "bucket")
     return met.withColumn("score", F.sum("company").over(Window.partitionBy("node"))).withColumn("root", F.col("node"))
 
 
 def _pairs(members: DataFrame, first: int, last: int, percent: int) -> DataFrame:
-    """Members beside those hubs of their bucket that rank from ``first`` to ``last``, unless connected already."""
+    """Hubs that rank from ``first`` to ``last`` in a bucket, beside later members not yet connected with them."""
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("score"), "node"))
-    ranked = members.withColumn("rank", rank).where(F.col("rank") <= last).where(F.col("rank") >= first)
-    hubs = ranked.select("bucket", F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("root").alias("hub_root"))
-    alike = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
-    met = members.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & alike)
-    return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    hubs = members.withColumn("rank", rank).where(F.col("rank") <= last).where(F.col("rank") >= first)
+    m, h = members.alias("m"), hubs.alias("h")
+    later = (F.col("m.score") < F.col("h.score")) | ((F.col("m.score") == F.col("h.score")) & (F.col("m.node") > F.col("h.node")))
+    sizes = F.least("m.size", "h.size") * 100 >= F.greatest("m.size", "h.size") * percent
+    words = range(-(-BANDS * ROWS // 64))
+    unlike = reduce(lambda a, b: a + b, [F.bit_count(F.get("m.sketch", F.lit(i)).bitwiseXOR(F.get("h.sketch", F.lit(i)))) for i in words])
+    alike = later & (F.col("m.root") != F.col("h.root")) & sizes & (unlike <= most_unlike_bits(percent))
+    return m.join(h, (F.col("m.bucket") == F.col("h.bucket")) & alike).select(F.col("m.node").alias("a"), F.col("h.node").alias("b")).distinct()
 
 
 def similar_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,10 +174,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     ship_package(docs.sparkSession)
     given = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     shingles = shingle_hashes(F.col("text"), shingle)
-    signed = with_arrow_columns(given, [shingles], {"node": "binary", "size": "bigint", "bands": "array<bigint>"}, signatures)
+    signed = with_arrow_columns(given, [shingles], {"node": "binary", "size": "bigint", "sketch": "array<bigint>", "bands": "array<bigint>"}, signatures)
     signed = stored(signed.drop("text"), "signatures")
     # Equal sets take part as one.
-    groups = signed.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    groups = signed.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("size", "sketch", "bands")])
     members = stored(_members(groups), "bucket-members")
 
     def full_sets(hashes: pa.Array) -> list[pa.Array]:
