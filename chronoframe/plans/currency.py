@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.operators.joins import asof_join
-from chronoframe.session import configure
-from chronoframe.sources.tables import read_table
+from chronoframe.session import configure, work_dir
+from chronoframe.sources.tables import read_table, stream_feed
+from chronoframe.streaming.revenue import current_revenue, run_revenue
 
 
 def _with_rates(spark: SparkSession, base: str, how: str) -> DataFrame:
@@ -50,3 +51,18 @@ def currency_order_amounts(spark: SparkSession, base: str) -> DataFrame:
 CURRENCY_ORDER_AMOUNTS_SQL = """
 SELECT order_id, currency, order_time, rate, CAST(price * rate AS DECIMAL(38,4)) AS amount FROM (
 """ + CURRENCY_ORDER_RATES_SQL + ") WHERE rate IS NOT NULL"
+
+
+def hourly_currency_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Turnover per currency and hour, each order at the rate in force when it was placed, from two streams."""
+    configure(spark)
+    out, checkpoint = work_dir(spark, "currency-revenue"), work_dir(spark, "currency-revenue-checkpoint")
+    run_revenue(stream_feed(spark, base, "currency_orders"), stream_feed(spark, base, "rate_history"), out, checkpoint)
+    return current_revenue(spark, out)
+
+
+HOURLY_CURRENCY_REVENUE_SQL = """
+SELECT currency, date_trunc('hour', order_time) AS hour_start, count(*) AS orders,
+       count(*) FILTER (WHERE rate IS NULL) AS unrated, sum(CAST(price * rate AS DECIMAL(38,4))) AS revenue
+FROM (
+""" + CURRENCY_ORDER_RATES_SQL + ") GROUP BY ALL"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from chronoframe.operators.joins import interval_join, session_ids, sliding_join, tumbling_join
 from chronoframe.operators.lateness import prior_max
 from chronoframe.operators.running import arrival_bucket, keyed_previous, keyed_running
-from chronoframe.session import configure
-from chronoframe.sources.tables import read_table
+from chronoframe.session import configure, work_dir
+from chronoframe.sources.tables import read_table, stream_feed
+from chronoframe.streaming.ledgers import PAYMENT_COLUMNS, payment_totals, read_ledger, update_ledger, payment_statuses
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -341,3 +342,20 @@ SELECT order_id, to_timestamp(created) AS created_at,
 FROM c WHERE NOT EXISTS (SELECT 1 FROM order_log p WHERE p.order_id = c.order_id AND event_type = 'pay'
                          AND ts_s BETWEEN created AND created + 900)
 """
+
+
+def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per payment transaction: what each side has, and which side is missing."""
+    configure(spark)
+    checkpoint = work_dir(spark, "payment-ledger")
+    update_ledger(payment_totals(stream_feed(spark, base, "order_log"), stream_feed(spark, base, "receipt_log")), checkpoint)
+    return payment_statuses(read_ledger(spark, checkpoint, PAYMENT_COLUMNS))
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH o AS (SELECT tx_id, count(*) AS n, min(ts_s) AS t FROM order_log WHERE tx_id <> '' GROUP BY tx_id),
+r AS (SELECT tx_id, count(*) AS n, min(ts_s) AS t FROM receipt_log WHERE tx_id <> '' GROUP BY tx_id)
+SELECT tx_id, coalesce(o.n, 0) AS order_events, coalesce(r.n, 0) AS receipts, o.t AS first_order_ts_s, r.t AS first_receipt_ts_s,
+       CASE WHEN r.n IS NULL THEN 'no_receipt' WHEN o.n IS NULL THEN 'no_order' ELSE 'matched' END AS status
+FROM o FULL JOIN r USING (tx_id)
+"""

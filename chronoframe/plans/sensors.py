@@ -23,8 +23,9 @@ from chronoframe.operators.running import (
     with_time_buckets,
 )
 from chronoframe.operators.windows import window_bounds
-from chronoframe.session import configure
-from chronoframe.sources.tables import read_table
+from chronoframe.session import configure, work_dir
+from chronoframe.sources.tables import read_table, stream_feed
+from chronoframe.streaming.ledgers import LEVEL_COLUMNS, level_counts, level_profiles, read_ledger, update_ledger
 
 HOT_SENSOR = "ws-hot-001"
 PLAIN_SENSOR = "ws-000-00001"
@@ -713,3 +714,21 @@ SELECT sensor_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*) AS
        avg(CAST(vc AS DOUBLE)) FILTER (WHERE vc <> -1) AS avg_vc
 FROM sensor_readings GROUP BY ALL
 """
+
+
+def sensor_level_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Profile of each sensor, kept up to date from the reading stream: readings, mean, top three levels, histogram."""
+    configure(spark)
+    checkpoint = work_dir(spark, "level-counts")
+    update_ledger(level_counts(stream_feed(spark, base, "sensor_readings")), checkpoint)
+    return level_profiles(read_ledger(spark, checkpoint, LEVEL_COLUMNS))
+
+
+SENSOR_LEVEL_PROFILE_SQL = """
+WITH c AS (SELECT sensor_id, vc, count(*) AS readings FROM sensor_readings WHERE vc IS NOT NULL GROUP BY ALL),
+t AS (SELECT sensor_id, avg(vc) AS avg_vc, list_sort(list(vc), 'DESC')[1:3] AS top_vc FROM sensor_readings
+      WHERE vc IS NOT NULL GROUP BY sensor_id)
+SELECT sensor_id, sum(readings)::BIGINT AS readings, any_value(avg_vc) AS avg_vc, any_value(top_vc) AS top_vc,
+       list({'vc': vc, 'readings': readings} ORDER BY vc) AS histogram
+FROM c JOIN t USING (sensor_id) GROUP BY sensor_id
+"""

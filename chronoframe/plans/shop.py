@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronoframe.operators.joins import session_ids
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival
 from chronoframe.operators.ranking import interval_top_n, shards_for
 from chronoframe.operators.lateness import window_span
@@ -295,15 +296,9 @@ def user_session_stats(spark: SparkSession, base: str, gap_seconds: int = 1800)
     views, cart adds and purchases.  Sessions are found with the two-level
     "previous row" scan, so a crawler producing a large share of the log is
     spread over its time buckets instead of landing in one task.
+    Actions at one time always share a session.
     """
-    from chronoframe.operators.running import keyed_previous, keyed_running, number_bucket
-
-    log = _log(spark, base)
-    order = [F.col("ts_s"), F.col("received_at")]
-    bucket = number_bucket(F.col("ts_s"), 3600)
-    prev = keyed_previous(log, ["user_id"], order, bucket, F.col("ts_s"), "_prev_ts")
-    starts = (F.col("_prev_ts").isNull() | (F.col("ts_s") - F.col("_prev_ts") > gap_seconds)).cast("int")
-    numbered = keyed_running(prev.withColumn("_start", starts), ["user_id"], order, bucket, {"session_no": ("sum", F.col("_start"))})
+    numbered = session_ids(_log(spark, base), "user_id", "ts_s", gap_seconds, with_bounds=False)
     b = F.col("behavior")
     return numbered.groupBy("user_id", "session_no").agg(
         F.timestamp_seconds(F.min("ts_s")).alias("session_start"),

@@ -64,3 +64,11 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def stream_feed(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read feed ``name`` under folder ``base`` as a stream, be it one file or a folder that grows.
+
+    Spark streams from folders and patterns, not from single files; this pattern fits one name only.
+    """
+    return stream_table(spark, f"{base.rstrip('/')}/{name}.[p]arquet", name, max_files_per_trigger)
