@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.session import configure, work_dir
+from chronoframe.sinks.daily import finished_loads, merge_load
 from chronoframe.sinks.keyvalue import upsert_snapshot
 from chronoframe.sources.tables import read_table
 
@@ -60,3 +61,35 @@ SELECT DISTINCT id, {'name': name, 'age': age, 'sex': sex, 'clazz': clazz} AS in
   SELECT *, max(updated_at) OVER (PARTITION BY id) AS mx FROM student_info WHERE clazz IS NOT NULL)
 WHERE updated_at = mx
 """
+
+
+def merge_student_days(records: DataFrame, root: str) -> None:
+    """Merge each day's records that have a class into the student table under ``root``, one load per day in order.
+
+    Of several records of an id on one day, the last one counts.
+    """
+    fields = ["name", "age", "sex", "clazz"]
+    kept = records.where(F.col("clazz").isNotNull()).withColumn("day", F.to_date("updated_at"))
+    for (day,) in kept.select("day").distinct().orderBy("day").collect():
+        last = F.max(F.struct("updated_at", *fields)).alias("r")
+        merge_load(kept.where(F.col("day") == day).groupBy("id").agg(last).select("id", *[f"r.{f}" for f in fields]), "id", str(day), root)
+
+
+def student_daily_merge(spark: SparkSession, base: str) -> DataFrame:
+    """What each daily load into the student table inserted, changed and left as it was."""
+    records, root = _records(spark, base), work_dir(spark, "student-merges")
+    merge_student_days(records, root)
+    return finished_loads(spark, root).select(F.col("load").cast("date").alias("day"), "inserted", "changed", "unchanged", "table_rows")
+
+
+STUDENT_DAILY_MERGE_SQL = """
+WITH d AS (SELECT *, CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS day FROM student_info WHERE clazz IS NOT NULL),
+l AS (SELECT DISTINCT ON (id, day) id, day, {'n': name, 'a': age, 's': sex, 'c': clazz} AS r FROM d
+      ORDER BY id, day, updated_at DESC, name DESC NULLS LAST, age DESC NULLS LAST, sex DESC NULLS LAST, clazz DESC),
+p AS (SELECT *, lag(r) OVER (PARTITION BY id ORDER BY day) AS before, row_number() OVER (PARTITION BY id ORDER BY day) AS k FROM l)
+SELECT day, count(*) FILTER (WHERE k = 1) AS inserted,
+       count(*) FILTER (WHERE k > 1 AND r IS DISTINCT FROM before) AS changed,
+       count(*) FILTER (WHERE k > 1 AND r IS NOT DISTINCT FROM before) AS unchanged,
+       CAST(sum(count(*) FILTER (WHERE k = 1)) OVER (ORDER BY day) AS BIGINT) AS table_rows
+FROM p GROUP BY day
+"""
