@@ -147,8 +147,10 @@ def mix_sources(
     lie in that order: partitions of equal size, each sorted, to be written as
     they are.  Every task that serves a stretch of slots knows all sources, so
     there should be thousands at most.
+    Existing columns with the new names are replaced.
     """
     spark = docs.sparkSession
+    docs = docs.drop("mix_position", "mix_slot", "mix_pass")
     order = F.xxhash64(*[F.col(c) for c in docs.columns if c != source])
     total = dict(docs.groupBy(source).count().collect())
     if not total:

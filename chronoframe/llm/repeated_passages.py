@@ -98,7 +98,7 @@ def cut_pieces(data: np.ndarray, length: int, width: int | None, wanted: np.ndar
 
 
 def _pieces(texts: DataFrame, length: int, width: int | None = None) -> DataFrame:
-    """``bucket``, ``around``, ``key``, ``first`` and ``number`` of all pieces, or of those in ``runs`` cut to ``width``."""
+    """``bucket``, ``around``, ``key``, ``first`` and ``number`` of all pieces, or of those in ``_runs`` cut to ``width``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +108,7 @@ def _pieces(texts: DataFrame, length: int, width: int | None = None) -> DataFram
                 for i, text in enumerate(part.column("_bytes")):
                     wanted = None
                     if width:
-                        runs = part.column("runs")[i].values
+                        runs = part.column("_runs")[i].values
                         first, number = runs.field("first").to_numpy(), runs.field("number").to_numpy()
                         wanted = np.unique(np.repeat(first - np.cumsum(number) + number, number) + np.arange(number.sum()))
                     found.append(cut_pieces(np.frombuffer(text.as_buffer(), np.uint8), length, width, wanted))
@@ -136,10 +136,10 @@ def _judged(pieces: DataFrame) -> DataFrame:
 
 
 def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    """``_key`` and ``runs`` (first start, number) of all strings that also start elsewhere."""
+    """``_key`` and ``_runs`` (first start, number) of all strings that also start elsewhere."""
 
     def by_text(pieces: DataFrame) -> DataFrame:
-        return pieces.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("first", "number")).alias("runs"))
+        return pieces.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("first", "number")).alias("_runs"))
 
     judged = _judged(_pieces(texts, length))
     settled = judged.where("settled")
@@ -159,7 +159,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     ``removed_from`` and ``removed_to`` list each removed stretch, in bytes.
     Every copy of a repeated passage goes, and so do passages that a document
     repeats itself.  Null counts as empty; texts under ``length`` bytes stay
-    whole, and equal rows count as repeats of each other.  What is left may end
+    whole, and equal rows count as repeats of each other.  Columns with
+    the names of new ones are replaced.  What is left may end
     inside a character, so it is binary.  ``length`` is a multiple of 4.
     """
     if length % 4:
@@ -187,7 +188,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
         return [pa.array(kept, pa.binary()), list_array(starts, pa.int32()), list_array(ends, pa.int32())]
 
     new = {"kept": "binary", "removed_from": "array<int>", "removed_to": "array<int>"}
-    return with_arrow_columns(joined, [F.col("_bytes"), F.col("runs")], new, cut).drop("_key", "_bytes", "runs")
+    return with_arrow_columns(joined, [F.col("_bytes"), F.col("_runs")], new, cut).drop("_key", "_bytes", "_runs")
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:

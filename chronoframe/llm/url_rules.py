@@ -9,6 +9,8 @@ is held only against rules that share a token with it.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,16 +65,39 @@ def written_rule(host: Column, path: Column, rules=SITE_RULES) -> Column:
     return found
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9) -> list[tuple[frozenset[str], str, float]]:
+def twin_tokens(labelled: DataFrame, least: float) -> dict[str, list[str]]:
+    """Tokens that ``least`` or more URLs hold and that always occur together, by the first of them.
+
+    There are no more of them than tokens in a URL, divided by the mining's support.
+    """
+    urls = F.xxhash64(F.array_sort("tokens")).cast("decimal(38,0)")
+    tokens = labelled.select(F.explode("tokens").alias("token"), urls.alias("urls"))
+    common = tokens.groupBy("token").agg(F.count("*").alias("n"), F.sum("urls").alias("urls")).where(F.col("n") >= least)
+    twins = common.groupBy("n", "urls").agg(F.sort_array(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {r["tokens"][0]: r["tokens"] for r in twins.collect()}
+
+
+def mine_rules(
+    labelled: DataFrame, support: float = 0.002, confidence: float = 0.9, least: int = 3
+) -> list[tuple[frozenset[str], str, float]]:
     """Token combinations that decide a verdict: (tokens, verdict, confidence).
 
     ``labelled`` has ``tokens`` and ``verdict``.  ``support`` bounds the number
-    of results: each covers that share of all labelled URLs at least.  Equal
-    URLs count as often as they occur.
+    of results: each covers that share of all labelled URLs, and ``least`` of
+    them.  Equal URLs count as often as they occur.
+
+    Tokens that always occur together are mined as one, else a single long
+    address would have a combination for each subset of its words.  Each of
+    them then stands in a rule of its own.
     """
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items"))
-    if baskets.isEmpty():
+    total = labelled.count()
+    if not total:
         return []
+    support = min(1.0, max(support, least / total))
+    twins = twin_tokens(labelled, support * total)
+    others = [t for tokens in twins.values() for t in tokens[1:]]
+    tokens = F.array_except("tokens", F.lit(others)) if others else F.col("tokens")
+    baskets = labelled.select(F.array_append(tokens, F.concat(F.lit("="), "verdict")).alias("items"))
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
     sure = rules.where(F.col("consequent")[0].startswith("=")).collect()
     kept: list[tuple[frozenset[str], str, float]] = []
@@ -80,7 +105,7 @@ def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float =
         tokens, verdict = frozenset(r["antecedent"]), r["consequent"][0][1:]
         if not any(t <= tokens and v == verdict and c >= r["confidence"] for t, v, c in kept):
             kept.append((tokens, verdict, r["confidence"]))
-    return kept
+    return [(frozenset(t), verdict, sure) for tokens, verdict, sure in kept for t in product(*(twins.get(t, [t]) for t in sorted(tokens)))]
 
 
 def mined_verdict(tokens: Column, rules: list[tuple[frozenset[str], str, float]], default: str = ALLOW) -> Column:

@@ -307,3 +307,19 @@ def test_encoded_documents_keep_the_order_of_the_mixture(spark, docs, tmp_path):
     expected = [r["doc_id"] for r in spark.read.parquet(path).orderBy("mix_position").collect()]
     assert found == expected
     assert encoded.agg(F.count_distinct("position"), F.max("position")).first() == (len(found), len(found) - 1)
+
+
+def test_columns_with_the_names_of_new_ones_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "s", PASSAGE, 5), (2, "t", PASSAGE, 5)], "doc_id long, source string, text string, runs long")
+    found = remove_repeats(docs.withColumn("kept", F.lit("old"))).collect()
+    assert [(bytes(r["kept"]), r["runs"]) for r in found] == [(b"", 5)] * 2
+    mixed = mix_sources(docs.withColumns({c: F.lit(-1) for c in ("mix_position", "mix_slot", "mix_pass")}))
+    assert sorted(mixed.columns) == sorted([*docs.columns, "mix_position", "mix_slot", "mix_pass"])
+    assert {r["mix_position"] for r in mixed.collect()} >= {0}
+
+
+def test_one_long_address_does_not_multiply_rules(spark):
+    urls = [("http://a.example.org/es/x", )] * 50 + [("http://b.com/fr/y",)] * 50 + [("http://c.com/de/" + "-".join(f"w{chr(97 + i)}" for i in range(26)),)] * 4
+    urls += [("http://unknown.net/wh",), ("http://unknown.net/es",)]
+    pages = spark.createDataFrame(urls, "url string")
+    assert [r["verdict"] for r in filter_urls(pages).where("host = 'unknown.net'").orderBy("url").collect()] == ["block", "block"]
