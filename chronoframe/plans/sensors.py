@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from chronoframe.operators.joins import session_ids
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival, tag_lateness
 from chronoframe.operators.ranking import top_n
 from chronoframe.operators.running import (
@@ -732,3 +733,50 @@ SELECT sensor_id, sum(readings)::BIGINT AS readings, any_value(avg_vc) AS avg_vc
        list({'vc': vc, 'readings': readings} ORDER BY vc) AS histogram
 FROM c JOIN t USING (sensor_id) GROUP BY sensor_id
 """
+
+
+def sensor_online_sessions(
+    spark: SparkSession, base: str, gap_seconds: int = 5, size_seconds: int = 10, slide_seconds: int = 2
+) -> DataFrame:
+    """When each sensor was online, by arrival time, with the most readings of a session in one sliding window.
+
+    More than ``gap_seconds`` without a reading end a session.  Readings are
+    counted per slide first, and only these counts are copied into the windows
+    that hold them, so neither a busy sensor nor a long session meets in one task.
+    """
+    second = 1_000_000
+    readings = _readings(spark, base).select("sensor_id", "received_at", F.unix_micros("received_at").alias("at"))
+    bucketed = with_time_buckets(readings, ["sensor_id"], "received_at")
+    numbered = session_ids(bucketed, "sensor_id", "at", gap_seconds * second, with_bounds=False, bucket=F.col("time_bucket"))
+    slides = numbered.groupBy("sensor_id", "session_no", F.floor(F.col("at") / (slide_seconds * second)).alias("slide")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    earlier = F.explode(F.sequence(F.lit(0), F.lit(size_seconds // slide_seconds - 1))).alias("back")
+    windows = (
+        slides.select("*", earlier)
+        .groupBy("sensor_id", "session_no", (F.col("slide") - F.col("back")).alias("window"))
+        .agg(
+            F.sum("n").alias("held"),
+            F.sum(F.when(F.col("back") == 0, F.col("n"))).alias("own"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+    )
+    return windows.groupBy("sensor_id", "session_no").agg(
+        F.min("first").alias("session_start"),
+        (F.max("last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        F.sum("own").alias("readings"),
+        F.max("held").alias("peak_readings"),
+    ).drop("session_no")
+
+
+SENSOR_ONLINE_SESSIONS_SQL = """
+WITH p AS (SELECT sensor_id, received_at AS t, lag(received_at) OVER (PARTITION BY sensor_id ORDER BY received_at) AS before
+           FROM sensor_readings),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR t - before > INTERVAL 5 SECOND THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sensor_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS k FROM p),
+w AS (SELECT sensor_id, k, epoch_us(t) // 2000000 - b AS w, count(*) AS n FROM s, range(5) r(b) GROUP BY ALL),
+m AS (SELECT sensor_id, k, max(n) AS peak FROM w GROUP BY ALL)
+SELECT sensor_id, min(t) AS session_start, max(t) + INTERVAL 5 SECOND AS session_end, count(*) AS readings, any_value(peak) AS peak_readings
+FROM s JOIN m USING (sensor_id, k) GROUP BY sensor_id, k
+"""

@@ -14,6 +14,7 @@ from chronoframe.operators.joins import session_ids
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival
 from chronoframe.operators.ranking import interval_top_n, shards_for
 from chronoframe.operators.lateness import window_span
+from chronoframe.operators.running import with_time_buckets
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure, materialize
 from chronoframe.sources.tables import read_table
@@ -298,7 +299,8 @@ def user_session_stats(spark: SparkSession, base: str, gap_seconds: int = 1800)
     spread over its time buckets instead of landing in one task.
     Actions at one time always share a session.
     """
-    numbered = session_ids(_log(spark, base), "user_id", "ts_s", gap_seconds, with_bounds=False)
+    log = with_time_buckets(_log(spark, base).withColumn("_at", F.timestamp_seconds("ts_s")), ["user_id"], "_at")
+    numbered = session_ids(log, "user_id", "ts_s", gap_seconds, with_bounds=False, bucket=F.col("time_bucket"))
     b = F.col("behavior")
     return numbered.groupBy("user_id", "session_no").agg(
         F.timestamp_seconds(F.min("ts_s")).alias("session_start"),

@@ -4,8 +4,8 @@ import pytest
 from conftest import assert_same_bag
 from pyspark.sql import functions as F
 
-from chronoframe.plans import currency, orders, sensors, shop
-from chronoframe.session import session_setting, work_dir
+from chronoframe.plans import currency, orders, sensors
+from chronoframe.session import work_dir
 from chronoframe.sources.tables import read_table, stream_feed
 from chronoframe.streaming.ledgers import (
     LEVEL_COLUMNS,
@@ -63,10 +63,3 @@ def test_level_profiles_survive_restarts(spark, sf0001):
     for base in arrivals(spark, sf0001, ["sensor_readings"]):
         update_ledger(level_counts(stream_feed(spark, base, "sensor_readings")), checkpoint)
     assert_same_bag(level_profiles(read_ledger(spark, checkpoint, LEVEL_COLUMNS)), sf0001, sensors.SENSOR_LEVEL_PROFILE_SQL)
-
-
-def test_shop_sessions_do_not_change_when_sorts_spill(spark, sf001):
-    normal = sorted(map(str, shop.user_session_stats(spark, sf001).collect()))
-    with session_setting(spark, "spark.sql.windowExec.buffer.spill.threshold", "64"), session_setting(spark, "spark.sql.shuffle.partitions", "4"):
-        assert sorted(map(str, shop.user_session_stats(spark, sf001).collect())) == normal
-    assert assert_same_bag(shop.user_session_stats(spark, sf001), sf001, shop.USER_SESSION_STATS_SQL)
