@@ -242,7 +242,10 @@ def order_receipt_match(spark: SparkSession, base: str) -> DataFrame:
 
     with_prev = keyed_previous(arrivals, ["tx_id"], order, bucket, F.col("side"), "_prev_side")
     starts = (F.col("_prev_side").isNull() | (F.col("_prev_side") != F.col("side"))).cast("int")
-    runs = keyed_running(with_prev.withColumn("_start", starts), ["tx_id"], order, bucket, {"run": ("sum", F.col("_start"))})
+    # Equal arrivals share a run, whichever of them the scan before took for its start.
+    runs = keyed_running(
+        with_prev.withColumn("_start", starts), ["tx_id"], order, bucket, {"run": ("sum", F.col("_start"))}, peers=True
+    )
     row = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)])
     per_run = runs.groupBy("tx_id", "run").agg(
         F.first("side").alias("side"),

@@ -394,8 +394,11 @@ def sensor_ttl_last_value(spark: SparkSession, base: str, ttl_seconds: int = 5,
     position = F.struct(F.col("received_at").alias("r"), F.col("ts_ms").alias("t"), F.col("vc").alias("o"))
     staged = with_prev.withColumn("_pos", position).withColumn("_brk", F.when(gap, F.col("_pos")))
     stored = F.when(F.col("vc") > store_above, F.struct(F.col("_pos").alias("p"), F.col("vc").alias("v")))
-    # the last store strictly before each reading, in one scan; the break at the reading itself is added below
-    out = _running(staged, {"_last": ("max", stored), "_prev_brk": ("max", F.col("_brk"))}, exclusive=True)
+    # the last store strictly before each reading, in one scan; the break at the reading itself is added below;
+    # of equal readings, the one that the scan before took for a break comes first here too
+    order = [*reading_order(), F.col("_brk").isNull()]
+    latest = {"_last": ("max", stored), "_prev_brk": ("max", F.col("_brk"))}
+    out = keyed_running(staged, ["sensor_id"], order, F.col("time_bucket"), latest, exclusive=True)
     last_break = F.greatest(F.col("_prev_brk"), F.col("_brk"))
     remembered = F.when(F.col("_last.p") >= last_break, F.col("_last.v"))
     return out.select("sensor_id", "ts_ms", "received_at", "vc", remembered.alias("remembered"))

@@ -1,15 +1,35 @@
 """Sessions by silence, also when sorts spill to disk."""
 
+import pytest
 from conftest import assert_same_bag
+from pyspark.sql import functions as F
 
-from chronoframe.plans import sensors, shop
-from chronoframe.session import session_setting
+from chronoframe.plans import orders, sensors, shop
+from chronoframe.session import session_setting, work_dir
 
 
-def test_shop_sessions_do_not_change_when_sorts_spill(spark, sf001):
-    normal = sorted(map(str, shop.user_session_stats(spark, sf001).collect()))
-    with session_setting(spark, "spark.sql.windowExec.buffer.spill.threshold", "64"), session_setting(spark, "spark.sql.shuffle.partitions", "4"):
-        assert sorted(map(str, shop.user_session_stats(spark, sf001).collect())) == normal
+SPILL = ["spark.sql.windowExec.buffer.spill.threshold", "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold"]
+
+
+@pytest.mark.parametrize("job", [shop.user_session_stats, orders.order_receipt_match, sensors.sensor_ttl_last_value])
+def test_rows_do_not_change_when_sorts_spill(spark, sf001, job):
+    normal = sorted(map(str, job(spark, sf001).collect()))
+    few = session_setting(spark, "spark.sql.shuffle.partitions", "4")
+    with session_setting(spark, SPILL[0], "64"), session_setting(spark, SPILL[1], "64"), few:
+        assert sorted(map(str, job(spark, sf001).collect())) == normal
+
+
+def test_equal_readings_at_a_break(spark):
+    """Made-up readings: two equal ones follow a long silence, so only the second remembers the first."""
+    base = work_dir(spark, "readings")
+    rows = [("a", 1000, 50, 0), ("a", 2000, 60, 30), ("a", 2000, 60, 30), ("a", 3000, 5, 31)]
+    readings = spark.createDataFrame(rows, "sensor_id string, ts_ms long, vc int, s long")
+    readings.select("sensor_id", "ts_ms", "vc", F.timestamp_seconds("s").alias("received_at")).write.parquet(f"{base}/sensor_readings.parquet")
+    found = sensors.sensor_ttl_last_value(spark, base).orderBy("received_at", F.col("remembered").asc_nulls_first()).collect()
+    assert [r["remembered"] for r in found] == [None, None, 60, 60]
+
+
+def test_shop_sessions_equal_sql(spark, sf001):
     assert assert_same_bag(shop.user_session_stats(spark, sf001), sf001, shop.USER_SESSION_STATS_SQL)
 
 
