@@ -16,8 +16,9 @@ from chronoframe.operators.lateness import closing_times, pane_first_arrival
 from chronoframe.operators.ranking import interval_top_n, shards_for
 from chronoframe.operators.lateness import window_span
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
-from chronoframe.session import configure, materialize
-from chronoframe.sources.tables import read_table
+from chronoframe.session import configure, materialize, work_dir
+from chronoframe.sources.tables import read_table, stream_feed
+from chronoframe.streaming.ad_ranking import current_ranking, run_ad_ranking
 
 # local calendar day of the ad network, as an offset from UTC in seconds
 LOCAL_OFFSET_SECONDS = 8 * 3600
@@ -194,3 +195,19 @@ SELECT ad_id, CAST(to_timestamp(ts_s + 28800) AT TIME ZONE 'UTC' AS DATE) AS loc
        count(*) AS clicks, count(DISTINCT user_id) AS users
 FROM ad_click_log GROUP BY ALL
 """
+
+
+def top_ads_without_fraud(spark: SparkSession, base: str) -> DataFrame:
+    """Top three (province, ad) pairs per sliding hour from the click stream, by the first 99 clicks per user, ad and local day."""
+    configure(spark)
+    root = work_dir(spark, "ad-ranking")
+    run_ad_ranking(stream_feed(spark, base, "ad_click_log"), root)
+    return current_ranking(spark, root)
+
+
+VALID_CLICKS_SQL = """
+SELECT * FROM ad_click_log QUALIFY row_number() OVER (
+    PARTITION BY user_id, ad_id, (ts_s + 28800) // 86400
+    ORDER BY received_at, ts_s, province NULLS FIRST, city NULLS FIRST) <= 99
+"""
+TOP_ADS_WITHOUT_FRAUD_SQL = TOP_ADS_BY_PROVINCE_SQL.replace("FROM ad_click_log", f"FROM ({VALID_CLICKS_SQL})")

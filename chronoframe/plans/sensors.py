@@ -26,6 +26,7 @@ from chronoframe.operators.running import (
 from chronoframe.operators.windows import window_bounds
 from chronoframe.session import configure, work_dir
 from chronoframe.sources.tables import read_table, stream_feed
+from chronoframe.streaming.corrections import current_windows, run_corrections
 from chronoframe.streaming.ledgers import LEVEL_COLUMNS, level_counts, level_profiles, read_ledger, update_ledger
 
 HOT_SENSOR = "ws-hot-001"
@@ -530,6 +531,27 @@ SELECT l.sensor_id, make_timestamp((l.e - 10000) * 1000), make_timestamp(l.e * 1
        coalesce(o.n, 0) + l.i FROM l LEFT JOIN o USING (sensor_id, e)
 """
 
+
+
+def sensor_window_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor and ten-second window of the reading stream: readings counted at first, added late, and lost."""
+    configure(spark)
+    root = work_dir(spark, "window-corrections")
+    run_corrections(stream_feed(spark, base, "sensor_readings"), root)
+    return current_windows(spark, root)
+
+
+SENSOR_WINDOW_CORRECTIONS_SQL = """
+WITH r AS (SELECT *, (ts_ms // 10000) * 10000 + 10000 AS e,
+                  max(ts_ms) OVER (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS m
+           FROM sensor_readings),
+k AS (SELECT *, CASE WHEN m IS NULL OR m < e + 3000 THEN 0 WHEN m < e + 5000 THEN 1 ELSE 2 END AS late FROM r)
+SELECT sensor_id, make_timestamp((e - 10000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
+       count(*) FILTER (WHERE late = 0) AS first_readings, count(*) FILTER (WHERE late = 1) AS corrections,
+       count(*) FILTER (WHERE late = 2) AS lost, sum(vc) FILTER (WHERE late < 2) AS vc_sum
+FROM k GROUP BY sensor_id, e
+"""
+
 # ---------------------------------------------------------------- event-time windows
 
 

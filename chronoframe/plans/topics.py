@@ -15,7 +15,7 @@ from chronoframe.operators.lateness import closing_times, is_on_time, pane_first
 from chronoframe.operators.running import keyed_sequence_number, number_bucket
 from chronoframe.operators.windows import window_bounds
 from chronoframe.session import configure, work_dir
-from chronoframe.sources.tables import read_table
+from chronoframe.sources.tables import read_table, stream_feed
 from chronoframe.sources.topics import (
     csv_field,
     decode_browse,
@@ -25,6 +25,7 @@ from chronoframe.sources.topics import (
     string_field,
     topic,
 )
+from chronoframe.streaming.episodes import current_episodes, run_episodes
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -359,3 +360,24 @@ s AS (SELECT s.*, (SELECT level FROM r WHERE r.eff <= make_timestamp(s.ts_ms * 1
                    ORDER BY r.eff DESC, r.level DESC LIMIT 1) AS lv FROM sensor_readings s)
 SELECT sensor_id, ts_ms, vc, coalesce(lv, 0) AS threshold FROM s WHERE vc > coalesce(lv, 0)
 """
+
+
+def sensor_alert_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken runs of readings above the alarm level in force, from a stream of readings and one of alarm levels."""
+    configure(spark)
+    root = work_dir(spark, "alert-episodes")
+    levels = threshold_rules(stream_feed(spark, base, "topic_messages"))
+    run_episodes(stream_feed(spark, base, "sensor_readings"), levels, root)
+    return current_episodes(spark, root)
+
+
+SENSOR_ALERT_EPISODES_SQL = """
+WITH r AS (SELECT msg_ts AS eff, max(try_cast(trim(value) AS BIGINT)) AS level
+           FROM topic_messages WHERE topic = 'thresholds' AND try_cast(trim(value) AS BIGINT) IS NOT NULL GROUP BY msg_ts),
+s AS (SELECT sensor_id, ts_ms, vc, vc > coalesce(r.level, 0) AS high
+      FROM (SELECT *, make_timestamp(ts_ms * 1000) AS at FROM sensor_readings WHERE vc IS NOT NULL) x ASOF LEFT JOIN r ON x.at >= r.eff),
+n AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts_ms, vc)
+                - row_number() OVER (PARTITION BY sensor_id, high ORDER BY ts_ms, vc) AS run FROM s)
+SELECT sensor_id, min(ts_ms) AS start_ts_ms, max(ts_ms) AS end_ts_ms, count(*) AS readings, max(vc) AS peak_vc
+FROM n WHERE high GROUP BY sensor_id, run
+"""
