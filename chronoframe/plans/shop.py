@@ -18,6 +18,7 @@ from chronoframe.operators.running import with_time_buckets
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure, materialize
 from chronoframe.sources.tables import read_table
+from chronoframe.streaming.hot_windows import HotWindows
 
 PAGE_VIEW = "pv"
 
@@ -69,6 +70,11 @@ FROM r WHERE rk <= 3
 """
 
 
+def hot_items_as_they_close(log: DataFrame) -> HotWindows:
+    """The ranking of :func:`hot_items` over a stream of the log; each window is written once, when it closes."""
+    return HotWindows(log, ["item_id"], "ts_s", F.col("behavior") == PAGE_VIEW, size=3600, slide=300, delay=5, count="views")
+
+
 def page_view_total(spark: SparkSession, base: str) -> DataFrame:
     """Number of page views in the whole log (one row)."""
     return _log(spark, base).where(F.col("behavior") == PAGE_VIEW).agg(F.count(F.lit(1)).alias("page_views"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chronoframe.operators.ranking import interval_top_n, shards_for, top_n
 from chronoframe.operators.windows import window_bounds
-from chronoframe.streaming.arrivals import BatchTables, Progress, advance, run_batches, with_earlier_top
+from chronoframe.streaming.arrivals import BatchTables, Progress, advance, open_windows, run_batches, with_earlier_top
 
 KEYS = ["user_id", "ad_id", "day"]
 CLICK = "user_id bigint, ad_id bigint, province string, city string, ts_s bigint, received_at timestamp"
@@ -41,11 +41,7 @@ def run_ad_ranking(
         valid = tables.written("valid", f"{CLICK}, day bigint")
         tables.write("passed", valid.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("clicks")))
 
-        pane = F.floor(F.col("ts_s") / slide)
-        still_open = F.floor((F.col("earlier_top") - delay) / slide) + 1
-        timed = with_earlier_top(valid, "ts_s", tables.progress).withColumns(
-            {"m_from": F.greatest(pane + 1, still_open), "m_to": pane + 1 + size // slide}
-        )
+        timed = with_earlier_top(valid, "ts_s", tables.progress).withColumns(open_windows("ts_s", size, slide, delay))
         tables.write("late", timed.where("m_from >= m_to").select(*batch.columns))
         counts = timed.where("m_from < m_to").groupBy("province", "ad_id", "m_from", "m_to").agg(F.count(F.lit(1)).alias("w"))
         tables.write("ranges", counts)

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.operators.lateness import prior_max
@@ -100,3 +100,13 @@ def advance(rows: DataFrame, ts: str, held: Progress, arrival: str = "received_a
     earlier, top = rows.agg(F.max(F.when(at < last, F.col(ts))), F.max(ts)).first()
     held_earlier = held.top if held.arrival is not None and held.arrival < last else held.earlier_top
     return Progress(last, largest(earlier, held_earlier), largest(top, held.top))
+
+
+def open_windows(ts: str, size: int, slide: int, delay: int) -> dict[str, Column]:
+    """Sliding windows of a row that are open when it arrives, as numbers ``m_from`` to ``m_to`` (exclusive) of their ends.
+
+    A window closes once some row is ``delay`` or more past its end.
+    """
+    pane = F.floor(F.col(ts) / slide)
+    still_open = F.floor((F.col("earlier_top") - delay) / slide) + 1
+    return {"m_from": F.greatest(pane + 1, still_open), "m_to": pane + 1 + size // slide}

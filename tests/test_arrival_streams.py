@@ -5,7 +5,7 @@ from conftest import assert_same_bag, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chronoframe.plans import ads, sensors, topics
+from chronoframe.plans import ads, sensors, shop, topics
 from chronoframe.session import work_dir
 from chronoframe.sources.tables import read_table, stream_feed
 from chronoframe.streaming import ad_ranking, arrivals, corrections, episodes
@@ -63,6 +63,17 @@ def test_ad_ranking_across_restarts(spark, sf0001):
     assert assert_same_bag(ad_ranking.late_clicks(spark, root), sf0001, late)
 
 
+def test_hot_items_are_written_once_when_their_window_closes(spark, sf0001):
+    root, before = work_dir(spark, "items"), set()
+    for base in growing_feed(spark, sf0001, "user_behavior"):
+        ranking = shop.hot_items_as_they_close(stream_feed(spark, base, "user_behavior"))
+        ranking.run(root)
+        closed = spark_rows(ranking.closed_windows(spark, root))
+        assert before < set(closed) and len(set(closed)) == len(closed)
+        before = set(closed)
+    assert_same_bag(ranking.closed_windows(spark, root).unionByName(ranking.open_windows(spark, root)), sf0001, shop.HOT_ITEMS_SQL)
+
+
 def test_episodes_split_and_join_as_readings_and_levels_arrive(spark, sf0001):
     root, folder = work_dir(spark, "episodes"), work_dir(spark, "shuffled")
     for part in range(3):

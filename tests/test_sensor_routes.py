@@ -122,6 +122,10 @@ def test_replayable_source_stream_restarts(spark, sf001, tmp_path):
     run_once()
     shutil.copy(src, feed / "b.parquet")
     run_once()
+    # a third file sorts before the others
+    shutil.copy(src, feed / "0.parquet")
+    run_once()
+    run_once()
     got = Counter(spark_rows(spark.read.parquet(out)))
     one = Counter(duck_rows(sf001, "SELECT sensor_id, ts_ms, vc, received_at FROM sensor_readings"))
-    assert got == one + one
+    assert got == one + one + one
