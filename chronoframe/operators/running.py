@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronoframe.session import bounded_broadcast
+
 _PARTIAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
@@ -133,8 +135,10 @@ def with_time_buckets(
     Rows are counted per key and ``grain_seconds`` of time, and a key starts a
     new bucket each time its running total passes another ``rows_per_bucket``.
     Bursts, gaps and stray times therefore don't change the size of a bucket:
-    it holds at most ``rows_per_bucket`` rows and one grain more.  Rows without
-    a key or time get a null bucket.
+    it holds at most ``rows_per_bucket`` rows and one grain more.
+
+    Bucket 0 needs no look-up.  Only keys with more rows than one bucket holds
+    have others, so the table of buckets is small and usually broadcast.
     """
     key = list(key)
     staged = df.withColumn("_grain", arrival_bucket(F.col(ts), grain_seconds))
@@ -144,5 +148,6 @@ def with_time_buckets(
         staged.groupBy(*key, "_grain")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .select(*key, "_grain", F.floor(before / F.lit(rows_per_bucket)).alias(name))
+        .where(F.col(name) > 0)
     )
-    return staged.join(cuts, [*key, "_grain"], "left").drop("_grain")
+    return staged.join(bounded_broadcast(cuts), [*key, "_grain"], "left").drop("_grain").fillna(0, [name])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chronoframe.operators.routing import (
     filter_with,
-    iterate,
     map_with_setup,
     redistribute,
     route,
@@ -188,16 +187,14 @@ def sensor_key_partitioning(spark: SparkSession, base: str, how: str = "hash", n
 
 
 def increment_until_ten(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
-    """Feed each level back through ``+1`` while the result stays below ``limit``; emit every fed-back value."""
-    seeds = _readings(spark, base).where(F.col("vc").isNotNull()).select(
-        "sensor_id", "ts_ms", F.col("vc").alias("value")
-    )
-    out = iterate(
-        seeds,
-        lambda df: df.withColumn("value", F.col("value") + F.lit(1)),
-        lambda df: F.col("value") < limit,
-    )
-    return out.select("sensor_id", "ts_ms", F.col("round").cast("int").alias("round"), "value")
+    """Feed each level back through ``+1`` while the result stays below ``limit``; emit every fed-back value.
+
+    The number of rounds follows from the level, so one pass makes all of them.
+    Steps whose rounds can't be told beforehand go through :func:`~chronoframe.operators.routing.iterate`.
+    """
+    rounds = F.explode(F.sequence(F.lit(1), F.lit(limit - 1) - F.col("vc"))).alias("round")
+    fed_back = _readings(spark, base).where(F.col("vc") < limit - 1).select("sensor_id", "ts_ms", rounds, "vc")
+    return fed_back.select("sensor_id", "ts_ms", "round", (F.col("vc") + F.col("round")).alias("value"))
 
 
 INCREMENT_UNTIL_TEN_SQL = """

@@ -805,3 +805,37 @@ m AS (SELECT sensor_id, k, max(n) AS peak FROM w GROUP BY ALL)
 SELECT sensor_id, min(t) AS session_start, max(t) + INTERVAL 5 SECOND AS session_end, count(*) AS readings, any_value(peak) AS peak_readings
 FROM s JOIN m USING (sensor_id, k) GROUP BY sensor_id, k
 """
+
+
+def sensor_hourly_series(spark: SparkSession, base: str, longest_gap: int = 6) -> DataFrame:
+    """Mean level per sensor and hour, with gaps of up to ``longest_gap`` hours filled on a straight line.
+
+    Fault codes are left out, and a reading delivered again counts once.
+    """
+    valid = _readings(spark, base).where("vc <> -1").select("sensor_id", "ts_ms", "vc").distinct()
+    hours = valid.groupBy("sensor_id", F.floor(F.col("ts_ms") / 3_600_000).alias("hour")).agg(
+        F.avg("vc").alias("level"), F.count(F.lit(1)).alias("readings")
+    )
+    order = Window.partitionBy("sensor_id").orderBy("hour")
+    span = F.lead("hour").over(order) - F.col("hour")
+    steps = hours.withColumns({"span": span, "next_level": F.lead("level").over(order)}).withColumn(
+        "step", F.explode(F.sequence(F.lit(0), F.when(F.col("span") <= longest_gap + 1, F.col("span") - 1).otherwise(0).cast("int")))
+    )
+    filled = F.col("level") + (F.col("next_level") - F.col("level")) * F.col("step") / F.col("span")
+    return steps.select(
+        "sensor_id",
+        F.timestamp_seconds((F.col("hour") + F.col("step")) * 3600).alias("hour_start"),
+        F.when(F.col("step") == 0, F.col("level")).otherwise(filled).alias("level"),
+        F.when(F.col("step") == 0, F.col("readings")).otherwise(0).alias("readings"),
+    )
+
+
+SENSOR_HOURLY_SERIES_SQL = """
+WITH h AS (SELECT sensor_id, ts_ms // 3600000 AS h, avg(vc) AS level, count(*) AS readings
+           FROM (SELECT DISTINCT sensor_id, ts_ms, vc FROM sensor_readings WHERE vc <> -1) GROUP BY ALL),
+n AS (SELECT *, lead(h) OVER w AS h2, lead(level) OVER w AS level2 FROM h WINDOW w AS (PARTITION BY sensor_id ORDER BY h))
+SELECT sensor_id, to_timestamp(h * 3600) AS hour_start, level, readings FROM h
+UNION ALL
+SELECT sensor_id, to_timestamp((h + i) * 3600), level + (level2 - level) * i / (h2 - h), 0
+FROM n, range(1, 7) r(i) WHERE h + i < h2 AND h2 - h <= 7
+"""

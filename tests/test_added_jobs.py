@@ -1,10 +1,12 @@
 import pytest
 from conftest import assert_same_bag
 
-from chronoframe.plans import ads, marketing, orders, sensors, shop
+from chronoframe.plans import ads, feeds, marketing, orders, sensors, shop
 
 CASES = [
     (sensors.sensor_daily_summary, sensors.SENSOR_DAILY_SUMMARY_SQL),
+    (sensors.sensor_hourly_series, sensors.SENSOR_HOURLY_SERIES_SQL),
+    (feeds.watermark_delay_choice, feeds.WATERMARK_DELAY_CHOICE_SQL),
     (marketing.app_channel_funnel, marketing.APP_CHANNEL_FUNNEL_SQL),
     (ads.ad_daily_reach, ads.AD_DAILY_REACH_SQL),
     (shop.buyer_retention, shop.BUYER_RETENTION_SQL),

@@ -23,6 +23,17 @@ def test_matches_expected_sql(spark, sf001, odd, job, sql):
         assert assert_same_bag(job(spark, base), base, sql) > 0
 
 
+def test_iterated_steps_equal_the_single_pass(spark, odd):
+    from pyspark.sql import functions as F
+
+    from chronoframe.operators.routing import iterate
+
+    seeds = r._readings(spark, odd).where("vc is not null").select("sensor_id", "ts_ms", F.col("vc").alias("value"))
+    found = iterate(seeds, lambda rows: rows.withColumn("value", F.col("value") + 1), lambda rows: F.col("value") < 10)
+    want = r.increment_until_ten(spark, odd).select("sensor_id", "ts_ms", "round", "value")
+    assert Counter(spark_rows(found.select(*want.columns))) == Counter(spark_rows(want))
+
+
 def test_predicate_forms_agree(spark, sf001):
     from chronoframe.operators.routing import filter_with
 
