@@ -29,16 +29,23 @@ def with_message_id(df: DataFrame, content: Sequence[str], name: str = "message_
     )
 
 
+def kafka_messages(df: DataFrame) -> DataFrame:
+    """``key`` and ``value`` as text, and every other column as a header of its name; null columns give no header."""
+    others = [c for c in df.columns if c not in ("key", "value")]
+    headers = [F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))) for c in others]
+    carried = [F.array_compact(F.array(*headers)).alias("headers")] if headers else []
+    return df.select(F.col("key").cast("string"), F.col("value").cast("string"), *carried)
+
+
 def write_topic(df: DataFrame, path: str, kafka_options: dict[str, str] | None = None) -> None:
-    """Append messages (``key``, ``value`` and any headers) to a topic.
+    """Append messages (``key``, ``value`` and any headers, such as a message id) to a topic.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) the
     frame goes through Spark's Kafka sink; otherwise it is appended to the
     topic folder ``path``.
     """
     if kafka_options:
-        df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").write.format("kafka") \
-            .options(**kafka_options).save()
+        kafka_messages(df).write.format("kafka").options(**kafka_options).save()
         return
     df.write.mode("append").parquet(path)
 

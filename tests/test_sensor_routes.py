@@ -104,6 +104,15 @@ def test_lines_to_topic(spark, sf001, odd):
         assert assert_same_bag(r.sensor_lines_to_topic(spark, base), base, r.SENSOR_LINES_TO_TOPIC_SQL) > 0
 
 
+def test_kafka_messages_carry_their_id(spark):
+    from chronoframe.sinks.topics import kafka_messages
+
+    rows = spark.createDataFrame([("a", "1", "id-1"), ("b", "2", None)], "key string, value string, message_id string")
+    found = [[(h["key"], bytes(h["value"])) for h in m["headers"]] for m in kafka_messages(rows).orderBy("key").collect()]
+    assert found == [[("message_id", b"id-1")], []]
+    assert kafka_messages(rows.drop("message_id")).columns == ["key", "value"]
+
+
 def test_replayable_source_batch(spark, sf001, odd):
     for base in (sf001, odd):
         assert assert_same_bag(r.custom_replayable_source(spark, base), base, r.CUSTOM_REPLAYABLE_SOURCE_SQL) > 0
