@@ -128,9 +128,3 @@ def tag_lateness(df: DataFrame, ts: str, arrival: str, delay: int) -> DataFrame:
         .withColumn("is_late", F.coalesce(F.col(ts) < F.col("watermark"), F.lit(False)))
         .drop("_prior")
     )
-
-
-def window_span(closing: DataFrame) -> int:
-    """Number of grid points between the first and last index of a (materialized) closing table."""
-    row = closing.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).collect()[0]
-    return 0 if row.lo is None else int(row.hi - row.lo + 1)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank_name: str = "rank") -> DataFrame:
@@ -22,6 +22,10 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     )
 
 
+#: Counts that a ranking task holds at once; a bound on memory, not on groups.
+CELLS = 2_000_000
+
+
 def interval_top_n(
     intervals: DataFrame,
     group: Sequence[str],
@@ -29,7 +33,7 @@ def interval_top_n(
     block: int,
     count_name: str = "cnt",
     rank_name: str = "rank",
-    shards: int = 1,
+    rows_per_task: int = 500_000,
 ) -> DataFrame:
     """Top ``n`` groups per window end, from weighted intervals of window ends.
 
@@ -41,96 +45,84 @@ def interval_top_n(
 
     Copying every pane partial into each of its windows grows the data by
     ``size / slide``.  Instead the window-end axis is cut into blocks of
-    ``block`` ends; each interval is clipped to the (at most two, when
-    ``block`` is at least the interval length) blocks it touches, and one
-    task per block sweeps the interval starts and ends in order, keeping the
-    groups' current counts in a heap.  Work is linear in intervals plus
-    windows.  The sweep emits runs of windows with an unchanged ranking,
-    which Spark expands.  Groups can also be spread over ``shards`` by hash
-    (see :func:`shards_for`): each
-    (block, shard) task ranks its own groups, and a final ``row_number``
-    over the at most ``shards * n`` candidates per window picks the overall
-    top ``n`` (every group lives in one shard, so this is exact).  Ranks
-    order by count descending, then by the group columns ascending with
-    nulls first.  Returns ``m``, ``rank``, the group columns and
-    ``count_name``.
+    ``block`` ends, and each interval is clipped to the (at most two, when
+    ``block`` is at least the interval length) blocks it touches.  A task
+    notes where counts rise and fall, and running sums along the block give
+    every group's count in every window.  A block with more than
+    ``rows_per_task`` intervals is dealt by group to several tasks, and a
+    last ranking of each task's best ``n`` picks the overall ones, which is
+    exact because every group lives in one task.  Ranks order by count
+    descending, then by the group columns ascending with nulls first.
+    Returns ``m``, ``rank``, the group columns and ``count_name``.
     """
-    group = list(group)
+    names = list(group)
     b = F.col("_block")
     first = F.floor(F.col("m_from") / F.lit(block))
     last = F.floor((F.col("m_to") - F.lit(1)) / F.lit(block))
+    blocks = F.explode(F.sequence(first, last)).alias("_block")
+    # At most one row for every rows_per_task intervals, so it can be broadcast.
+    busy = (
+        intervals.select(blocks)
+        .groupBy("_block")
+        .agg(F.ceil(F.count(F.lit(1)) / rows_per_task).alias("_shards"))
+        .where("_shards > 1")
+    )
     clipped = (
-        intervals.withColumn("_block", F.explode(F.sequence(first, last)))
-        .withColumn("m_from", F.greatest(F.col("m_from"), b * F.lit(block)))
-        .withColumn("m_to", F.least(F.col("m_to"), (b + F.lit(1)) * F.lit(block)))
-        .withColumn("_shard", F.pmod(F.xxhash64(*group), F.lit(shards)) if group else F.lit(0))
-        .select("_block", "_shard", *group, "m_from", "m_to", F.col("w").cast("long").alias("w"))
+        intervals.select("*", blocks)
+        .join(F.broadcast(busy), "_block", "left")
+        .select(
+            "_block",
+            F.pmod(F.xxhash64(*names), F.coalesce("_shards", F.lit(1))).alias("_shard"),
+            *names,
+            (F.greatest(F.col("m_from"), b * block) - b * block).alias("_from"),
+            (F.least(F.col("m_to"), (b + 1) * block) - b * block).alias("_to"),
+            F.col("w").cast("long").alias("w"),
+        )
     )
-    fields = [intervals.schema[g] for g in group]
     schema = StructType(
-        [StructField("m_from", LongType()), StructField("m_to", LongType()), StructField(rank_name, IntegerType())]
-        + [StructField(f.name, f.dataType) for f in fields]
+        [StructField("m", LongType())]
+        + [StructField(name, intervals.schema[name].dataType) for name in names]
         + [StructField(count_name, LongType())]
     )
-    names = list(group)
-
-    def sweep(pdf):
-        import heapq
-
-        import pandas as pd
-
-        keys = list(zip(*[pdf[c] for c in names])) if names else [()] * len(pdf)
-        events: dict[int, list] = {}
-        for key, lo, hi, w in zip(keys, pdf["m_from"].tolist(), pdf["m_to"].tolist(), pdf["w"].tolist()):
-            events.setdefault(lo, []).append((key, w))
-            events.setdefault(hi, []).append((key, -w))
 
-        def order(key):
-            return tuple((0, 0) if v is None or (isinstance(v, float) and v != v) else (1, v) for v in key)
-
-        counts: dict = {}
-        heap: list = []
-        out = []
-        points = sorted(events)
-        for i, m in enumerate(points):
-            for key, delta in events[m]:
-                c = counts.get(key, 0) + delta
-                if c:
-                    counts[key] = c
-                    heapq.heappush(heap, (-c, order(key), key))
-                else:
-                    counts.pop(key, None)
-            if not counts or i + 1 == len(points):
-                continue
-            best = []
-            while heap and len(best) < n:
-                negc, ordk, key = heapq.heappop(heap)
-                if counts.get(key) == -negc and (not best or best[-1][2] != key):
-                    best.append((negc, ordk, key))
-            for item in best:
-                heapq.heappush(heap, item)
-            for r, (negc, _, key) in enumerate(best, start=1):
-                out.append((m, points[i + 1], r, *key, -negc))
-        return pd.DataFrame(out, columns=["m_from", "m_to", rank_name, *names, count_name])
-
-    runs = clipped.groupBy("_block", "_shard").applyInPandas(sweep, schema)
-    local = runs.select(
-        F.explode(F.sequence(F.col("m_from"), F.col("m_to") - F.lit(1))).alias("m"), rank_name, *group, count_name
-    )
-    if shards == 1:
-        return local
-    order = [F.col(count_name).desc()] + [F.col(g).asc_nulls_first() for g in group]
-    return top_n(local.drop(rank_name), ["m"], order, n, rank_name)
-
-
-def shards_for(spark, blocks: int, rows: int | None = None, rows_per_task: int = 500_000, cap: int = 4096) -> int:
-    """Group shards for :func:`interval_top_n`.
-
-    Enough (block, shard) tasks to keep every core busy, and, when the
-    interval count ``rows`` is known, few enough intervals per task
-    (``rows_per_task``) for the in-task sweep to stay small.
-    """
-    blocks = max(1, blocks)
-    by_cores = -(-2 * spark.sparkContext.defaultParallelism // blocks)
-    by_rows = -(-rows // (blocks * rows_per_task)) if rows else 1
-    return max(1, min(cap, max(by_cores, by_rows)))
+    def best(pdf):
+        import numpy as np
+
+        if names:
+            pdf = pdf.sort_values(names, na_position="first")
+            number = pdf.groupby(names, dropna=False, sort=False).ngroup().to_numpy()
+        else:
+            number = np.zeros(len(pdf), np.int64)
+        starts = np.append(np.flatnonzero(np.diff(number, prepend=-1)), len(pdf))
+        rise, fall, w = (pdf[c].to_numpy() for c in ("_from", "_to", "w"))
+        ends = np.arange(block)
+        counts, owners = np.zeros((0, block), np.int64), np.zeros((0, block), np.int64)
+        step = max(1, CELLS // block)
+        for at in range(0, len(starts) - 1, step):
+            some = np.arange(at, min(at + step, len(starts) - 1))
+            rows = slice(starts[at], starts[some[-1] + 1])
+            change = np.zeros((len(some), block + 1), np.int64)
+            np.add.at(change, (number[rows] - at, rise[rows]), w[rows])
+            np.subtract.at(change, (number[rows] - at, fall[rows]), w[rows])
+            # Earlier groups stand first, and argmax takes the first of equal counts.
+            counts = np.concatenate([counts, np.cumsum(change[:, :-1], axis=1)])
+            owners = np.concatenate([owners, np.broadcast_to(some[:, None], (len(some), block))])
+            chosen = []
+            for _ in range(min(n, len(counts))):
+                top = counts.argmax(axis=0)
+                chosen.append((counts[top, ends], owners[top, ends]))
+                counts[top, ends] = -1
+            counts, owners = (np.stack(x) for x in zip(*chosen))
+        rank, end = np.nonzero(counts > 0)
+        out = pdf[names].iloc[starts[owners[rank, end]]].reset_index(drop=True)
+        out.insert(0, "m", int(pdf["_block"].iloc[0]) * block + end)
+        out[count_name] = counts[rank, end]
+        return out
+
+    order = [F.col(count_name).desc()] + [F.col(g).asc_nulls_first() for g in names]
+    # Few bytes mean much counting here, so Spark must not merge small partitions: a stated number is left alone.
+    spark = intervals.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = clipped.repartition(tasks, "_block", "_shard").groupBy("_block", "_shard")
+    ranked = top_n(dealt.applyInPandas(best, schema), ["m"], order, n, rank_name)
+    return ranked.select("m", rank_name, *names, count_name)

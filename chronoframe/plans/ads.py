@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.operators.lateness import closing_times, pane_first_arrival
-from chronoframe.operators.ranking import interval_top_n, shards_for
-from chronoframe.operators.lateness import window_span
+from chronoframe.operators.ranking import interval_top_n
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure, materialize, work_dir
 from chronoframe.sources.tables import read_table, stream_feed
@@ -44,8 +43,8 @@ def top_ads_by_province(
     minus ``delay``) passed the window end plus the allowed ``lateness``
     before the click arrived.  Each window is ranked once with every
     admitted click.  Clicks are counted per 10-second pane; each pane count
-    covers an interval of 360 window ends, and a sweep over the intervals
-    ranks every window without copying counts into each of them.
+    covers an interval of 360 window ends, and running sums over the
+    intervals rank every window without copying counts into each of them.
     """
     clicks = _clicks(spark, base)
     panes = pane_first_arrival(clicks, F.col("ts_s"), F.col("received_at"), slide, delay + lateness)
@@ -53,11 +52,7 @@ def top_ads_by_province(
     intervals = materialize(
         window_intervals(clicks, ["province", "ad_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"))
     )
-    block = 4 * (size // slide)
-    ranked = interval_top_n(
-        intervals, ["province", "ad_id"], n, block=block, count_name="clicks",
-        shards=shards_for(spark, window_span(closing) // block + 1, intervals.count()),
-    )
+    ranked = interval_top_n(intervals, ["province", "ad_id"], n, block=4 * (size // slide), count_name="clicks")
     return ranked.select(*window_bounds(F.col("m"), size, slide), "rank", "province", "ad_id", "clicks")
 
 

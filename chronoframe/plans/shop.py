@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from chronoframe.operators.joins import session_ids
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival
-from chronoframe.operators.ranking import interval_top_n, shards_for
-from chronoframe.operators.lateness import window_span
+from chronoframe.operators.ranking import interval_top_n
 from chronoframe.operators.running import with_time_buckets
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure, materialize
@@ -35,7 +34,7 @@ def hot_items(spark: SparkSession, base: str, size: int = 3600, slide: int = 300
     largest event time seen by ``delay`` seconds; a view that arrives after
     the watermark passed the end of one of its windows is not counted there.
     Views are counted per item and 5-minute pane; each pane count covers an
-    interval of 12 window ends, and a sweep over those intervals ranks the
+    interval of 12 window ends, and running sums over those intervals rank the
     items of every window by views (descending) then item id, without
     copying counts into each window.
     """
@@ -46,11 +45,7 @@ def hot_items(spark: SparkSession, base: str, size: int = 3600, slide: int = 300
     intervals = materialize(
         window_intervals(views, ["item_id"], F.col("ts_s"), size, slide, closing, F.col("received_at"))
     )
-    block = max(4 * (size // slide), 256)
-    ranked = interval_top_n(
-        intervals, ["item_id"], n, block=block, count_name="views",
-        shards=shards_for(spark, window_span(closing) // block + 1, intervals.count()),
-    )
+    ranked = interval_top_n(intervals, ["item_id"], n, block=4 * (size // slide), count_name="views")
     return ranked.select(*window_bounds(F.col("m"), size, slide), "rank", "item_id", "views")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoframe.operators.ranking import interval_top_n, shards_for, top_n
+from chronoframe.operators.ranking import interval_top_n, top_n
 from chronoframe.operators.windows import window_bounds
 from chronoframe.streaming.arrivals import BatchTables, Progress, advance, open_windows, run_batches, with_earlier_top
 
@@ -59,7 +59,5 @@ def current_ranking(spark: SparkSession, root: str, n: int = 3, size: int = 3600
     """The ``n`` (province, ad) pairs with most clicks in each window."""
     keys = ["province", "ad_id"]
     ranges = BatchTables(spark, root).read("ranges", RANGES).groupBy(*keys, "m_from", "m_to").agg(F.sum("w").alias("w"))
-    block = 4 * (size // slide)
-    blocks, rows = ranges.agg(F.count_distinct(F.floor(F.col("m_from") / block)), F.count(F.lit(1))).first()
-    ranked = interval_top_n(ranges, keys, n, block, "clicks", shards=shards_for(spark, blocks, rows))
+    ranked = interval_top_n(ranges, keys, n, 4 * (size // slide), "clicks")
     return ranked.select(*window_bounds(F.col("m"), size, slide), "rank", *keys, "clicks")

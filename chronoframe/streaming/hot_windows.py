@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoframe.operators.ranking import interval_top_n, shards_for
+from chronoframe.operators.ranking import interval_top_n
 from chronoframe.operators.windows import window_bounds
 from chronoframe.streaming.arrivals import BatchTables, Progress, advance, open_windows, run_batches, with_earlier_top
 
@@ -38,9 +38,7 @@ class HotWindows:
         if last is not None:
             ranges = ranges.where(F.col("m_from") <= last).withColumn("m_to", F.least("m_to", F.lit(last + 1)))
         ranges = ranges.groupBy(*self.keys, "m_from", "m_to").agg(F.sum("w").alias("w"))
-        block = 4 * (self.size // self.slide)
-        blocks, rows = ranges.agg(F.count_distinct(F.floor(F.col("m_from") / block)), F.count(F.lit(1))).first()
-        return interval_top_n(ranges, self.keys, self.n, block, shards=shards_for(ranges.sparkSession, blocks, rows))
+        return interval_top_n(ranges, self.keys, self.n, 4 * (self.size // self.slide))
 
     def step(self, batch: DataFrame, tables: BatchTables) -> Progress:
         progress = advance(batch, self.ts, tables.progress)
