@@ -14,6 +14,7 @@ from chronoframe.operators.joins import session_ids
 from chronoframe.operators.lateness import closing_times, is_on_time, pane_first_arrival
 from chronoframe.operators.ranking import interval_top_n
 from chronoframe.operators.running import with_time_buckets
+from chronoframe.operators.together import most_shared
 from chronoframe.operators.windows import window_bounds, window_end_ranges, window_intervals
 from chronoframe.session import configure, materialize
 from chronoframe.sources.tables import read_table
@@ -354,3 +355,24 @@ SELECT cohort_day, CAST(day - cohort_day AS INT) AS day_no, cohort_users, count(
        count(*) / cohort_users AS retention
 FROM d JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY cohort_day, day, cohort_users
 """
+
+
+def items_bought_together(spark: SparkSession, base: str, n: int = 10, wide: int = 1000) -> DataFrame:
+    """For each item the ``n`` other items that most of its buyers bought too, for recommendations.
+
+    A buyer counts once per pair of items.  Buyers of more than ``wide`` items
+    are counted without listing their pairs (see :func:`most_shared`).
+    """
+    buys = _log(spark, base).where(F.col("behavior") == "buy")
+    return most_shared(buys, "item_id", "user_id", n, wide).select(
+        F.col("item").alias("item_id"), "rank", F.col("other").alias("other_item_id"), F.col("shared").alias("buyers")
+    )
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy'),
+p AS (SELECT x.item_id, y.item_id AS other_item_id, count(*) AS buyers
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY buyers DESC, other_item_id) AS rk FROM p)
+SELECT item_id, CAST(rk AS INTEGER) AS rank, other_item_id, buyers FROM r WHERE rk <= 10
+"""
