@@ -159,13 +159,19 @@ def decode_documents(docs: DataFrame, ids: str = "ids", model: bytes | None = No
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
-    """Token counts and digests of the ids and of the text decoded from them, for every document."""
+    """Token counts and digests for every document: of the ids, of the text decoded from them and of each piece's source bytes.
+
+    The last is the digest of ``start:end`` for every id, joined by one space.
+    """
     model = read_model()
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    pieces = encode_documents(docs, model=model).select("doc_id", "ids")
+    span = F.zip_with("starts", "ends", lambda a, b: F.concat_ws(":", a.cast("string"), b.cast("string")))
+    spans = F.sha2(F.array_join(span, " "), 256).alias("spans_sha256")
+    pieces = encode_documents(docs, model=model).select("doc_id", "ids", spans)
     return decode_documents(pieces, model=model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "spans_sha256",
     )

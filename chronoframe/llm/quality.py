@@ -31,34 +31,22 @@ def word_bins(words: Column, bins: int = BINS) -> Column:
 
 def repeated_words(words: Column, span: int = 3) -> Column:
     """How many words lie in a window of ``span`` words that stands twice or more in the text."""
-    # The low bits of a window's hash, as many as positions need, give way to its position.
-    # Sorting then brings equal windows together, and two neighbours are equal
-    # when they differ in low bits alone.
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(words).cast("long"))))
-
-    def ordered(low: Column) -> Column:
-        windows = F.slice(words, F.lit(1), F.greatest(F.size(words) - (span - 1), F.lit(0)))
-        return F.sort_array(
-            F.transform(
-                windows,
-                lambda w, i: F.shiftrightunsigned(F.xxhash64(w, *[F.get(words, i + k) for k in range(1, span)]), 1)
-                .bitwiseAND(-low)
-                .bitwiseOR(i.cast("long")),
-            )
+    windows = F.slice(words, F.lit(1), F.greatest(F.size(words) - (span - 1), F.lit(0)))
+    # Sorting by hash brings equal windows together.
+    ordered = F.sort_array(
+        F.transform(
+            windows,
+            lambda w, i: F.struct(F.xxhash64(w, *[F.get(words, i + k) for k in range(1, span)]).alias("hash"), i.alias("at")),
         )
-
-    def places(low: Column) -> Column:
-        again = bind(
-            ordered(low),
-            lambda s: F.filter(
-                s,
-                lambda x, k: (x.bitwiseXOR(F.get(s, k + 1)) < low) | (x.bitwiseXOR(F.get(s, k - 1)) < low),
-            ),
-        )
-        return F.sort_array(F.transform(again, lambda x: x.bitwiseAND(low - 1)))
-
+    )
+    again = bind(
+        ordered,
+        lambda s: F.filter(
+            s, lambda x, k: (x["hash"] == F.get(s, k + 1)["hash"]) | (x["hash"] == F.get(s, k - 1)["hash"])
+        ),
+    )
     return bind(
-        bind(low, places),
+        F.sort_array(F.transform(again, lambda x: x["at"])),
         lambda at: F.aggregate(
             F.transform(at, lambda i, k: F.least(F.lit(span), F.coalesce(F.get(at, k + 1) - i, F.lit(span)))),
             F.lit(0).cast("long"),
@@ -110,7 +98,7 @@ def judge_quality(
     themselves.  ``kept`` needs that rule passed and a score of ``threshold``
     or more.  Null and empty texts have no words and fail; equal rows get equal
     verdicts.  With no trusted documents all ratios are flat and only the
-    counters decide.
+    counters decide.  A column named ``quality`` is replaced.
     """
     ratios = literal_array(bin_ratios(docs, trusted, text, key, bins), "float")
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -120,19 +108,27 @@ def judge_quality(
             word_bins(words, bins),
             lambda b: F.aggregate(b, F.lit(0.0), lambda total, x: total + F.get(ratios, x)) / F.greatest(F.size(b), F.lit(1)),
         )
-        return F.struct(
+        counters = F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).alias("n_repeat_words"),
             score.alias("score"),
         )
+        return bind(counters, judged)
+
+    def judged(c: Column) -> Column:
+        failed = (c["n_words"] < 50) | (100 * c["n_repeat_words"] > 50 * c["n_words"])
+        return F.struct(
+            *[c[name].alias(name) for name in ("n_words", "word_chars", "n_repeat_words", "score")],
+            failed.alias("failed"),
+            (~failed & (c["score"] >= threshold)).alias("kept"),
+        )
 
     plain = whole
     for symbol in SYMBOLS:
         plain = F.replace(plain, F.lit(symbol), F.lit(""))
-    judged = docs.withColumn("quality", bind(words_between(whole, WHITE_SPACE), measured))
-    failed = (F.col("quality.n_words") < 50) | (100 * F.col("quality.n_repeat_words") > 50 * F.col("quality.n_words"))
-    return judged.withColumn(
+    # The verdict is made in one bound expression, so a filter on it reads each text's words once.
+    return docs.withColumn("quality", bind(words_between(whole, WHITE_SPACE), measured)).withColumn(
         "quality",
         F.struct(
             "quality.n_words",
@@ -141,8 +137,8 @@ def judge_quality(
             repeated_lines(whole).alias("n_dup_lines"),
             "quality.n_repeat_words",
             "quality.score",
-            failed.alias("failed"),
-            (~failed & (F.col("quality.score") >= threshold)).alias("kept"),
+            "quality.failed",
+            "quality.kept",
         ),
     )
 

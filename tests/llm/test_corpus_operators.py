@@ -16,7 +16,7 @@ from chronoframe.llm.components import connected_components
 from chronoframe.llm.lexicon_match import banded_lexicon, likeness, with_lexicon_fingerprint
 from chronoframe.llm.license_scan import scan_licenses
 from chronoframe.llm.mixing import exact_shares, forced_waits, mix_sources, serve, still_waiting
-from chronoframe.llm.piece_codec import PieceCodec, decode_documents, encode_documents, read_model
+from chronoframe.llm.piece_codec import PieceCodec, decode_documents, document_pieces, encode_documents, read_model
 from chronoframe.llm.quality import judge_quality
 from chronoframe.llm.repeated_passages import remove_repeats
 from chronoframe.llm.secret_scan import find_secrets, redacted
@@ -70,6 +70,10 @@ def test_quality_counters_and_verdict(spark):
         q = r["quality"]
         assert (q["n_words"], q["n_repeat_words"], q["word_chars"]) == (len(words), len(again), sum(map(len, words)))
         assert q["kept"] == (r["doc_id"] < 40)
+        lines = [x for x in (texts[r["doc_id"]] or "").split("\n") if x.strip()]
+        assert q["n_dup_lines"] == len(lines) - len(set(lines))
+        assert q["n_symbols"] == sum((texts[r["doc_id"]] or "").count(x) for x in "#*$%&|<>")
+    assert judge_quality(docs, trusted).where("quality.kept").count() == 40
     assert judge_quality(docs.where("doc_id = 203"), trusted).first()["quality"]["n_dup_lines"] == 2
 
 
@@ -86,6 +90,21 @@ def test_pieces_round_trip_and_spans(spark, docs):
     assert encode_documents(docs.limit(0)).count() == 0
 
 
+def test_piece_digests_of_whole_documents(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    codec = PieceCodec(read_model())
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    want = Counter()
+    for r in docs.collect():
+        ids, starts, ends = (x.tolist() for x in codec.encode(r["text"] or ""))
+        spans = " ".join(f"{a}:{b}" for a, b in zip(starts, ends, strict=True))
+        want[r["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(codec.model.decode(ids)), digest(spans)] += 1
+    assert Counter(map(tuple, document_pieces(spark, str(tmp_path)).collect())) == want
+
+
 def test_character_map_matches_the_library():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
