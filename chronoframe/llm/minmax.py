@@ -7,10 +7,12 @@ of the signature file documents into buckets, and documents that meet there
 are compared by their full sets.
 
 A bucket of near copies may be large, so it never gives out all its pairs.
-Its members are compared with a few hubs, those that meet most others.  Only
-members that this leaves in different components are compared with further
-hubs, until every pair of a bucket is connected or was compared.  Pairs whose
-signatures already differ too much are left out before their sets are fetched.
+Its members are compared with a hub, the one that meets most others.  Members
+that this leaves in different components are described by the shingles in
+which they differ from the hub.  Two such members can only be similar if they
+share many of these differences, so they are looked up by their rarest ones.
+Pairs whose signatures already differ too much are left out before their sets
+are fetched.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoframe.llm.arrow import list_array, with_arrow_columns
@@ -115,17 +117,48 @@ def _members(groups: DataFrame) -> DataFrame:
     return met.withColumn("score", F.sum("company").over(Window.partitionBy("node"))).withColumn("root", F.col("node"))
 
 
-def _pairs(members: DataFrame, first: int, last: int, percent: int) -> DataFrame:
-    """Hubs that rank from ``first`` to ``last`` in a bucket, beside later members not yet connected with them."""
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("score"), "node"))
-    hubs = members.withColumn("rank", rank).where(F.col("rank") <= last).where(F.col("rank") >= first)
-    m, h = members.alias("m"), hubs.alias("h")
-    later = (F.col("m.score") < F.col("h.score")) | ((F.col("m.score") == F.col("h.score")) & (F.col("m.node") > F.col("h.node")))
-    sizes = F.least("m.size", "h.size") * 100 >= F.greatest("m.size", "h.size") * percent
+def _hub() -> Column:
+    """The member of a group that meets most others."""
+    return F.min(F.struct((-F.col("score")).alias("order"), "node", "size", "sketch")).alias("hub")
+
+
+def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Members beside their hub, if they aren't connected yet and may be similar."""
+    sizes = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
     words = range(-(-BANDS * ROWS // 64))
-    unlike = reduce(lambda a, b: a + b, [F.bit_count(F.get("m.sketch", F.lit(i)).bitwiseXOR(F.get("h.sketch", F.lit(i)))) for i in words])
-    alike = later & (F.col("m.root") != F.col("h.root")) & sizes & (unlike <= most_unlike_bits(percent))
-    return m.join(h, (F.col("m.bucket") == F.col("h.bucket")) & alike).select(F.col("m.node").alias("a"), F.col("h.node").alias("b")).distinct()
+    unlike = reduce(lambda a, b: a + b, [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub.sketch", F.lit(i)))) for i in words])
+    alike = (F.col("node") != F.col("hub.node")) & sizes & (unlike <= most_unlike_bits(percent))
+    return members.where(alike).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+
+
+def _stray_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members of different components that share enough of their differences from a common hub to be similar.
+
+    Sets of sizes s and t are similar if they differ in at most
+    (s + t) * (100 - percent) / (100 + percent) elements.  They differ from
+    each other where only one of them differs from the hub.  This gives the
+    number of differences they must share, and so how far down its list, the
+    rarest first, each has the first one that they share.  Of two components
+    one is not the hub's, and its members are known to be unlike the hub.
+    """
+    own, other = 100 + percent, 100 - percent
+    met = members.select("node", "size", "root", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")).distinct()
+    met = met.join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub")
+    met = met.withColumn("stray", F.col("root") != F.col("hub_root")).drop("hub_root")
+    met = met.join(sets, "node").join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
+    unlike = F.concat(F.array_except("shingles", "hub_set"), F.array_except("hub_set", "shingles"))
+    met = met.withColumn("unlike", unlike).drop("shingles", "hub_set").withColumn("n", F.size("unlike").cast("long"))
+    listed = stored(met.withColumn("shingle", F.explode("unlike")).drop("unlike"), "differences")
+    shared = listed.groupBy("hub", "shingle").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("hub", "node").orderBy("holders", "shingle"))
+    listed = stored(listed.join(shared, ["hub", "shingle"]).withColumn("rest", F.col("n") - place).where("holders > 1"), "differences")
+    rare = listed.where(2 * (F.col("rest") + 1) * own > F.col("n") * own + (F.col("hub_size") - F.col("size")) * other).alias("m")
+    strays = listed.where("stray").where((F.col("n") - F.col("rest") - 1) * percent <= F.col("size") * other).alias("s")
+    enough = 2 * (F.least("m.rest", "s.rest") + 1) * own >= (F.col("m.n") + F.col("s.n")) * own - (F.col("m.size") + F.col("s.size")) * other
+    once = ~F.col("m.stray") | (F.col("m.node") < F.col("s.node"))
+    same = (F.col("m.hub") == F.col("s.hub")) & (F.col("m.shingle") == F.col("s.shingle"))
+    found = rare.join(strays, same & (F.col("m.root") != F.col("s.root")) & once & enough)
+    return found.select(F.col("m.node").alias("a"), F.col("s.node").alias("b")).distinct()
 
 
 def similar_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,9 +167,9 @@ def similar_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     ``sets`` holds the full set of every member (``node``, ``shingles``).
     """
     roots = stored(members.select("node", "root").distinct(), "roots")
-    first, last = 1, 1
-    while not members.isEmpty():
-        pairs = _pairs(members, first, last, percent)
+
+    def connect(pairs: DataFrame, members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge the components of similar pairs; keep the buckets that still have several."""
         for end in "a", "b":
             pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set")), end)
         common = F.size(F.array_intersect("a_set", "b_set"))
@@ -150,12 +183,22 @@ def similar_roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         def renamed(df: DataFrame) -> DataFrame:
             return df.join(merged, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
-        roots = stored(renamed(roots), "roots")
-        members = renamed(members.where(F.col("company") > last))
+        members = renamed(members.where("company > 2"))
         split = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        members = stored(members.join(split, "bucket", "left_semi"), "bucket-members")
-        first, last = last + 1, last * 8
-    return roots
+        return stored(members.join(split.select("bucket"), "bucket", "left_semi"), "bucket-members"), stored(renamed(roots), "roots")
+
+    members = members.join(members.groupBy("bucket").agg(_hub()), "bucket")
+    members, roots = connect(_hub_pairs(members, percent), members, roots)
+    if members.isEmpty():
+        return roots
+    # Buckets whose hubs are connected take one hub together, so that a member has few of them.
+    chosen = members.where(F.col("node") == F.col("hub.node")).select("bucket", "root")
+    chosen = chosen.join(members.groupBy("root").agg(_hub()), "root").select("bucket", "hub")
+    members = members.drop("hub").join(chosen, "bucket")
+    members, roots = connect(_hub_pairs(members, percent), members, roots)
+    if members.isEmpty():
+        return roots
+    return connect(_stray_pairs(members, roots, sets, percent), members, roots)[1]
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 2, percent: int = 80) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from chronoframe.llm import minmax
 from chronoframe.llm.minmax import document_groups, near_duplicates
 
 
@@ -52,6 +53,28 @@ def test_components_equal_those_of_all_pairs(spark, chained):
     assert got == by_hand(chained)
 
 
+def test_unlike_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    """Made-up copies that share 60 to 80 % with each other, and a few that are alike but not like the original."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(base)]
+    for i in range(300):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randrange(5, 12)):
+            copy[at] = f"c{i}x{at}"
+        texts.append(" ".join(copy))
+        if i % 50 == 0:
+            texts.append(" ".join([*copy, "end"]))
+    compared = []
+    for name in "_hub_pairs", "_stray_pairs":
+        monkeypatch.setattr(minmax, name, lambda *a, pairs=getattr(minmax, name): compared.append(pairs(*a)) or compared[-1])
+    rows = list(enumerate(texts))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == by_hand(rows)
+    assert len(compared) == 3
+    assert sum(pairs.count() for pairs in compared) < 10 * len(rows)
+
+
 def test_repeated_rows_null_keys_and_extra_columns(spark):
     text = "the same few words again and again in one line"
     rows = [(7, text, 1), (7, text, 1), (7, "something else", 2), (None, text, 3), (None, "only here without a key", 4), (9, text.upper(), 5)]
