sensor_online_sessions: count windows without copying readings into them

Symptom: sensor_online_sessions shuffled 296 MB to read about 10 MB of readings, most of it copies of the same counts.
Evidence: Each count per slide was copied into five windows and grouped twice (195 MB). The readings were also shuffled once per session scan, and summaries of time buckets were built even for sensors that have only one.
Fix: A window's count is now a running sum over the slides after its start, in blocks of time that overlap by one window. Time buckets are only counted and summarized for keys with more rows than one bucket holds, and the session scans share one shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 643 -> 363 s, shuffle 3.26 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.27 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 2483 -> 1031 s, shuffle 19.33 -> 4.86 GB, spill 3.48 -> 0.48 GB, read 1.52 -> 1.60 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 1510 -> 1174 MB; with hot keys, at 1 GB of input CPU 517 -> 365 s, shuffle 2.85 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -83,7 +83,7 @@ def session_ids(
     gap: int,
     bucket_width: int = 3600,
     with_bounds: bool = True,
-    bucket: Column | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Assign per-key sessions over integer times: a gap of more than ``gap`` starts a new one.
 
@@ -91,10 +91,11 @@ def session_ids(
     time) and ``session_end`` (last time + gap).  The previous time and the running session number
     come from the two-level scan bucketed by ``bucket_width`` of time, so a
     key with a large share of the rows is not ordered in one task.  ``bucket``
-    gives other buckets that rise with time, such as those of ``with_time_buckets``.
+    names a column made by ``with_time_buckets`` to use instead; both scans then
+    share one shuffle of the rows.
     """
     order = [F.col(ts)]
-    bucket = F.floor(F.col(ts) / F.lit(bucket_width)) if bucket is None else bucket
+    bucket = bucket or F.floor(F.col(ts) / F.lit(bucket_width))
     prev = keyed_previous(df, [key], order, bucket, F.col(ts), "_prev_time")
     starts = (F.col("_prev_time").isNull() | (F.col(ts) - F.col("_prev_time") > gap)).cast("int")
     numbered = keyed_running(prev.withColumn("_new", starts), [key], order, bucket, {"session_no": ("sum", F.col("_new"))}, peers=True)

@@ -45,7 +45,7 @@ def keyed_running(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    bucket: Column,
+    bucket: Column | str,
     aggs: dict[str, tuple[str, Column]],
     exclusive: bool = False,
     peers: bool = False,
@@ -58,29 +58,34 @@ def keyed_running(
     (aggregates over strictly earlier rows; null, or 0 for counts, when none).
     With ``peers`` rows that are equal in ``order`` share one result, which
     then doesn't depend on how they happen to be sorted.
+
+    ``bucket`` can also name a column made by :func:`with_time_buckets`.  Then
+    only keys with several buckets are summarized, and the result stays
+    partitioned by ``key`` and that column, so later scans and groupings by
+    them don't shuffle the rows again.
     """
     key = list(key)
-    staged = df.withColumn("_bkt", bucket)
-    for name, (_, expr) in aggs.items():
-        staged = staged.withColumn(f"_x_{name}", expr)
+    named = isinstance(bucket, str)
+    slot = bucket if named else "_bkt"
+    staged = df if named else df.withColumn(slot, bucket)
 
-    summary = staged.groupBy(*key, "_bkt").agg(
-        *[_PARTIAL[kind](f"_x_{name}").alias(f"_p_{name}") for name, (kind, _) in aggs.items()]
+    several = staged.where(F.col(slot) > 0) if named else staged
+    summary = several.groupBy(*key, slot).agg(
+        *[_PARTIAL[kind](expr).alias(f"_p_{name}") for name, (kind, expr) in aggs.items()]
     )
-    earlier = Window.partitionBy(*key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy(slot).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *key,
-        "_bkt",
+        slot,
         *[_MERGE[kind](f"_p_{name}").over(earlier).alias(f"_c_{name}") for name, (kind, _) in aggs.items()],
     )
 
     upper = -1 if exclusive else Window.currentRow
-    within = Window.partitionBy(*key, "_bkt").orderBy(*order)
+    within = Window.partitionBy(*key, slot).orderBy(*order)
     within = (within.rangeBetween if peers else within.rowsBetween)(Window.unboundedPreceding, upper)
-    joined = staged.join(carry, [*key, "_bkt"], "left") if key else staged.join(carry, ["_bkt"], "left")
-    out = joined
-    for name, (kind, _) in aggs.items():
-        inner = _PARTIAL[kind](f"_x_{name}").over(within)
+    values = {}
+    for name, (kind, expr) in aggs.items():
+        inner = _PARTIAL[kind](expr).over(within)
         c = F.col(f"_c_{name}")
         if kind in ("sum", "count"):
             combined = F.coalesce(c, F.lit(0)) + F.coalesce(inner, F.lit(0))
@@ -90,9 +95,9 @@ def keyed_running(
             combined = F.greatest(c, inner)
         else:
             combined = F.least(c, inner)
-        out = out.withColumn(name, combined)
-    drop = ["_bkt", *[f"_x_{n}" for n in aggs], *[f"_c_{n}" for n in aggs]]
-    return out.drop(*drop)
+        values[name] = combined
+    out = staged.join(carry, [*key, slot], "left").withColumns(values)
+    return out.drop(*[f"_c_{n}" for n in aggs], *([] if named else [slot]))
 
 
 def keyed_sequence_number(
@@ -108,7 +113,7 @@ def keyed_previous(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    bucket: Column,
+    bucket: Column | str,
     value: Column,
     name: str,
 ) -> DataFrame:
@@ -137,17 +142,27 @@ def with_time_buckets(
     Bursts, gaps and stray times therefore don't change the size of a bucket:
     it holds at most ``rows_per_bucket`` rows and one grain more.
 
-    Bucket 0 needs no look-up.  Only keys with more rows than one bucket holds
-    have others, so the table of buckets is small and usually broadcast.
+    Keys whose rows fit in one bucket have bucket 0, and their times are not
+    counted.  The buckets of other keys start at 1.  These keys are few, so the
+    tables of keys and buckets are small and usually broadcast.  Without a
+    ``key`` all rows are cut together, from bucket 0.
     """
     key = list(key)
     staged = df.withColumn("_grain", arrival_bucket(F.col(ts), grain_seconds))
+    first = F.lit(0)
+    counted = staged
+    if key:
+        large = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_bucket)
+        staged = staged.join(bounded_broadcast(large.select(*key, F.lit(1).alias("_first"))), key, "left")
+        first = F.coalesce("_first", F.lit(0))
+        counted = staged.where("_first = 1")
     earlier = Window.partitionBy(*key).orderBy("_grain").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
     cuts = (
-        staged.groupBy(*key, "_grain")
+        counted.groupBy(*key, "_grain")
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .select(*key, "_grain", F.floor(before / F.lit(rows_per_bucket)).alias(name))
-        .where(F.col(name) > 0)
+        .select(*key, "_grain", F.floor(before / F.lit(rows_per_bucket)).alias("_cut"))
+        .where(F.col("_cut") > 0)
     )
-    return staged.join(bounded_broadcast(cuts), [*key, "_grain"], "left").drop("_grain").fillna(0, [name])
+    cut = staged.join(bounded_broadcast(cuts), [*key, "_grain"], "left")
+    return cut.withColumn(name, F.coalesce("_cut", F.lit(0)) + first).drop("_grain", "_first", "_cut")

@@ -766,31 +766,32 @@ def sensor_online_sessions(
     """When each sensor was online, by arrival time, with the most readings of a session in one sliding window.
 
     More than ``gap_seconds`` without a reading end a session.  Readings are
-    counted per slide first, and only these counts are copied into the windows
-    that hold them, so neither a busy sensor nor a long session meets in one task.
+    counted per slide first, and a window's count is a sum over the slides that
+    follow its start.  Long sessions are cut into blocks of time for this, and the
+    first slides of a block are also given to the block before, whose last windows
+    reach into it.  So neither a busy sensor nor a long session meets in one task.
     """
     second = 1_000_000
     readings = _readings(spark, base).select("sensor_id", "received_at", F.unix_micros("received_at").alias("at"))
     bucketed = with_time_buckets(readings, ["sensor_id"], "received_at")
-    numbered = session_ids(bucketed, "sensor_id", "at", gap_seconds * second, with_bounds=False, bucket=F.col("time_bucket"))
-    slides = numbered.groupBy("sensor_id", "session_no", F.floor(F.col("at") / (slide_seconds * second)).alias("slide")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
-    )
-    earlier = F.explode(F.sequence(F.lit(0), F.lit(size_seconds // slide_seconds - 1))).alias("back")
-    windows = (
-        slides.select("*", earlier)
-        .groupBy("sensor_id", "session_no", (F.col("slide") - F.col("back")).alias("window"))
-        .agg(
-            F.sum("n").alias("held"),
-            F.sum(F.when(F.col("back") == 0, F.col("n"))).alias("own"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-        )
-    )
-    return windows.groupBy("sensor_id", "session_no").agg(
-        F.min("first").alias("session_start"),
-        (F.max("last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
-        F.sum("own").alias("readings"),
+    numbered = session_ids(bucketed, "sensor_id", "at", gap_seconds * second, with_bounds=False, bucket="time_bucket")
+    slides = numbered.groupBy(
+        "sensor_id", "time_bucket", "session_no", F.floor(F.col("at") / (slide_seconds * second)).alias("slide")
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+
+    held_slides = size_seconds // slide_seconds
+    block = 1000 * held_slides
+    blocks = F.array_distinct(
+        F.array(F.floor(F.col("slide") / block), F.floor((F.col("slide") - (held_slides - 1)) / block))
+    )
+    window = Window.partitionBy("sensor_id", "session_no", "block").orderBy("slide").rangeBetween(0, held_slides - 1)
+    # Readings without an arrival time have no slide; they count once for every slide of a window.
+    held = F.when(F.col("slide").isNull(), F.col("n") * held_slides).otherwise(F.sum("n").over(window))
+    counted = slides.select("*", F.posexplode(blocks).alias("copy", "block")).withColumn("held", held)
+    return counted.groupBy("sensor_id", "session_no").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"),
+        (F.timestamp_micros(F.max("last")) + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        F.sum(F.when(F.col("copy") == 0, F.col("n"))).alias("readings"),
         F.max("held").alias("peak_readings"),
     ).drop("session_no")
 

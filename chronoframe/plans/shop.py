@@ -302,7 +302,7 @@ def user_session_stats(spark: SparkSession, base: str, gap_seconds: int = 1800)
     Actions at one time always share a session.
     """
     log = with_time_buckets(_log(spark, base).withColumn("_at", F.timestamp_seconds("ts_s")), ["user_id"], "_at")
-    numbered = session_ids(log, "user_id", "ts_s", gap_seconds, with_bounds=False, bucket=F.col("time_bucket"))
+    numbered = session_ids(log, "user_id", "ts_s", gap_seconds, with_bounds=False, bucket="time_bucket")
     b = F.col("behavior")
     return numbered.groupBy("user_id", "session_no").agg(
         F.timestamp_seconds(F.min("ts_s")).alias("session_start"),
