order_receipt_match: match arrivals in one shuffle, without joins

Symptom: order_receipt_match shuffled 186 MB and read 260 MB of shuffle data for about 13 MB of order events and receipts.
Evidence: The plan had 45 exchanges. Arrivals were grouped into runs, the runs were joined with themselves, and hourly summaries were built for every transaction id although nearly all have only two or three rows.
Fix: Each arrival now carries the row before it, so a match needs no join, and run lengths come from the same scans. Only ids with more than 20,000 rows are cut into time buckets and summarized.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 501 -> 206 s, shuffle 1.89 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 315 -> 201 MB; at 6 GB of input CPU 1332 -> 504 s, shuffle 11.35 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 3.11 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 468 -> 302 s, shuffle 1.82 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.60 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 348 -> 302 MB.

@@ -114,17 +114,19 @@ def keyed_previous(
     key: Sequence[str],
     order: Sequence[Column],
     bucket: Column | str,
-    value: Column,
+    value: Column | None,
     name: str,
 ) -> DataFrame:
     """Value of the previous row of the same key in ``order`` (null for the first row).
 
     The previous row is the arg-max of the order among strictly earlier rows,
-    which is associative, so it runs through :func:`keyed_running`.
+    which is associative, so it runs through :func:`keyed_running`.  With None
+    as ``value`` it is the order itself, a struct of ``o0``, ``o1`` and so on.
     """
-    marker = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], value.alias("v"))
+    order_fields = [o.alias(f"o{i}") for i, o in enumerate(order)]
+    marker = F.struct(*order_fields) if value is None else F.struct(*order_fields, value.alias("v"))
     out = keyed_running(df, key, order, bucket, {"_prev": ("max", marker)}, exclusive=True)
-    return out.withColumn(name, F.col("_prev.v")).drop("_prev")
+    return out.withColumn(name, F.col("_prev" if value is None else "_prev.v")).drop("_prev")
 
 
 def with_time_buckets(

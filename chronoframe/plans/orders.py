@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chronoframe.operators.joins import interval_join, session_ids, sliding_join, tumbling_join
 from chronoframe.operators.lateness import prior_max
-from chronoframe.operators.running import arrival_bucket, keyed_previous, keyed_running
+from chronoframe.operators.running import keyed_previous, keyed_running, with_time_buckets
 from chronoframe.session import configure, work_dir
 from chronoframe.sources.tables import read_table, stream_feed
 from chronoframe.streaming.ledgers import PAYMENT_COLUMNS, payment_totals, read_ledger, update_ledger, payment_statuses
@@ -219,9 +219,10 @@ def order_receipt_match(spark: SparkSession, base: str) -> DataFrame:
     when the previous run was longer than one row, or was a single row that
     found nothing waiting; so whether run ``j`` starts with a match depends
     only on the last earlier run longer than one row and the parity of the
-    runs since.  Runs, their lengths and that "last long run" are running
-    aggregates (the two-level prefix), and each match pairs the last row of
-    run ``j - 1`` with the first row of run ``j`` through an equi-join.
+    runs since.  A run is longer than one row when a row continues it, so the
+    run number and that "last long run" are running aggregates over the
+    arrivals, and a match pairs the first row of a run with the row before it.
+    All scans share one shuffle of the arrivals.
     """
     configure(spark)
     orders = read_table(spark, base, "order_log").where(F.col("tx_id") != "").select(
@@ -238,44 +239,37 @@ def order_receipt_match(spark: SparkSession, base: str) -> DataFrame:
     )
     arrivals = orders.unionByName(receipts)
     order = [F.col("received_at"), F.col("side"), F.col("_ts"), F.col("o"), F.col("r")]
-    bucket = arrival_bucket(F.col("received_at"), 3600)
+    bucketed = with_time_buckets(arrivals, ["tx_id"], "received_at", rows_per_bucket=20_000)
 
-    with_prev = keyed_previous(arrivals, ["tx_id"], order, bucket, F.col("side"), "_prev_side")
+    with_prev = keyed_previous(bucketed, ["tx_id"], order, "time_bucket", None, "before").withColumns(
+        {"_prev_side": F.col("before.o1"), "_prev_o": F.col("before.o3"), "_prev_r": F.col("before.o4")}
+    )
     starts = (F.col("_prev_side").isNull() | (F.col("_prev_side") != F.col("side"))).cast("int")
     # Equal arrivals share a run, whichever of them the scan before took for its start.
     runs = keyed_running(
-        with_prev.withColumn("_start", starts), ["tx_id"], order, bucket, {"run": ("sum", F.col("_start"))}, peers=True
+        with_prev.withColumn("_start", starts), ["tx_id"], order, "time_bucket", {"run": ("sum", F.col("_start"))}, peers=True
     )
-    row = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)])
-    per_run = runs.groupBy("tx_id", "run").agg(
-        F.first("side").alias("side"),
-        F.count(F.lit(1)).alias("length"),
-        F.min(row).alias("first"),
-        F.max(row).alias("last"),
+    candidates = runs.select(
+        "tx_id",
+        "time_bucket",
+        "run",
+        "_start",
+        F.when(F.col("side") == 0, F.col("o")).otherwise(F.col("_prev_o")).alias("o"),
+        F.when(F.col("side") == 1, F.col("r")).otherwise(F.col("_prev_r")).alias("r"),
     )
     long_before = keyed_running(
-        per_run,
+        candidates,
         ["tx_id"],
-        [F.col("run")],
-        F.floor(F.col("run") / F.lit(1024)),
-        {"_last_long": ("max", F.when(F.col("length") >= 2, F.col("run")))},
+        [F.col("run"), F.col("_start").desc()],
+        "time_bucket",
+        {"_last_long": ("max", F.when(F.col("_start") == 0, F.col("run")))},
         exclusive=True,
     )
-    waiting = F.when(
+    is_waiting = F.when(
         F.col("_last_long").isNull(), (F.col("run") - F.lit(1)) % 2 == 1
     ).otherwise((F.col("run") - F.col("_last_long") - F.lit(1)) % 2 == 0)
-    matched_runs = long_before.where(waiting).select("tx_id", "run", "side", F.col("first").alias("arriving"))
-    prev_runs = per_run.select("tx_id", (F.col("run") + F.lit(1)).alias("run"), F.col("last").alias("waiting"))
-    pairs = matched_runs.join(prev_runs, ["tx_id", "run"])
-    order_row = F.when(F.col("side") == 0, F.col("arriving.k3")).otherwise(F.col("waiting.k3"))
-    receipt_row = F.when(F.col("side") == 1, F.col("arriving.k4")).otherwise(F.col("waiting.k4"))
-    return pairs.select(
-        "tx_id",
-        order_row.order_id.alias("order_id"),
-        order_row.event_type.alias("event_type"),
-        order_row.order_ts_s.alias("order_ts_s"),
-        receipt_row.pay_channel.alias("pay_channel"),
-        receipt_row.receipt_ts_s.alias("receipt_ts_s"),
+    return long_before.where((F.col("_start") == 1) & is_waiting).select(
+        "tx_id", "o.order_id", "o.event_type", "o.order_ts_s", "r.pay_channel", "r.receipt_ts_s"
     )
 
 

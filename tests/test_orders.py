@@ -1,7 +1,13 @@
+import random
+from collections import Counter
+
 import pytest
 from conftest import assert_same_bag, duck_rows, spark_rows
+from pyspark.sql import functions as F
 
+from chronoframe.operators.running import with_time_buckets
 from chronoframe.plans import orders as o
+from chronoframe.session import local_path, work_dir
 
 CASES = [
     (o.order_pay_history_join, o.ORDER_PAY_HISTORY_JOIN_SQL),
@@ -78,3 +84,45 @@ def test_receipt_match_small_cases(spark):
 def test_payment_latency(spark, sf001, odd):
     for base in (sf001, odd):
         assert assert_same_bag(o.order_payment_latency(spark, base), base, o.ORDER_PAYMENT_LATENCY_SQL) > 0
+
+
+def made_up_logs(spark):
+    """Made-up order events and receipts: one busy id, repeated rows, equal times and nulls."""
+    draw = random.Random(5)
+    orders, receipts = [], []
+    for i in range(400):
+        tx, second = draw.choice(["busy", "busy", "busy", "x", "y", "", None]), draw.choice([None, *range(600)])
+        order, kind, at = draw.choice([1, 1, 1, 2, 3, None]), draw.choice(["create", "pay", "pay", None]), draw.choice([None, *range(600)])
+        orders += [(order, kind, tx, at, second)] * draw.choice([1, 1, 2])
+        receipts += [(tx, draw.choice(["wallet", None]), at, draw.choice([second, i]))] * draw.choice([1, 1, 2])
+    base = local_path(work_dir(spark, "orders"))
+    for name, rows, columns in (
+        ("order_log", orders, "order_id long, event_type string, tx_id string, ts_s long, s long"),
+        ("receipt_log", receipts, "tx_id string, pay_channel string, ts_s long, s long"),
+    ):
+        log = spark.createDataFrame(rows, columns).withColumn("received_at", F.timestamp_seconds("s")).drop("s")
+        log.coalesce(1).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+def small_buckets(df, key, ts, rows_per_bucket):
+    return with_time_buckets(df, key, ts, rows_per_bucket=30)
+
+
+def shuffles(df):
+    """Rows' shuffles in the plan that ran."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum("Exchange hashpartitioning" in x and "ReusedExchange" not in x for x in plan.splitlines())
+
+
+def test_receipt_match_of_a_busy_id_cut_into_buckets(spark, monkeypatch):
+    base = made_up_logs(spark)
+    whole = Counter(spark_rows(o.order_receipt_match(spark, base)))
+    assert whole == Counter(brute_force_matches(base))
+    monkeypatch.setattr(o, "with_time_buckets", small_buckets)
+    assert Counter(spark_rows(o.order_receipt_match(spark, base))) == whole
+
+
+def test_receipt_match_shuffles_arrivals_once(spark, sf0001):
+    assert shuffles(o.order_receipt_match(spark, sf0001)) == 1
