order_pay_session_join: pair events by session number, with fewer shuffles

Symptom: order_pay_session_join shuffled 80 MB and read 115 MB of shuffle data for about 8 MB of order events.
Evidence: The plan had 54 exchanges. Hourly summaries were built for every order, session bounds were grouped and joined back for creates and for pays, and the pairs were then joined on another key than the bounds.
Fix: Only orders with more than 20,000 events are cut into time buckets and summarized. Session bounds are taken by a window over the session, and creates and pays are joined on the same keys, so that join needs no further shuffle of the creates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 306 -> 191 s, shuffle 0.84 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 193 -> 92 MB; at 6 GB of input CPU 953 -> 401 s, shuffle 5.00 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.78 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 805 -> 302 MB; with hot keys, at 1 GB of input CPU 356 -> 200 s, shuffle 0.84 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 193 -> 92 MB.

@@ -92,7 +92,9 @@ def session_ids(
     come from the two-level scan bucketed by ``bucket_width`` of time, so a
     key with a large share of the rows is not ordered in one task.  ``bucket``
     names a column made by ``with_time_buckets`` to use instead; both scans then
-    share one shuffle of the rows.
+    share one shuffle of the rows.  For the bounds, the rows of a session meet in
+    one task, partitioned by the key and ``session_no``, and rows without a key
+    are left out.
     """
     order = [F.col(ts)]
     bucket = bucket or F.floor(F.col(ts) / F.lit(bucket_width))
@@ -101,10 +103,9 @@ def session_ids(
     numbered = keyed_running(prev.withColumn("_new", starts), [key], order, bucket, {"session_no": ("sum", F.col("_new"))}, peers=True)
     if not with_bounds:
         return numbered.drop("_prev_time", "_new")
-    bounds = numbered.groupBy(key, "session_no").agg(
-        F.min(ts).alias("session_start"), (F.max(ts) + F.lit(gap)).alias("session_end")
-    )
-    return numbered.drop("_prev_time", "_new").join(bounds, [key, "session_no"])
+    session = Window.partitionBy(key, "session_no")
+    bounds = {"session_start": F.min(ts).over(session), "session_end": F.max(ts).over(session) + F.lit(gap)}
+    return numbered.drop("_prev_time", "_new").where(F.col(key).isNotNull()).withColumns(bounds)
 
 
 def asof_join_small_versions(

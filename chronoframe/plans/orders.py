@@ -93,14 +93,15 @@ FROM c JOIN p ON c.order_id = p.order_id AND c.m = p.m
 def order_pay_session_join(spark: SparkSession, base: str, gap: int = 10) -> DataFrame:
     """(create, pay) pairs of one order within sessions formed over both kinds together."""
     log = _log(spark, base).where(F.col("event_type").isin("create", "pay")).select("order_id", "event_type", "ts_s")
-    sessions = session_ids(log, "order_id", "ts_s", gap)
-    creates = sessions.where(F.col("event_type") == "create").select(
-        "order_id", "session_start", "session_end", F.col("ts_s").alias("create_ts_s")
+    bucketed = with_time_buckets(log.withColumn("_at", F.timestamp_seconds("ts_s")), ["order_id"], "_at", rows_per_bucket=20_000)
+    sessions = session_ids(bucketed, "order_id", "ts_s", gap, bucket="time_bucket")
+    creates = sessions.where((F.col("event_type") == "create") & F.col("ts_s").isNotNull()).select(
+        "order_id", "session_no", "session_start", "session_end", F.col("ts_s").alias("create_ts_s")
     )
     pays = sessions.where(F.col("event_type") == "pay").select(
-        "order_id", "session_start", F.col("ts_s").alias("pay_ts_s")
+        "order_id", "session_no", F.col("ts_s").alias("pay_ts_s")
     )
-    return creates.join(pays, ["order_id", "session_start"]).select(
+    return creates.join(pays, ["order_id", "session_no"]).select(
         "order_id",
         F.timestamp_seconds("session_start").alias("session_start"),
         F.timestamp_seconds("session_end").alias("session_end"),

@@ -5,6 +5,7 @@ import pytest
 from conftest import assert_same_bag, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
+from chronoframe.operators.joins import session_ids
 from chronoframe.operators.running import with_time_buckets
 from chronoframe.plans import orders as o
 from chronoframe.session import local_path, work_dir
@@ -126,3 +127,22 @@ def test_receipt_match_of_a_busy_id_cut_into_buckets(spark, monkeypatch):
 
 def test_receipt_match_shuffles_arrivals_once(spark, sf0001):
     assert shuffles(o.order_receipt_match(spark, sf0001)) == 1
+
+
+def test_session_pairs_of_a_busy_order_cut_into_buckets(spark, monkeypatch):
+    base = made_up_logs(spark)
+    # Events at one time share a session, and events without a time have none.
+    sql = o.ORDER_PAY_SESSION_JOIN_SQL.replace("ROWS", "RANGE") + " AND c.ts_s IS NOT NULL AND p.ts_s IS NOT NULL"
+    assert assert_same_bag(o.order_pay_session_join(spark, base), base, sql) > 0
+    monkeypatch.setattr(o, "with_time_buckets", small_buckets)
+    assert assert_same_bag(o.order_pay_session_join(spark, base), base, sql) > 0
+
+
+def test_session_pairs_shuffle_each_event_twice_at_most(spark, sf0001):
+    assert shuffles(o.order_pay_session_join(spark, sf0001)) <= 4
+
+
+def test_session_bounds_leave_out_rows_without_a_key(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 11), ("a", 30), ("a", None), (None, 5)], "k string, t long")
+    found = session_ids(rows, "k", "t", 10).select("k", "t", "session_start", "session_end").collect()
+    assert set(map(tuple, found)) == {("a", 1, 1, 21), ("a", 11, 1, 21), ("a", 30, 30, 40), ("a", None, None, None)}
