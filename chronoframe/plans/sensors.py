sensor_online_sessions: count readings per slide in two stages

Symptom: With the counts per slide finished in the same task as the session scans, the largest task held more memory than its shuffle saving was worth.
Evidence: That task kept two hash tables of counts beside its sorted readings: 109 MB over 902,700 readings. On a copy ten times as large it held more than before the windows were reworked.
Fix: Counts are added up within the session task and finished after a shuffle by sensor, session and slide.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 643 -> 363 s, shuffle 3.26 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.27 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 2483 -> 1031 s, shuffle 19.33 -> 4.86 GB, spill 3.48 -> 0.48 GB, read 1.52 -> 1.60 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 1510 -> 1174 MB; with hot keys, at 1 GB of input CPU 517 -> 365 s, shuffle 2.85 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -775,9 +775,9 @@ def sensor_online_sessions(
     readings = _readings(spark, base).select("sensor_id", "received_at", F.unix_micros("received_at").alias("at"))
     bucketed = with_time_buckets(readings, ["sensor_id"], "received_at")
     numbered = session_ids(bucketed, "sensor_id", "at", gap_seconds * second, with_bounds=False, bucket="time_bucket")
-    slides = numbered.groupBy(
-        "sensor_id", "time_bucket", "session_no", F.floor(F.col("at") / (slide_seconds * second)).alias("slide")
-    ).agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    slides = numbered.groupBy("sensor_id", "session_no", F.floor(F.col("at") / (slide_seconds * second)).alias("slide")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
 
     held_slides = size_seconds // slide_seconds
     block = 1000 * held_slides
